@@ -1,0 +1,200 @@
+"""Offset-based streaming source over a stored, append-only log table.
+
+Records are addressed like a partitioned log: ``key_cols`` name the stream
+partition (``topic, partition`` for a message log, ``receiver`` for collectors,
+nothing for a single ordered feed) and ``pos_col`` is the position inside it
+(offset, sequence number, line id). Offsets are ``{partition: last position
+read}`` and live in the query checkpoint, so a restarted query continues where
+its last committed batch ended.
+
+What is *available* can be held back with ``until``: only records whose
+``until_col`` is before that moment are offered, as if the producers had only
+got that far. Restarting with a later ``until`` (or none) continues the same
+stream.
+
+Planning reads only the key, position and time columns; each micro-batch is
+one task per stream partition, which reads its own position range with Arrow
+on an executor, so record data never passes through the driver.
+
+Options:
+  path            parquet file or folder of the log
+  schema          DDL schema of the rows returned
+  key_cols        comma-separated stream partition columns ("" for none)
+  pos_col         position column (integer, rising within a partition)
+  until_col       time column for ``until`` (optional)
+  until           ISO timestamp; records at or after it are not yet available
+  starting        JSON {partition: first position to read}; partitions not
+                  listed start at ``default_start``
+  default_start   "earliest" (default) or "latest"
+"""
+
+from __future__ import annotations
+
+import json
+from datetime import datetime, timezone
+
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+SEP = "\u001f"
+FORMAT = "tidewater_replay"
+
+
+def _key_of(values) -> str:
+    return SEP.join("" if v is None else str(v) for v in values)
+
+
+class _Range(InputPartition):
+    def __init__(self, key_values, lo, hi):
+        self.key_values = key_values
+        self.lo = lo
+        self.hi = hi
+
+
+class ReplayDataSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def schema(self):
+        return self.options["schema"]
+
+    def streamReader(self, schema):
+        return ReplayStreamReader(schema, self.options)
+
+
+class ReplayStreamReader(DataSourceStreamReader):
+    def __init__(self, schema, options):
+        self.schema = schema
+        self.path = options["path"]
+        self.key_cols = [c for c in options.get("key_cols", "").split(",") if c]
+        self.pos_col = options["pos_col"]
+        self.until_col = options.get("until_col")
+        until = options.get("until")
+        self.until = None
+        if until:
+            t = datetime.fromisoformat(until)
+            self.until = t if t.tzinfo else t.replace(tzinfo=timezone.utc)
+        self.starting = json.loads(options.get("starting", "{}"))
+        self.default_start = options.get("default_start", "earliest")
+
+    # ------------------------------------------------------------ planning
+    def _positions(self, held_back: bool = True):
+        """Per stream partition: key values, first and last available position
+        (all positions when ``held_back`` is false)."""
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        import pyarrow.dataset as ds
+
+        cols = self.key_cols + [self.pos_col] + ([self.until_col] if self.until_col else [])
+        dataset = ds.dataset(self.path, format="parquet")
+        flt = None
+        if held_back and self.until is not None and self.until_col:
+            flt = ds.field(self.until_col) < pa.scalar(self.until, type=pa.timestamp("us", tz="UTC"))
+        out: dict = {}
+        for batch in dataset.to_batches(columns=cols, filter=flt):
+            tbl = pa.Table.from_batches([batch])
+            if self.key_cols:
+                agg = tbl.group_by(self.key_cols).aggregate(
+                    [(self.pos_col, "min"), (self.pos_col, "max")]
+                )
+                keys = [agg.column(c).to_pylist() for c in self.key_cols]
+                mins = agg.column(f"{self.pos_col}_min").to_pylist()
+                maxs = agg.column(f"{self.pos_col}_max").to_pylist()
+                rows = zip(zip(*keys), mins, maxs)
+            else:
+                if tbl.num_rows == 0:
+                    continue
+                mm = pc.min_max(tbl.column(self.pos_col))
+                rows = [((), mm["min"].as_py(), mm["max"].as_py())]
+            for kv, lo, hi in rows:
+                k = _key_of(kv)
+                if k in out:
+                    _, plo, phi = out[k]
+                    out[k] = (list(kv), min(plo, lo), max(phi, hi))
+                else:
+                    out[k] = (list(kv), lo, hi)
+        return out
+
+    def _start_of(self, key, lo, hi):
+        if key in self.starting:
+            return int(self.starting[key]) - 1
+        return lo - 1 if self.default_start == "earliest" else hi
+
+    def initialOffset(self):
+        # "latest" is the end of the whole log, whatever is held back.
+        if getattr(self, "_initial", None) is None:
+            self._initial = {
+                k: self._start_of(k, lo, hi)
+                for k, (_, lo, hi) in self._positions(held_back=False).items()
+            }
+        return dict(self._initial)
+
+    def latestOffset(self):
+        # Never behind where a partition starts: a partition whose start lies
+        # beyond what is available so far has nothing to read yet.
+        initial = self.initialOffset()
+        latest = {k: hi for k, (_, _, hi) in self._positions().items()}
+        for k, start in initial.items():
+            latest[k] = max(latest.get(k, start), start)
+        return latest
+
+    def partitions(self, start, end):
+        parts = []
+        for k, hi in end.items():
+            lo = start.get(k)
+            if lo is None:
+                # A stream partition that appeared after the query started.
+                lo = int(self.starting[k]) - 1 if k in self.starting else None
+            if lo is not None and lo >= hi:
+                continue
+            values = k.split(SEP) if self.key_cols else []
+            parts.append(_Range(values, lo, hi))
+        return parts
+
+    # ------------------------------------------------------------ reading
+    def read(self, partition):
+        import pyarrow as pa
+        import pyarrow.dataset as ds
+
+        dataset = ds.dataset(self.path, format="parquet")
+        flt = ds.field(self.pos_col) <= partition.hi
+        if partition.lo is not None:
+            flt = flt & (ds.field(self.pos_col) > partition.lo)
+        for c, v in zip(self.key_cols, partition.key_values):
+            typ = dataset.schema.field(c).type
+            val = int(v) if pa.types.is_integer(typ) else v
+            flt = flt & (ds.field(c) == val)
+        names = [f.name for f in self.schema.fields]
+        for batch in dataset.to_batches(columns=names, filter=flt):
+            if batch.num_rows:
+                yield _conform(batch, names)
+
+    def commit(self, end):
+        pass
+
+
+def _conform(batch, names):
+    """Cast timestamp columns to microsecond UTC, as Spark expects."""
+    import pyarrow as pa
+
+    cols = []
+    for name in names:
+        col = batch.column(name)
+        if pa.types.is_timestamp(col.type):
+            col = col.cast(pa.timestamp("us", tz="UTC"))
+        cols.append(col)
+    return pa.RecordBatch.from_arrays(cols, names=names)
+
+
+def register(spark) -> None:
+    """Register the replay source with a session.
+
+    The source's planning runs in a separate Python process that does not see
+    files added with ``addPyFile``, so this module is pickled by value.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(ReplayDataSource)
