@@ -31,11 +31,18 @@ from tidewater.operators.windows import add_window_bounds, explode_windows
 # ---------------------------------------------------------------- distinct
 
 
+def sketch_input(value: str) -> "F.Column":
+    """A never-empty, one-to-one form of a string or binary value for HLL
+    sketches, which skip empty inputs (the empty token is a word)."""
+    c = F.col(value)
+    return F.concat(F.lit(bytearray(b"\x01")), c.cast("binary"))
+
+
 def batch_hll(
     rows: DataFrame, groups: list[str], value: str, lg_k: int = 14, out: str = "sketch"
 ) -> DataFrame:
     """One HLL sketch of ``value`` per group."""
-    return rows.groupBy(*groups).agg(F.hll_sketch_agg(value, lg_k).alias(out))
+    return rows.groupBy(*groups).agg(F.hll_sketch_agg(sketch_input(value), lg_k).alias(out))
 
 
 def distinct_per_window(

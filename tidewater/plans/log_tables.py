@@ -61,7 +61,7 @@ def approx_distinct_keys_per_batch(spark: SparkSession, data_dir: str) -> DataFr
     )
     return r.groupBy("topic", "batch_id").agg(
         F.count(F.lit(1)).alias("records"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("key", 14)).cast("bigint").alias("est_keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketches.sketch_input("key"), 14)).cast("bigint").alias("est_keys"),
     )
 
 

@@ -250,9 +250,14 @@ def _window_job(spark, data_dir, stops) -> DataFrame:
 
     ck = os.path.join(d, "checkpoint")
     run_in_stages(make, on_batch, ck, stops)
+    # The watermark moves one micro-batch after the row that raises it, so a
+    # second punctuation row gives the micro-batch that emits the last windows.
     far = ORIGIN + timedelta(days=3650)
-    spark.createDataFrame([(None, None, None, far, None)], SOCKET_LINES).write.mode("append").parquet(control)
-    run_available(make(None), on_batch, ck)
+    for _ in range(2):
+        spark.createDataFrame([(None, None, None, far, None)], SOCKET_LINES).write.mode(
+            "append"
+        ).parquet(control)
+        run_available(make(None), on_batch, ck)
     return out.read(spark).drop("_epoch")
 
 
@@ -364,14 +369,15 @@ def batch_word_count_table_sink(spark: SparkSession, data_dir: str) -> DataFrame
         lines = micro.withColumn("batch_id", batch_id("recv_ts", BATCH_SECONDS))
         counts = batch_word_counts(tokenize(lines, keep=["batch_id"])).withColumn("_epoch", F.lit(epoch_id))
         # Partial counts by (batch, micro-batch): a retry replaces its own folders.
-        counts.write.mode("overwrite").partitionBy("batch_id", "_epoch").parquet(parts)
+        counts.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id", "_epoch").parquet(parts)
         touched = counts.select("batch_id").distinct()
         whole = (
             spark.read.parquet(parts).join(touched, "batch_id", "left_semi")
             .where(F.col("_epoch") <= epoch_id)
             .groupBy("batch_id", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
         )
-        whole.write.mode("overwrite").partitionBy("batch_id").parquet(table)
+        # Clustered by batch so every batch folder gets one file.
+        whole.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(table)
 
     run_in_stages(_socket_stream(spark, data_dir), on_batch, os.path.join(d, "checkpoint"), (RESTART_AT, None))
     return spark.read.parquet(table).select("batch_id", "word", "cnt")

@@ -89,7 +89,9 @@ class ReplayStreamReader(DataSourceStreamReader):
         dataset = ds.dataset(self.path, format="parquet")
         flt = None
         if held_back and self.until is not None and self.until_col:
-            flt = ds.field(self.until_col) < pa.scalar(self.until, type=pa.timestamp("us", tz="UTC"))
+            typ = dataset.schema.field(self.until_col).type
+            moment = self.until if typ.tz else self.until.astimezone(timezone.utc).replace(tzinfo=None)
+            flt = ds.field(self.until_col) < pa.scalar(moment, type=typ)
         out: dict = {}
         for batch in dataset.to_batches(columns=cols, filter=flt):
             tbl = pa.Table.from_batches([batch])

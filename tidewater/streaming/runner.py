@@ -150,13 +150,15 @@ def print_preview(
     out=None,
 ) -> None:
     """Print a preview batch by batch under a time header, with '...' when a
-    batch has more rows. Rows stream to the driver one partition at a time."""
+    batch has more rows."""
     import sys
 
     out = out or sys.stdout
+    # At most n + header lines per batch reach the driver.
+    rows = preview.select(batch, "rn", "more", *columns).orderBy(batch, "rn").collect()
     current, more = object(), False
     lines = []
-    for row in preview.orderBy(batch, "rn").toLocalIterator():
+    for row in rows:
         if row[batch] != current:
             if more:
                 lines.append("...")
@@ -166,9 +168,6 @@ def print_preview(
             lines.append("-" * 41)
         lines.append("(" + ",".join(str(row[c]) for c in columns) + ")")
         more = row["more"]
-        if len(lines) >= 4096:
-            out.write("\n".join(lines) + "\n")
-            lines = []
     if more:
         lines.append("...")
     if lines:
