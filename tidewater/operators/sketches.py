@@ -7,9 +7,9 @@ and merged into windows instead of rescanning raw rows.
 * Distinct counts use Spark's HLL sketches (``hll_sketch_agg``): a fixed
   register array per group, exact for small sets and about 0.8 % standard
   error at ``lg_k = 14``.
-* Heavy hitters use Misra-Gries summaries of ``k`` counters, built per
-  partition in Arrow batches and merged per batch and then per window; a
-  merged summary undercounts each word by at most ``N / (k + 1)``.
+* Heavy hitters use Misra-Gries summaries of ``k`` counters per batch, merged
+  into windows; a merged summary undercounts each word by at most
+  ``N / (k + 1)``.
 * Frequencies use a count-min sketch of ``depth x width`` counters per batch,
   built with Spark's own hashing and aggregation; it never undercounts.
 * Quantiles use ``percentile_approx`` (Greenwald-Khanna).
@@ -18,9 +18,6 @@ and merged into windows instead of rescanning raw rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,52 +63,25 @@ def distinct_per_window(
 # ---------------------------------------------------------------- heavy hitters
 
 
-def _mg_prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most k counters by subtracting the
-    (k+1)-th largest count from all of them."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
+def misra_gries_prune(counters: DataFrame, group: str, item: str, est: str, k: int) -> DataFrame:
+    """Reduce each group's counters to at most ``k`` (Misra-Gries merge step):
+    subtract the (k+1)-th largest counter from all and keep the positive ones.
 
-def misra_gries(
-    rows: DataFrame,
-    group: str,
-    item: str,
-    k: int,
-    weight: str | None = None,
-) -> DataFrame:
-    """Misra-Gries summary of ``item`` per ``group``: (group, item, est).
-
-    Each task folds its Arrow batches into at most ``k`` counters per group,
-    then the per-task summaries of a group (at most k rows per task) are merged
-    and pruned again. ``est`` never exceeds the true count and falls short of it
-    by at most ``N / (k + 1)`` for a group of total weight N.
+    Summing the counters of several summaries and pruning gives a summary of
+    their union whose estimates fall short of the true counts by at most
+    ``N / (k + 1)``, N being the union's total weight.
     """
-    cols = [group, item] + ([weight] if weight else [])
-    schema = f"{group} bigint, {item} string, est bigint"
-
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict = {}
-        for pdf in batches:
-            w = pdf[weight] if weight else 1
-            pdf = pdf.assign(_w=w)
-            for g, part in pdf.groupby(group, sort=False):
-                inc = part.groupby(item, sort=False, dropna=False)["_w"].sum()
-                cur = state.get(g)
-                merged = inc if cur is None else cur.add(inc, fill_value=0)
-                state[g] = _mg_prune(merged, k)
-        for g, s in state.items():
-            yield pd.DataFrame({group: g, item: s.index, "est": s.to_numpy(dtype="int64")})
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        s = _mg_prune(pdf.groupby(item, sort=False)["est"].sum(), k)
-        return pd.DataFrame({group: pdf[group].iloc[0], item: s.index, "est": s.to_numpy(dtype="int64")})
-
-    partial = rows.select(*cols).mapInPandas(per_partition, schema)
-    return partial.groupBy(group).applyInPandas(merge, schema)
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(group).orderBy(F.col(est).desc())
+    ranked = counters.withColumn("_rn", F.row_number().over(w))
+    cut = F.max(F.when(F.col("_rn") == k + 1, F.col(est))).over(Window.partitionBy(group))
+    return (
+        ranked.where(F.col("_rn") <= k)
+        .withColumn(est, F.col(est) - F.coalesce(cut, F.lit(0)))
+        .where(F.col(est) > 0)
+        .drop("_rn")
+    )
 
 
 def heavy_hitters_per_window(
@@ -126,24 +96,23 @@ def heavy_hitters_per_window(
 ) -> DataFrame:
     """Words holding at least ``share`` of a window's tokens, with estimates.
 
-    Per-batch Misra-Gries summaries are merged into windows; a word is
-    reported when ``est + N / (k + 1) >= share * N``, so no true heavy hitter is
-    missed and every reported word is within ``N / (k + 1)`` of its count. The
-    reported estimate is the midpoint of that interval.
+    Per-batch counts (partial aggregation) are pruned to ``k``-counter
+    Misra-Gries summaries, summaries of a window's batches are summed and
+    pruned again, so each window keeps at most ``k`` counters. A word is
+    reported when ``est + N / (k + 1) >= share * N``: no true heavy hitter is
+    missed, and the reported estimate (the midpoint of the interval) is within
+    ``N / (2 (k + 1))`` of the count.
     """
-    summaries = misra_gries(tokens.select(batch, word), batch, word, k)
-    totals = tokens.groupBy(batch).agg(F.count(F.lit(1)).alias("n"))
-    win_sum = explode_windows(summaries, batch, batch_seconds, length, slide)
+    counts = tokens.groupBy(batch, word).agg(F.count(F.lit(1)).alias("est"))
+    summaries = misra_gries_prune(counts, batch, word, "est", k)
+    totals = counts.groupBy(batch).agg(F.sum("est").alias("n"))
+    win_sum = explode_windows(summaries, batch, batch_seconds, length, slide).groupBy(
+        "window_idx", word
+    ).agg(F.sum("est").alias("est"))
+    merged = misra_gries_prune(win_sum, "window_idx", word, "est", k)
     win_tot = explode_windows(totals, batch, batch_seconds, length, slide).groupBy(
         "window_idx"
     ).agg(F.sum("n").alias("n"))
-    schema = f"window_idx bigint, {word} string, est bigint"
-
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        s = _mg_prune(pdf.groupby(word, sort=False)["est"].sum(), k)
-        return pd.DataFrame({"window_idx": pdf["window_idx"].iloc[0], word: s.index, "est": s.to_numpy(dtype="int64")})
-
-    merged = win_sum.groupBy("window_idx").applyInPandas(merge, schema)
     slack = F.col("n") / F.lit(k + 1)
     out = merged.join(win_tot, "window_idx").where(
         F.col("est") + slack >= F.lit(share) * F.col("n")

@@ -119,3 +119,37 @@ def pandas_word_count(lines: pd.DataFrame) -> pd.DataFrame:
     s = pd.Series(words, dtype="object")
     vc = s.value_counts(sort=False)
     return pd.DataFrame({"word": vc.index.astype(object), "cnt": vc.to_numpy(dtype="int64")})
+
+
+def live_socket_word_count(
+    spark: SparkSession,
+    host: str,
+    port: int,
+    job_dir: str,
+    trigger_seconds: int = BATCH_SECONDS,
+    preview_out=None,
+):
+    """Word counts per batch of a live TCP line feed, batches cut by the
+    processing clock (one micro-batch per ``trigger_seconds``). Returns the
+    running query; its counts land in ``<job_dir>/counts``."""
+    from tidewater.sources.live import socket_lines
+
+    log = BatchLog(os.path.join(job_dir, "counts"))
+
+    def on_batch(micro: DataFrame, epoch_id: int) -> None:
+        counts = batch_word_counts(
+            tokenize(micro.withColumn("batch_id", F.lit(epoch_id).cast("bigint")), keep=["batch_id"])
+        ).persist()
+        try:
+            log.write(counts, epoch_id)
+            count_preview(counts, preview_out)
+        finally:
+            counts.unpersist()
+
+    return (
+        socket_lines(spark, host, port)
+        .writeStream.foreachBatch(on_batch)
+        .option("checkpointLocation", os.path.join(job_dir, "checkpoint"))
+        .trigger(processingTime=f"{trigger_seconds} seconds")
+        .start()
+    )
