@@ -12,8 +12,9 @@ CHUNK_ID = ["receiver", "seq"]
 
 
 def distinct_chunks(chunks: DataFrame) -> DataFrame:
-    """One row per (receiver, seq): a resend equals the original chunk."""
-    return chunks.dropDuplicates(CHUNK_ID)
+    """One row per (receiver, seq): a resend equals the original chunk in
+    every column, so a whole-row distinct removes it (as a hash aggregate)."""
+    return chunks.distinct()
 
 
 def chunk_lines(chunks: DataFrame) -> DataFrame:

@@ -12,9 +12,12 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset): redelivered copies are equal in
-    every column, so any one of them stands for the record."""
-    return records.dropDuplicates(RECORD_ID)
+    """One row per (topic, partition, offset).
+
+    Redelivered copies are equal in every column, so a whole-row distinct
+    removes them; it plans as a hash aggregate, where keeping the first of the
+    binary columns per id would fall back to a sort-based one."""
+    return records.distinct()
 
 
 def decode_records(records: DataFrame) -> DataFrame:

@@ -43,3 +43,13 @@ def log_texts(records: DataFrame) -> DataFrame:
 def last_batch(batch_rows: DataFrame, batch: str = "batch_id"):
     """The largest batch id, as a scalar subquery column."""
     return batch_rows.agg(F.max(batch)).scalar()
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores
+    (a table stored as one large row group) before heavy per-row work; inputs
+    already split into enough partitions are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
