@@ -1,7 +1,7 @@
 """Stream clock constants shared by the jobs.
 
-All jobs measure time from one origin (the moment batch 0 starts) and use the
-batch, window and queue intervals of the original word-count programs.
+All jobs measure time from one origin (the moment batch 0 starts) and share
+one set of batch, window and queue intervals.
 """
 
 from datetime import datetime, timezone
