@@ -9,10 +9,8 @@ from tidewater.session import build_local_session, prepare
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     s = build_local_session(cores=4, shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
     prepare(s)
     yield s
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -53,55 +55,60 @@ def apply_job_settings(spark: SparkSession) -> None:
             pass
 
 
+# Folders made for local sessions that name no shared folder, by application.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), which
+    may be on any file system that Spark can write.
 
-    When the setting is unset, which only happens in local runs, a fresh local
-    folder is made and recorded in the session so later calls share it.
+    A local session without the setting gets one fresh local folder.
     """
-    base = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    base = spark.conf.get(CHECKPOINT_CONF, None) or _LOCAL_FOLDERS.get(sc.applicationId)
     if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not re.match(r"local(\[|$)", sc.master):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder on a cluster"
             )
         base = tempfile.mkdtemp(prefix="tidewater-")
-        spark.conf.set(CHECKPOINT_CONF, base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
-    return base
+        _LOCAL_FOLDERS[sc.applicationId] = base
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base)
+    return base.rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a job (checkpoint, output tables)."""
-    return os.path.join(shared_dir(spark), f"{job}-{uuid.uuid4().hex[:12]}")
+    """A new folder for one run of a job (checkpoint, output tables). Spark
+    deletes it when the application ends."""
+    folder = f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path)
+    fs.deleteOnExit(path)
+    return folder
 
 
-_SHIPPED_FLAG = "spark.tidewater.shipped"
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (``addPyFile`` of a zip
-    built once per session), as pandas functions and the replay source run
-    there."""
-    if spark.conf.get(_SHIPPED_FLAG, "") == "1":
-        return
-    import zipfile
+    """Make this package importable in Python workers, once per application.
 
-    pkg_root = os.path.dirname(os.path.abspath(__file__))
-    base = os.path.join(shared_dir(spark), f"pylib-{uuid.uuid4().hex[:8]}")
-    os.makedirs(base, exist_ok=True)
-    archive = os.path.join(base, "tidewater.zip")
+    Spark copies the archive from this process to the executors, so it needs
+    no shared folder."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="tidewater-lib-"), "tidewater.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(pkg_root):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(folder, f)
-                    rel = os.path.relpath(full, os.path.dirname(pkg_root))
-                    zf.write(full, rel)
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_FLAG, "1")
+        for source in sorted(root.rglob("*.py")):
+            zf.write(source, source.relative_to(root.parent))
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(sc.applicationId)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
