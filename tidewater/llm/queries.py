@@ -6,11 +6,13 @@ one operator over a whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact_dedup, language, packing, simhash
-from tidewater.session import shared_dir, ship_package
+from tidewater.llm import bpe, exact_dedup, language, packing, simhash, suffix_tree, token_counts, token_files, top_k
+from tidewater.session import job_dir, shared_dir, ship_package
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +21,10 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def _fold(folds: int):
     """A document's fold, from its identifier alone."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
@@ -56,3 +62,47 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(docs).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of words and of tokens under a unigram model."""
+    docs = _table(spark, data_dir, "documents")
+    return token_counts.count_tokens(docs, _tokenizer_file())
+
+
+def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document the number and hash of its BPE ids, and the hash of
+    the text that they decode to."""
+    docs = _table(spark, data_dir, "documents")
+    found = bpe.decode(bpe.encode(docs, _tokenizer_file()), _tokenizer_file())
+    return found.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability, learned from nine tenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", (_fold(10) != 0).alias("learn"))
+    return suffix_tree.score(docs).withColumn("held_out", _fold(10) == 0)
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ids of all documents to token files, and return what the
+    files hold for each document."""
+    folder = f"{job_dir(spark, 'tokens')}/ids"
+    token_files.write(_table(spark, data_dir, "documents"), folder, _tokenizer_file())
+    return token_files.read(spark, folder).select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    vectors = _table(spark, data_dir, "embeddings").withColumn("vector", top_k.whole_numbers("embedding"))
+    return top_k.top_k(vectors, F.col("vec_id") % 100 == 0)
