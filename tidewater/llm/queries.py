@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, exact_dedup, language, packing, simhash, suffix_tree, token_counts, token_files, top_k
+from tidewater.llm import (
+    bpe,
+    exact_dedup,
+    language,
+    line_dedup,
+    packing,
+    simhash,
+    suffix_tree,
+    token_counts,
+    token_files,
+    top_k,
+)
 from tidewater.session import job_dir, shared_dir, ship_package
 
 
@@ -106,3 +117,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector with all others."""
     vectors = _table(spark, data_dir, "embeddings").withColumn("vector", top_k.whole_numbers("embedding"))
     return top_k.top_k(vectors, F.col("vec_id") % 100 == 0)
+
+
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    return line_dedup.without_repeats(_table(spark, data_dir, "documents"))
