@@ -27,7 +27,7 @@ def text_slices(texts: pa.Array, size: int = CHARS_AT_ONCE) -> list[pa.Array]:
     """Runs of whole texts with about ``size`` bytes each."""
     ends = np.cumsum(np.diff(np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]))
     cuts = np.flatnonzero(np.diff(ends // size, prepend=0)) + 1
-    edges = sorted({0, *cuts.tolist(), len(texts)})
+    edges = [*sorted({0, *cuts.tolist()} - {len(texts)}), len(texts)] if len(texts) else [0, 0]
     return [texts.slice(a, b - a) for a, b in zip(edges, edges[1:])]
 
 
@@ -85,7 +85,7 @@ class ByteLevelVocabulary:
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts cut where the tokenizer cuts before it merges: the parts
         of all texts, and how many each text has."""
-        parts = [self._split(part) for part in text_slices(texts)] or [(pa.array([], pa.string()), np.zeros(0, np.int64))]
+        parts = [self._split(part) for part in text_slices(texts)]
         return pa.concat_arrays([p for p, _ in parts]), np.concatenate([n for _, n in parts])
 
     def _kinds(self, points: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.vocabulary import text_slices
+from tidewater.llm.vocabulary import text_bytes, text_slices
 
 # Bytes of text in a block; a longer text has a block of its own.
 BLOCK_BYTES = 1 << 25
@@ -37,18 +37,25 @@ def _coded_blocks(batches: Iterator[pa.RecordBatch], splitter: Splitter) -> Iter
     each word in them, and the number of words in each document."""
     words_of = splitter()
     for batch in batches:
-        column = batch.column("text")
-        texts = column.cast(pa.string()).fill_null("")
-        row = 0
-        for part in text_slices(texts, BLOCK_BYTES):
-            words, sizes = words_of.split(part)
-            coded = words.dictionary_encode()
-            codes = coded.indices.to_numpy(zero_copy_only=False).astype("<u4")
-            name = xxhash.xxh3_64(codes.tobytes())
-            name.update("\n".join(coded.dictionary.to_pylist()).encode())
-            name.update(sizes.tobytes())
-            yield int(np.uint64(name.intdigest()).astype(np.int64)), batch.slice(row, len(part)), coded.dictionary, codes, sizes
-            row += len(part)
+        texts, row = batch.column("text").cast(pa.string()).fill_null(""), 0
+        for block in text_slices(texts, BLOCK_BYTES):
+            data, n_bytes = text_bytes(block)
+            name = xxhash.xxh3_64(np.ascontiguousarray(data))
+            name.update(n_bytes.tobytes())
+            # only a slice's words are held in full
+            split = [words_of.split(part) for part in text_slices(block)]
+            coded = pa.chunked_array([words.dictionary_encode() for words, _ in split]).unify_dictionaries()
+            codes = np.concatenate([c.indices.to_numpy() for c in coded.chunks])
+            yield (
+                int(np.uint64(name.intdigest()).astype(np.int64)),
+                batch.slice(row, len(block)),
+                coded.chunk(0).dictionary,
+                codes,
+                np.concatenate([sizes for _, sizes in split]),
+            )
+            del split, coded, codes
+            pa.default_memory_pool().release_unused()
+            row += len(block)
 
 
 def block_words(docs: DataFrame, splitter: Splitter) -> DataFrame:
@@ -60,8 +67,10 @@ def block_words(docs: DataFrame, splitter: Splitter) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, part, words, codes, sizes in _coded_blocks(batches, splitter):
-            counted = np.repeat(part.column("counted").to_numpy(zero_copy_only=False), sizes)
-            uses = np.bincount(codes[counted.astype(bool)], minlength=len(words)).astype(np.int64)
+            uses, ends = np.zeros(len(words), np.int64), np.cumsum(sizes)
+            for counted, start, end in zip(part.column("counted").to_pylist(), ends - sizes, ends):
+                if counted:
+                    np.add.at(uses, codes[start:end], 1)
             n = len(words)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(n, name)), pa.array(np.arange(n, dtype=np.int32)), words, pa.array(uses)],
@@ -90,7 +99,7 @@ def join_by_place(
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
         for name, part, words, codes, sizes in _coded_blocks(batches, splitter):
-            planes = codes.view(np.uint8).reshape(-1, 4).T.tobytes()
+            planes = codes.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes()
             ids = part.column("doc_id").to_pylist()
             yield pa.RecordBatch.from_pydict(
                 {"block": [name], "ids": [ids], "sizes": [sizes], "words": [len(words)], "codes": [pack(planes)]}
@@ -100,7 +109,7 @@ def join_by_place(
         out = []
         for ids, sizes, n_words, packed in zip(blocks["ids"], blocks["sizes"], blocks["words"], blocks["codes"]):
             planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
-            codes = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+            codes = np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
             # equal blocks have the same name and the same words
             own = found.drop_duplicates("place").sort_values("place", ignore_index=True)
             if len(own) != n_words:
