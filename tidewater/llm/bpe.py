@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.vocabulary import ByteLevelVocabulary, concatenated_ranges
-from tidewater.llm.words import block_words, join_by_place
+from tidewater.llm.words import block_words, join_by_place, word_values
 
 
 def encode(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -25,20 +24,15 @@ def encode(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: s
     """
     load = partial(ByteLevelVocabulary.load, Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch.column("word").dictionary_encode()
-            ids, sizes = load().encode_words(words.dictionary)
-            ends = np.cumsum(sizes)
-            raw = [ids[a:b].tobytes() for a, b in zip((ends - sizes).tolist(), ends.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("place"), pa.array(raw, pa.binary()).take(words.indices)],
-                ["block", "place", "ids"],
-            )
+    def ids_of(words: pa.Array, uses: np.ndarray) -> dict:
+        ids, sizes = load().encode_words(words)
+        ends = np.cumsum(sizes)
+        return {"sizes": sizes.astype(np.int32), "ids": [ids[a:b].tobytes() for a, b in zip((ends - sizes).tolist(), ends.tolist())]}
 
-    def spell(found: pd.DataFrame, codes: np.ndarray, n_words: np.ndarray) -> pd.DataFrame:
-        sizes = found["ids"].str.len().to_numpy(np.int64) // 4
-        ids, starts = np.frombuffer(b"".join(found["ids"]), "<u4"), np.cumsum(sizes) - sizes
+    def spell(found: pd.DataFrame, at: np.ndarray, codes: np.ndarray, n_words: np.ndarray) -> pd.DataFrame:
+        ids = np.frombuffer(b"".join(found["ids"]), "<u4")
+        sizes = np.concatenate([[], *found["sizes"]]).astype(np.int64)
+        starts, sizes = (np.cumsum(sizes) - sizes)[at], sizes[at]
         ends = np.cumsum(n_words)
         rows = []
         for a, b in zip((ends - n_words).tolist(), ends.tolist()):
@@ -47,9 +41,8 @@ def encode(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: s
         return pd.DataFrame({"ids": rows})
 
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(True).alias("counted"))
-    by_word = block_words(own, load).select("block", "place", "word").repartition("word").sortWithinPartitions("word")
-    ids = by_word.mapInArrow(encoded, "block long, place int, ids binary")
-    return join_by_place(own, load, ids, spell, "ids binary")
+    by_word = block_words(own, load).repartition("word").sortWithinPartitions("word")
+    return join_by_place(own, load, word_values(by_word, ids_of, "sizes array<int>, ids binary"), spell, "ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

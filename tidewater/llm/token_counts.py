@@ -9,7 +9,6 @@ scores already, and only the current path is kept.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import cache, partial
 from pathlib import Path
 
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.vocabulary import ByteLevelVocabulary
-from tidewater.llm.words import block_words, join_by_place
+from tidewater.llm.words import block_words, join_by_place, word_values
 
 # Zipf's law with Mandelbrot's shift: the piece of rank r has a probability in
 # proportion to 1 / (r + 2.7). A BPE vocabulary lists its pieces by rank.
@@ -84,22 +83,16 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", t
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     load = partial(ByteLevelVocabulary.load, definition)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokens_of(words: pa.Array, uses: np.ndarray) -> dict:
         trie = UnigramTrie.load(definition)
-        for batch in batches:
-            words = batch.column("word").dictionary_encode()
-            tokens = np.array([trie.tokens(w.encode()) for w in words.dictionary.to_pylist()], np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("place"), pa.array(tokens[words.indices.to_numpy()])],
-                ["block", "place", "tokens"],
-            )
-
-    def add_up(found: pd.DataFrame, codes: np.ndarray, n_words: np.ndarray) -> pd.DataFrame:
-        total = np.concatenate(([0], np.cumsum(found["tokens"].to_numpy(np.int64)[codes])))
+        return {"tokens": np.array([trie.tokens(w.encode()) for w in words.to_pylist()], np.int32)}
+
+    def add_up(found: pd.DataFrame, at: np.ndarray, codes: np.ndarray, n_words: np.ndarray) -> pd.DataFrame:
+        tokens = np.concatenate([[], *found["tokens"]]).astype(np.int64)[at]
+        total = np.concatenate(([0], np.cumsum(tokens[codes])))
         ends = np.cumsum(n_words)
         return pd.DataFrame({"n_words": n_words, "n_tokens": total[ends] - total[ends - n_words]})
 
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(True).alias("counted"))
-    by_word = block_words(own, load).select("block", "place", "word").repartition("word").sortWithinPartitions("word")
-    tokens = by_word.mapInArrow(counted, "block long, place int, tokens long")
-    return join_by_place(own, load, tokens, add_up, "n_words long, n_tokens long")
+    by_word = block_words(own, load).repartition("word").sortWithinPartitions("word")
+    return join_by_place(own, load, word_values(by_word, tokens_of, "tokens array<int>"), add_up, "n_words long, n_tokens long")

@@ -28,6 +28,9 @@ from tidewater.llm.vocabulary import text_bytes, text_slices
 # Bytes of text in a block; a longer text has a block of its own.
 BLOCK_BYTES = 1 << 25
 
+# Words that are worked on together.
+WORDS_AT_ONCE = 200_000
+
 # Makes an object whose split(texts) gives the words and their number in each text.
 Splitter = Callable[[], object]
 
@@ -80,20 +83,66 @@ def block_words(docs: DataFrame, splitter: Splitter) -> DataFrame:
     return docs.select("text", "counted").mapInArrow(rows, "block long, place int, word string, uses long")
 
 
+def gathered(batches: Iterator[pa.RecordBatch], rows: int = WORDS_AT_ONCE) -> Iterator[pa.Table]:
+    """Consecutive batches together, with about ``rows`` rows each time."""
+    part: list[pa.RecordBatch] = []
+    for batch in batches:
+        part.append(batch)
+        if sum(map(len, part)) >= rows:
+            yield pa.Table.from_batches(part).combine_chunks()
+            part = []
+    if part:
+        yield pa.Table.from_batches(part).combine_chunks()
+
+
+def word_values(words: DataFrame, value_of: Callable[[pa.Array, np.ndarray], dict], schema: str) -> DataFrame:
+    """Work on each distinct word once, for all blocks that have it.
+
+    ``words`` is the result of :func:`block_words`, with all rows of a word in
+    one partition and next to each other. ``value_of`` gets distinct words and
+    their uses, and returns columns: an array with a number for each word, or a
+    list with bytes for each. What belongs to the same block goes back in one
+    row, as an array of numbers or as joined bytes; ``schema`` says which.
+    """
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in gathered(batches):
+            coded = table["word"].combine_chunks().dictionary_encode()
+            if isinstance(coded, pa.ChunkedArray):
+                coded = coded.combine_chunks()
+            word = coded.indices.to_numpy()
+            first = np.unique(word, return_index=True)[1]
+            found = value_of(coded.dictionary, table["uses"].to_numpy()[first])
+            block = table["block"].to_numpy()
+            order = np.argsort(block, kind="stable")
+            names, starts = np.unique(block[order], return_index=True)
+            parts = np.split(order, starts[1:])
+            place = table["place"].to_numpy()
+            columns = {"block": names, "place": [place[rows] for rows in parts]}
+            for name, values in found.items():
+                if isinstance(values, list):
+                    columns[name] = [b"".join([values[w] for w in word[rows].tolist()]) for rows in parts]
+                else:
+                    columns[name] = [values[word[rows]] for rows in parts]
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return words.select("block", "place", "word", "uses").mapInArrow(packed, f"block long, place array<int>, {schema}")
+
+
 def join_by_place(
     docs: DataFrame,
     splitter: Splitter,
     values: DataFrame,
-    combine: Callable[[pd.DataFrame, np.ndarray, np.ndarray], pd.DataFrame],
+    combine: Callable[[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray], pd.DataFrame],
     schema: str,
 ) -> DataFrame:
     """Each document's result from the values of its words.
 
-    ``docs`` has ``doc_id`` and ``text``, ``values`` a row for each row of
-    :func:`block_words` with its ``block`` and ``place``. ``combine`` gets the
-    values of a block in order of place, the places of its words and the number
-    of words in each document, and returns the columns of ``schema`` for each
-    document. ``doc_id`` stands before them in the result.
+    ``docs`` has ``doc_id`` and ``text``; ``values`` comes from
+    :func:`word_values`. ``combine`` gets all rows of a block's values, the
+    index of each place among them, the places of the words in the documents,
+    and the number of words in each document. It returns the columns of
+    ``schema`` for each document. ``doc_id`` stands before them in the result.
     """
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,10 +160,11 @@ def join_by_place(
             planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
             codes = np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
             # equal blocks have the same name and the same words
-            own = found.drop_duplicates("place").sort_values("place", ignore_index=True)
-            if len(own) != n_words:
+            places = np.concatenate([[], *found["place"]]).astype(np.int64)
+            known, at = np.unique(places, return_index=True)
+            if len(known) != n_words:
                 raise RuntimeError("The documents changed while their words were looked up.")
-            out.append(combine(own, codes, np.asarray(sizes)))
+            out.append(combine(found, at, codes, np.asarray(sizes)))
             out[-1].insert(0, "doc_id", ids)
         return pd.concat(out) if out else pd.DataFrame(columns=["doc_id", *columns])
 
