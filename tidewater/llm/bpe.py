@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,8 @@ def encode(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: s
         return {"sizes": sizes.astype(np.int32), "ids": [ids[a:b].tobytes() for a, b in zip((ends - sizes).tolist(), ends.tolist())]}
 
     def spell(found: pd.DataFrame, at: np.ndarray, codes: np.ndarray, n_words: np.ndarray) -> pd.DataFrame:
-        ids = np.frombuffer(b"".join(found["ids"]), "<u4")
+        unpack = zstandard.ZstdDecompressor().decompress
+        ids = np.frombuffer(b"".join(map(unpack, found["ids"])), "<u4")
         sizes = np.concatenate([[], *found["sizes"]]).astype(np.int64)
         starts, sizes = (np.cumsum(sizes) - sizes)[at], sizes[at]
         ends = np.cumsum(n_words)
@@ -41,8 +43,8 @@ def encode(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: s
         return pd.DataFrame({"ids": rows})
 
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(True).alias("counted"))
-    by_word = block_words(own, load).repartition("word").sortWithinPartitions("word")
-    return join_by_place(own, load, word_values(by_word, ids_of, "sizes array<int>, ids binary"), spell, "ids binary")
+    by_word = block_words(own, load).drop("uses").repartition("word").sortWithinPartitions("word")
+    return join_by_place(own, load, word_values(by_word.withColumn("uses", F.lit(1)), ids_of, "sizes array<int>, ids binary"), spell, "ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:

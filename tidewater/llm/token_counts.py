@@ -94,5 +94,5 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", t
         return pd.DataFrame({"n_words": n_words, "n_tokens": total[ends] - total[ends - n_words]})
 
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(True).alias("counted"))
-    by_word = block_words(own, load).repartition("word").sortWithinPartitions("word")
-    return join_by_place(own, load, word_values(by_word, tokens_of, "tokens array<int>"), add_up, "n_words long, n_tokens long")
+    by_word = block_words(own, load).drop("uses").repartition("word").sortWithinPartitions("word")
+    return join_by_place(own, load, word_values(by_word.withColumn("uses", F.lit(1)), tokens_of, "tokens array<int>"), add_up, "n_words long, n_tokens long")

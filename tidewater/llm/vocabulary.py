@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from functools import cache, cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,9 @@ LETTER, NUMBER, OTHER, SPACE = 1, 2, 3, 4
 # Endings that a word's apostrophe takes with it.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-# Characters that are split at once.
-CHARS_AT_ONCE = 1 << 21
+# Bytes of text that are split, and words that are encoded, at once.
+CHARS_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 8192
 
 
 def concatenated_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -78,9 +80,14 @@ class ByteLevelVocabulary:
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words together, and how many each has."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum())), sizes
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        # encodings hold far more than ids, so few are kept at a time
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part = words.slice(at, WORDS_AT_ONCE).to_pylist()
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts cut where the tokenizer cuts before it merges: the parts

@@ -102,10 +102,12 @@ def word_values(words: DataFrame, value_of: Callable[[pa.Array, np.ndarray], dic
     one partition and next to each other. ``value_of`` gets distinct words and
     their uses, and returns columns: an array with a number for each word, or a
     list with bytes for each. What belongs to the same block goes back in one
-    row, as an array of numbers or as joined bytes; ``schema`` says which.
+    row, as an array of numbers or as joined and compressed bytes; ``schema``
+    says which.
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
         for table in gathered(batches):
             coded = table["word"].combine_chunks().dictionary_encode()
             if isinstance(coded, pa.ChunkedArray):
@@ -121,7 +123,7 @@ def word_values(words: DataFrame, value_of: Callable[[pa.Array, np.ndarray], dic
             columns = {"block": names, "place": [place[rows] for rows in parts]}
             for name, values in found.items():
                 if isinstance(values, list):
-                    columns[name] = [b"".join([values[w] for w in word[rows].tolist()]) for rows in parts]
+                    columns[name] = [pack(b"".join([values[w] for w in word[rows].tolist()])) for rows in parts]
                 else:
                     columns[name] = [values[word[rows]] for rows in parts]
             yield pa.RecordBatch.from_pydict(columns)
