@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -11,10 +12,14 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewater.llm.vocabulary import ByteLevelVocabulary, concatenated_ranges
 from tidewater.llm.words import block_words, join_by_place, word_values
 
+# Texts that are decoded at once.
+TEXTS_AT_ONCE = 500
+
 
 def encode(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of each text.
@@ -52,9 +57,12 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     the vocabulary, joined. Special tokens are kept; null ids give null."""
     load = partial(ByteLevelVocabulary.load, Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    @F.pandas_udf("string")
-    def spelled(ids: pd.Series) -> pd.Series:
-        vocabulary = load()
-        return ids.map(lambda raw: None if raw is None else vocabulary.decode(np.frombuffer(raw, "<u4")))
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                ids = part.column("ids").to_pylist()
+                text = [None if raw is None else load().decode(np.frombuffer(raw, "<u4")) for raw in ids]
+                yield part.append_column("text", pa.array(text, pa.string()))
 
-    return encoded.withColumn("text", spelled("ids"))
+    return encoded.mapInArrow(spelled, StructType([*encoded.schema, StructField("text", StringType())]))
