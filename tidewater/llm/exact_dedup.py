@@ -7,7 +7,7 @@ of each run of equal texts stays.
 
 A text held by more than a thousandth of all rows would crowd one sort task.
 There are fewer than a thousand such texts at any size, so their counts,
-summed before the shuffle, are broadcast and their rows never move.
+summed before the shuffle, are broadcast, and their rows are dealt by identifier.
 """
 
 from __future__ import annotations
@@ -47,6 +47,7 @@ def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         rows.groupBy("text_sha256")
         .agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where((F.col("group_size") > 1) & (F.col("group_size") * COMMON_SHARE > n_rows))
+        .checkpoint()
     )
     return _common_copies(rows, common).unionByName(_sorted_copies(rows, common, text))
 
@@ -71,14 +72,12 @@ def _sorted_copies(rows: DataFrame, common: DataFrame, text: str) -> DataFrame:
 
 
 def _common_copies(rows: DataFrame, common: DataFrame) -> DataFrame:
-    found = rows.join(F.broadcast(common), "text_sha256")
-    smallest = F.col("id").eqNullSafe(F.col("keep_id"))
-    # Rows that repeat the smallest identifier too: one of them stays.
-    firsts = Window.partitionBy("text_sha256").orderBy("keep_id")
-    columns = ["doc", "keep_id", "group_size", "kept", "text_sha256"]
-    return (
-        found.where(smallest)
-        .withColumn("kept", F.row_number().over(firsts) == 1)
-        .select(columns)
-        .unionByName(found.where(~smallest).withColumn("kept", F.lit(False)).select(columns))
+    # rows that repeat the smallest identifier too: one of them stays
+    same_row = Window.partitionBy("text_sha256", "id").orderBy("id")
+    return rows.join(F.broadcast(common), "text_sha256").select(
+        "doc",
+        "keep_id",
+        "group_size",
+        (F.col("id").eqNullSafe(F.col("keep_id")) & (F.row_number().over(same_row) == 1)).alias("kept"),
+        "text_sha256",
     )
