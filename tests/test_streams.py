@@ -69,3 +69,6 @@ def test_kv_writes_are_idempotent(spark, tmp_path):
     second = sorted(store_contents(before, store.written(spark)).select("entry_key", "entry_value").collect())
     assert first == second
     assert [tuple(r) for r in first] == [("0:0", "a"), ("0:1", "b"), ("0:2", "a"), ("1700000000000", "x")]
+    # the time itself, whatever time zone this machine is in
+    times = store.written(spark).selectExpr("unix_micros(written_ts)").distinct().collect()
+    assert times == entries.selectExpr("unix_micros(written_ts)").distinct().collect()

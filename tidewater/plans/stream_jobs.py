@@ -30,7 +30,7 @@ from tidewater.operators import collector, kvstore, log, markers, state, windows
 from tidewater.operators.aggregate import batch_word_counts, sum_partial_counts
 from tidewater.operators.tokens import tokenize
 from tidewater.plans.common import load
-from tidewater.session import job_dir, prepare
+from tidewater.session import job_dir, path_exists, prepare
 from tidewater.sources.replay import SEP
 from tidewater.sources.tables import SOCKET_LINES
 from tidewater.streaming.jobs import (
@@ -82,6 +82,12 @@ def socket_batch_word_count(spark: SparkSession, data_dir: str, stops=(None,)) -
     return job.counts(spark)
 
 
+def _last_batch(spark: SparkSession, data_dir: str):
+    """The last batch that holds a line, be it without any word."""
+    lines = load(spark, data_dir, "socket_lines")
+    return lines.agg(F.max(batch_id("recv_ts", BATCH_SECONDS))).scalar()
+
+
 def resume_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals from a job stopped half way and restarted on its
     checkpoint: the snapshots of both runs together."""
@@ -89,7 +95,7 @@ def resume_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     job = WordCountJob(job_dir(spark, "resume-totals"), _socket_lines, preview=False)
     job.run(_socket_stream(spark, data_dir), (RESTART_AT, None))
     counts = job.counts(spark)
-    return state.running_totals_snapshot(counts, counts.agg(F.max("batch_id")).scalar())
+    return state.running_totals_snapshot(counts, _last_batch(spark, data_dir))
 
 
 def running_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +104,7 @@ def running_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     job = WordCountJob(job_dir(spark, "running-totals"), _socket_lines, preview=False)
     job.run(_socket_stream(spark, data_dir))
     counts = job.counts(spark)
-    snap = state.running_totals_snapshot(counts, counts.agg(F.max("batch_id")).scalar())
-    return snap
+    return state.running_totals_snapshot(counts, _last_batch(spark, data_dir))
 
 
 def running_word_totals_changed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,11 +288,11 @@ def resume_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stop_plan(spark, data_dir, marker_path):
     """Stop time from the marker table, and the end of the batch in flight."""
     m = load(spark, data_dir, "stop_markers")
-    t = markers.stop_time(m, marker_path).first()["stop_ts"]
-    if t is None:
+    # microseconds: a collected timestamp would be in this machine's time zone
+    micros = markers.stop_time(m, marker_path).select(F.unix_micros("stop_ts")).first()[0]
+    if micros is None:
         return None, None
-    if t.tzinfo is None:  # session time zone is UTC
-        t = t.replace(tzinfo=timezone.utc)
+    t = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
     b = int((t - ORIGIN).total_seconds() // BATCH_SECONDS)
     return t, b
 
@@ -380,7 +385,7 @@ def batch_word_count_table_sink(spark: SparkSession, data_dir: str) -> DataFrame
         whole.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(table)
 
     run_in_stages(_socket_stream(spark, data_dir), on_batch, os.path.join(d, "checkpoint"), (RESTART_AT, None))
-    return spark.read.parquet(table).select("batch_id", "word", "cnt")
+    return spark.read.parquet(table).select(F.col("batch_id").cast("bigint"), "word", "cnt")
 
 
 def socket_words_to_kv_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,7 +480,7 @@ def kafka_record_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             *log.RECORD_ID, "timestamp", "timestampType", "key_text", "value_text",
             F.coalesce(F.is_valid_utf8(F.col("value").cast("string")), F.lit(True)).alias("valid_utf8"),
         )
-        if os.path.isdir(table):
+        if path_exists(spark, table):
             existing = spark.read.parquet(table).select(*log.RECORD_ID)
             r = r.join(existing, log.RECORD_ID, "left_anti")
         r.write.mode("append").partitionBy("topic").parquet(table)

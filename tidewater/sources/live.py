@@ -43,7 +43,6 @@ def kafka_options(
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(topics),
         "startingOffsets": {"earliest": "earliest", "latest": "latest"}[auto_offset_reset],
-        "failOnDataLoss": "false",
     }
     if group_id:
         opts["kafka.group.id"] = group_id

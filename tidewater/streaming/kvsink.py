@@ -4,37 +4,40 @@ The writer opens one connection per non-empty partition (on its first row),
 writes one entry per row and always closes the connection. The store client is
 supplied by the caller as a factory, since it must be created on executors.
 ``FileKVStore`` is a store kept as files in a shared folder; any client with
-``set(key, value, ts)`` and ``close()`` fits.
+``set(key, value, ts)`` and ``close()`` fits; ``ts`` is in microseconds since 1970.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from collections.abc import Callable
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.session import path_exists
+
 
 class FileKVStoreConnection:
     """One open connection: buffered entries appended to one new file."""
 
     def __init__(self, folder: str, tag: str):
-        os.makedirs(folder, exist_ok=True)
+        self._fs, folder = FileSystem.from_uri(folder)
+        self._fs.create_dir(folder, recursive=True)
         self._tag = tag
-        self._path = os.path.join(folder, f"{tag}-{uuid.uuid4().hex}.jsonl")
-        self._fh = open(self._path + ".inprogress", "w", encoding="utf-8")
+        self._path = f"{folder}/{tag}-{uuid.uuid4().hex}.jsonl"
+        self._fh = self._fs.open_output_stream(self._path + ".inprogress")
 
     def set(self, key: str, value: str, ts) -> None:
-        stamp = None if ts is None else ts.isoformat()
-        self._fh.write(json.dumps({"entry_key": key, "entry_value": value, "written_ts": stamp, "tag": self._tag}) + "\n")
+        entry = {"entry_key": key, "entry_value": value, "written_ts": ts, "tag": self._tag}
+        self._fh.write((json.dumps(entry) + "\n").encode())
 
     def close(self) -> None:
         self._fh.close()
-        os.replace(self._path + ".inprogress", self._path)
+        self._fs.move(self._path + ".inprogress", self._path)
 
 
 class FileKVStore:
@@ -49,22 +52,22 @@ class FileKVStore:
         self.folder = folder
 
     def __call__(self, tag: str = "w") -> FileKVStoreConnection:
-        return FileKVStoreConnection(os.path.join(self.folder, "writes"), tag)
+        return FileKVStoreConnection(f"{self.folder}/writes", tag)
 
     def written(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType(
             [
                 T.StructField("entry_key", T.StringType()),
                 T.StructField("entry_value", T.StringType()),
-                T.StructField("written_ts", T.StringType()),
+                T.StructField("written_ts", T.LongType()),
                 T.StructField("tag", T.StringType()),
             ]
         )
-        path = os.path.join(self.folder, "writes")
-        if not os.path.isdir(path) or not any(f.endswith(".jsonl") for f in os.listdir(path)):
+        path = f"{self.folder}/writes"
+        if not path_exists(spark, path):
             return spark.createDataFrame([], "entry_key string, entry_value string, written_ts timestamp, tag string")
         df = spark.read.schema(schema).option("pathGlobFilter", "*.jsonl").json(path)
-        return df.withColumn("written_ts", F.to_timestamp("written_ts"))
+        return df.withColumn("written_ts", F.timestamp_micros("written_ts"))
 
 
 def write_partitions(
@@ -88,7 +91,8 @@ def write_partitions(
             if conn is not None:
                 conn.close()
 
-    rows.select(key, value, ts).foreachPartition(write)
+    # microseconds, as a timestamp would reach Python in the worker's time zone
+    rows.select(key, value, F.unix_micros(ts).alias(ts)).foreachPartition(write)
 
 
 def store_contents(before: DataFrame, written: DataFrame) -> DataFrame:

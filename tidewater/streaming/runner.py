@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.session import path_exists
 from tidewater.sources.replay import FORMAT
 from tidewater.sources.tables import SCHEMAS, table_path
 
@@ -80,10 +81,9 @@ class BatchLog:
     def read(self, spark: SparkSession) -> DataFrame:
         if self.schema is None:
             raise RuntimeError("nothing written to the log yet")
-        try:
-            return spark.read.schema(self.schema).parquet(self.path)
-        except Exception:
+        if not path_exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(self.path)
 
 
 def run_available(
