@@ -61,10 +61,15 @@ def _coded_blocks(batches: Iterator[pa.RecordBatch], splitter: Splitter) -> Iter
             row += len(block)
 
 
+def _read_alike(docs: DataFrame) -> DataFrame:
+    """The same columns for both readings, as Spark may deal out rows by them."""
+    return docs.select(F.col("doc_id").cast("string"), "text", "counted")
+
+
 def block_words(docs: DataFrame, splitter: Splitter) -> DataFrame:
     """``(block, place, word, uses)`` for the distinct words of each block.
 
-    ``docs`` has ``text`` and the boolean ``counted``; ``uses`` is the number
+    ``docs`` has ``doc_id``, ``text`` and the boolean ``counted``; ``uses`` is the number
     of times that counted documents of the block have the word.
     """
 
@@ -80,7 +85,7 @@ def block_words(docs: DataFrame, splitter: Splitter) -> DataFrame:
                 ["block", "place", "word", "uses"],
             )
 
-    return docs.select("text", "counted").mapInArrow(rows, "block long, place int, word string, uses long")
+    return _read_alike(docs).mapInArrow(rows, "block long, place int, word string, uses long")
 
 
 def gathered(batches: Iterator[pa.RecordBatch], rows: int = WORDS_AT_ONCE) -> Iterator[pa.Table]:
@@ -140,7 +145,7 @@ def join_by_place(
 ) -> DataFrame:
     """Each document's result from the values of its words.
 
-    ``docs`` has ``doc_id`` and ``text``; ``values`` comes from
+    ``docs`` is what :func:`block_words` got; ``values`` comes from
     :func:`word_values`. ``combine`` gets all rows of a block's values, the
     index of each place among them, the places of the words in the documents,
     and the number of words in each document. It returns the columns of
@@ -172,7 +177,7 @@ def join_by_place(
 
     columns = [c.split()[0] for c in schema.split(", ")]
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    blocks = docs.select(F.col("doc_id").cast("string"), "text").mapInArrow(
+    blocks = _read_alike(docs).mapInArrow(
         coded, "block long, ids array<string>, sizes array<long>, words long, codes binary"
     )
     return (
