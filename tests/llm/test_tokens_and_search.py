@@ -42,6 +42,8 @@ def test_encode_and_decode(spark, docs, texts, file):
         row = found[i if i != 4 else None]
         assert np.frombuffer(row.ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
         assert row.text == (text or "")
+    at_once = bpe.encode(docs, file, decoded=True)
+    assert sorted((r.ids, r.text) for r in at_once.collect()) == sorted((r.ids, r.text) for r in found.values())
 
 
 def test_token_files(spark, docs, texts, file, tmp_path):

@@ -85,7 +85,7 @@ def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the number and hash of its BPE ids, and the hash of
     the text that they decode to."""
     docs = _table(spark, data_dir, "documents")
-    found = bpe.decode(bpe.encode(docs, _tokenizer_file()), _tokenizer_file())
+    found = bpe.encode(docs, _tokenizer_file(), decoded=True)
     return found.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

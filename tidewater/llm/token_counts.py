@@ -9,6 +9,7 @@ scores already, and only the current path is kept.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import cache, partial
 from pathlib import Path
 
@@ -87,11 +88,15 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", t
         trie = UnigramTrie.load(definition)
         return {"tokens": np.array([trie.tokens(w.encode()) for w in words.to_pylist()], np.int32)}
 
-    def add_up(found: pd.DataFrame, at: np.ndarray, codes: np.ndarray, n_words: np.ndarray) -> pd.DataFrame:
+    def add_up(found: pd.DataFrame, at: np.ndarray) -> Callable[[np.ndarray, np.ndarray], pd.DataFrame]:
         tokens = np.concatenate([[], *found["tokens"]]).astype(np.int64)[at]
-        total = np.concatenate(([0], np.cumsum(tokens[codes])))
-        ends = np.cumsum(n_words)
-        return pd.DataFrame({"n_words": n_words, "n_tokens": total[ends] - total[ends - n_words]})
+
+        def of_documents(codes: np.ndarray, n_words: np.ndarray) -> pd.DataFrame:
+            total = np.concatenate(([0], np.cumsum(tokens[codes])))
+            ends = np.cumsum(n_words)
+            return pd.DataFrame({"n_words": n_words, "n_tokens": total[ends] - total[ends - n_words]})
+
+        return of_documents
 
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(True).alias("counted"))
     by_word = block_words(own, load).drop("uses").repartition("word").sortWithinPartitions("word")

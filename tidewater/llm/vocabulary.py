@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import os
 import re
-from functools import cache, cached_property
+from collections.abc import Callable, Iterator
+from functools import cache, cached_property, wraps
 from itertools import chain
 
 import numpy as np
@@ -46,6 +49,12 @@ def as_words(data: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data)))
 
 
+def joined_pieces(pieces: tuple[np.ndarray, np.ndarray, np.ndarray], ids: np.ndarray) -> str:
+    """The text that ``ids`` stand for; ``pieces`` as in :attr:`ByteLevelVocabulary.pieces`."""
+    data, starts, sizes = pieces
+    return data[concatenated_ranges(starts[ids], sizes[ids])].tobytes().decode("utf-8", "replace")
+
+
 class ByteLevelVocabulary:
     """A tokenizer file: where it splits a text, the ids of a piece, and back."""
 
@@ -74,12 +83,10 @@ class ByteLevelVocabulary:
         sizes = np.array([len(p) for p in found], np.int64)
         return np.frombuffer(b"".join(found), np.uint8), np.cumsum(sizes) - sizes, sizes
 
-    def decode(self, ids: np.ndarray) -> str:
-        data, starts, sizes = self.pieces
-        return data[concatenated_ranges(starts[ids], sizes[ids])].tobytes().decode("utf-8", "replace")
-
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words together, and how many each has."""
+        # a task has one core; more threads would only hold more memory
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         # encodings hold far more than ids, so few are kept at a time
         for at in range(0, len(words), WORDS_AT_ONCE):
@@ -161,3 +168,19 @@ class WhitespaceWords:
         counts = np.concatenate(([0], np.cumsum(start)))
         ends = np.cumsum(sizes)
         return as_words(lower[~blank], place[start]), counts[ends] - counts[ends - sizes]
+
+
+def returning_memory(step: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``step``, a task's function over batches, with what it held given back to
+    the system at its end: Spark keeps Python workers for later stages."""
+
+    @wraps(step)
+    def run(batches: Iterator) -> Iterator:
+        yield from step(batches)
+        ByteLevelVocabulary.load.cache_clear()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+        if trim:
+            trim(0)
+
+    return run

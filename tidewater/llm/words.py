@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.vocabulary import text_bytes, text_slices
+from tidewater.llm.vocabulary import returning_memory, text_bytes, text_slices
 
 # Bytes of text in a block; a longer text has a block of its own.
 BLOCK_BYTES = 1 << 25
@@ -31,6 +31,9 @@ BLOCK_BYTES = 1 << 25
 # Words that are worked on together.
 WORDS_AT_ONCE = 200_000
 
+# Places of words that are packed, and later looked up, together.
+PLACES_AT_ONCE = 1 << 20
+
 # Makes an object whose split(texts) gives the words and their number in each text.
 Splitter = Callable[[], object]
 
@@ -61,6 +64,16 @@ def _coded_blocks(batches: Iterator[pa.RecordBatch], splitter: Splitter) -> Iter
             row += len(block)
 
 
+def _runs(n_words: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """Runs of whole documents with about ``PLACES_AT_ONCE`` words each: where
+    their documents start and end, and where their words do."""
+    ends = np.cumsum(n_words, dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // PLACES_AT_ONCE, prepend=0)) + 1
+    edges = sorted({0, *cuts.tolist(), len(ends)})
+    ends = np.concatenate(([0], ends))
+    return [(a, b, ends[a], ends[b]) for a, b in zip(edges, edges[1:])]
+
+
 def _read_alike(docs: DataFrame) -> DataFrame:
     """The same columns for both readings, as Spark may deal out rows by them."""
     return docs.select(F.col("doc_id").cast("string"), "text", "counted")
@@ -73,6 +86,7 @@ def block_words(docs: DataFrame, splitter: Splitter) -> DataFrame:
     of times that counted documents of the block have the word.
     """
 
+    @returning_memory
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, part, words, codes, sizes in _coded_blocks(batches, splitter):
             uses, ends = np.zeros(len(words), np.int64), np.cumsum(sizes)
@@ -111,6 +125,7 @@ def word_values(words: DataFrame, value_of: Callable[[pa.Array, np.ndarray], dic
     says which.
     """
 
+    @returning_memory
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
         for table in gathered(batches):
@@ -140,45 +155,50 @@ def join_by_place(
     docs: DataFrame,
     splitter: Splitter,
     values: DataFrame,
-    combine: Callable[[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray], pd.DataFrame],
+    combine: Callable[[pd.DataFrame, np.ndarray], Callable[[np.ndarray, np.ndarray], pd.DataFrame]],
     schema: str,
 ) -> DataFrame:
     """Each document's result from the values of its words.
 
     ``docs`` is what :func:`block_words` got; ``values`` comes from
-    :func:`word_values`. ``combine`` gets all rows of a block's values, the
-    index of each place among them, the places of the words in the documents,
-    and the number of words in each document. It returns the columns of
-    ``schema`` for each document. ``doc_id`` stands before them in the result.
+    :func:`word_values`. ``combine`` gets all rows of a block's values and the
+    index of each place among them. It returns a function that gets the places
+    of the words in some documents and the number of words in each of these,
+    and returns the columns of ``schema`` for each. ``doc_id`` stands before
+    them in the result.
     """
 
+    @returning_memory
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=1).compress
         for name, part, words, codes, sizes in _coded_blocks(batches, splitter):
-            planes = codes.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes()
+            octets = codes.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4)
+            packed = pa.array([[pack(octets[a:b].T.tobytes()) for _, _, a, b in _runs(sizes)]], pa.list_(pa.binary()))
             ids = part.column("doc_id").to_pylist()
             yield pa.RecordBatch.from_pydict(
-                {"block": [name], "ids": [ids], "sizes": [sizes], "words": [len(words)], "codes": [pack(planes)]}
+                {"block": [name], "ids": [ids], "sizes": [sizes], "words": [len(words)], "codes": packed}
             )
 
     def joined(key: tuple, blocks: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out, unpack = [], zstandard.ZstdDecompressor().decompress
         for ids, sizes, n_words, packed in zip(blocks["ids"], blocks["sizes"], blocks["words"], blocks["codes"]):
-            planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8)
-            codes = np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
             # equal blocks have the same name and the same words
             places = np.concatenate([[], *found["place"]]).astype(np.int64)
             known, at = np.unique(places, return_index=True)
             if len(known) != n_words:
                 raise RuntimeError("The documents changed while their words were looked up.")
-            out.append(combine(found, at, codes, np.asarray(sizes)))
-            out[-1].insert(0, "doc_id", ids)
+            results = combine(found, at)
+            for (first, end, _, _), run in zip(_runs(sizes), packed):
+                planes = np.frombuffer(unpack(run), np.uint8).reshape(4, -1)
+                codes = np.ascontiguousarray(planes.T).view("<i4").ravel()
+                out.append(results(codes, np.asarray(sizes[first:end])))
+                out[-1].insert(0, "doc_id", ids[first:end])
         return pd.concat(out) if out else pd.DataFrame(columns=["doc_id", *columns])
 
     columns = [c.split()[0] for c in schema.split(", ")]
     id_type = docs.schema["doc_id"].dataType.simpleString()
     blocks = _read_alike(docs).mapInArrow(
-        coded, "block long, ids array<string>, sizes array<long>, words long, codes binary"
+        coded, "block long, ids array<string>, sizes array<long>, words long, codes array<binary>"
     )
     return (
         blocks.groupBy("block")
