@@ -1,7 +1,7 @@
 """Unicode composition (NFC), which Spark SQL has no built-in for.
 
-The Arrow-batched pandas UDF only runs for values holding a non-ASCII
-character; pure-ASCII text is already in NFC and stays JVM-side.
+Only values with a non-ASCII character go to Python; pure ASCII text is in NFC
+already.
 """
 
 from __future__ import annotations
@@ -24,4 +24,5 @@ def _nfc_udf(values: pd.Series) -> pd.Series:
 
 def nfc(value: Column) -> Column:
     """NFC form of a string column."""
-    return F.when(value.rlike(r"[^\x00-\x7F]"), _nfc_udf(value)).otherwise(value)
+    # Spark calls the function for every row, so other rows hand it a null
+    return F.coalesce(_nfc_udf(F.when(value.rlike(r"[^\x00-\x7F]"), value)), value)

@@ -44,27 +44,18 @@ def prior_max(
     )
 
 
-def global_position(df: DataFrame, order: list[str], out: str = "position") -> DataFrame:
-    """1-based position of every row in a total order, computed in parallel.
+def global_position(df: DataFrame, time: str, tie: str, out: str = "position", slice_us: int = 100_000) -> DataFrame:
+    """1-based position of every row in the order of ``time``, then ``tie``.
 
-    Rows are range-partitioned by the order, numbered inside their partition,
-    and offset by the row counts of earlier partitions (one row per
-    partition), so no single task sees the whole table.
+    Rows are numbered inside short slices of time, on top of the number of rows
+    in earlier slices (one row per slice), so no task sees the whole table.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    )
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_base"),
-    )
-    return (
-        local.join(F.broadcast(before), "_part")
-        .withColumn(out, (F.col("_base") + F.col("_local")).cast("bigint"))
-        .drop("_part", "_local", "_base")
+    sliced = df.withColumn("_slice", floor_div(F.unix_micros(time), slice_us))
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
+    within = F.row_number().over(Window.partitionBy("_slice").orderBy(time, tie))
+    return sliced.withColumn("_within", within).join(before, "_slice").withColumn(
+        out, F.col("_before") + F.col("_within")
+    ).drop("_slice", "_within", "_before")

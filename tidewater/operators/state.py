@@ -2,18 +2,21 @@
 
 Every operator first reduces to one row per (key, batch), so a key's ordered
 history has at most one row per batch and a hot key costs no more than any
-other; the carried state is then a window function (or a pandas function for
-recurrences no built-in expresses) over that short history.
+other; the carried state is then a window function over that short history, or
+a user function's state in a stream's checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tidewater.functions.time import floor_div
 
 
 def running_totals_changed(
@@ -94,49 +97,41 @@ def decayed_scores(
     cnt: str = "cnt",
 ) -> DataFrame:
     """``score(b) = decay * score(b - 1) + cnt(b)``, emitted for batches where
-    the key occurs. The recurrence runs per key in a pandas function over the
-    key's (batch, count) history, at most one row per batch."""
-
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(batch)
-        b = pdf[batch].to_numpy(dtype=np.int64)
-        c = pdf[cnt].to_numpy(dtype=np.float64)
-        out = np.empty(len(b))
-        s, prev = 0.0, None
-        for i in range(len(b)):
-            if prev is not None:
-                s *= decay ** float(b[i] - prev)
-            s += c[i]
-            out[i] = s
-            prev = b[i]
-        return pd.DataFrame({batch: b, key: pdf[key].to_numpy(), "score": out})
-
-    schema = f"{batch} bigint, {key} string, score double"
-    return batch_counts.select(key, batch, cnt).groupBy(key).applyInPandas(score, schema)
-
-
-def keyed_running_state(
-    per_batch: DataFrame,
-    key: str,
-    sums: list[str],
-    maxes: list[str],
-    batch: str = "batch_id",
-) -> DataFrame:
-    """Per key, running sums and maxima through each batch where it occurs."""
-    w = Window.partitionBy(key).orderBy(batch).rowsBetween(Window.unboundedPreceding, 0)
-    return per_batch.select(
-        batch,
-        key,
-        *[F.sum(c).over(w).cast("bigint").alias(c) for c in sums],
-        *[F.max(c).over(w).alias(c) for c in maxes],
+    the key occurs; ``decay`` lies between 0 and 1.
+
+    Counts weigh ``decay ** -batch`` within a block of batches, whose length
+    keeps that in a double's range. The block before is carried over; what is
+    older has decayed below the last digit of any score.
+    """
+    size = int(-480 / math.log2(decay))
+    block = floor_div(F.col(batch), size)
+    at = (F.col(batch) - F.col("_block") * size).cast("double")
+    so_far = Window.partitionBy(key, "_block").orderBy(batch).rowsBetween(Window.unboundedPreceding, 0)
+    block_before = Window.partitionBy(key).orderBy("_block").rangeBetween(-1, -1)
+    weighted = batch_counts.withColumn("_block", block).withColumn("_own", F.col(cnt) * F.pow(F.lit(1 / decay), at))
+    carried = F.coalesce(F.sum("_own").over(block_before), F.lit(0.0)) * decay**size
+    return weighted.select(
+        batch, key, ((F.sum("_own").over(so_far) + carried) * F.pow(F.lit(decay), at)).alias("score")
     )
 
 
-def apply_keyed_function(
+def keyed_state(
     rows: DataFrame,
     key: str,
-    fn: Callable[[pd.DataFrame], pd.DataFrame],
-    schema: str,
+    update: Callable[[object, pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple]],
+    output: str,
+    held: str,
 ) -> DataFrame:
-    """Run a user function over each key's rows (one pandas frame per key)."""
-    return rows.groupBy(key).applyInPandas(fn, schema)
+    """A user function over the keys of a stream, with a state for each key.
+
+    ``update`` gets a key, its new rows and its state (None at first), and
+    returns rows of schema ``output`` and the new state, of schema ``held``.
+    Spark keeps the state in the query's checkpoint.
+    """
+
+    def each(keys: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        out, new = update(keys[0], pd.concat(list(frames)), state.get if state.exists else None)
+        state.update(new)
+        yield out
+
+    return rows.groupBy(key).applyInPandasWithState(each, output, held, "append", GroupStateTimeout.NoTimeout)

@@ -28,3 +28,26 @@ def top_k_overall(counts: DataFrame, cnt: str, k: int, rank: str = "rank") -> Da
     # gives the global rank; ``head`` holds k rows plus ties.
     w = Window.orderBy(F.col(cnt).desc())
     return head.withColumn(rank, F.rank().over(w).cast("int"))
+
+
+def keywords(counts: DataFrame, key: str, word: str = "word", cnt: str = "cnt", n: int = 10) -> DataFrame:
+    """The ``n`` words with the largest weight under each key, ties included.
+
+    ``counts`` has one row per key and word. A word weighs its count times the
+    logarithm of how many keys there are for each key that uses it. Weights
+    within a billionth of each other are equal.
+    """
+    keys = counts.select(key).distinct().agg(F.count(F.lit(1))).scalar()
+    spread = counts.groupBy(word).agg(F.count(F.lit(1)).alias("keys_with_word"))
+    weighed = counts.join(spread, word).withColumn("weight", F.col(cnt) * F.log(keys / F.col("keys_with_word")))
+    down = Window.partitionBy(key).orderBy(F.col("weight").desc())
+    # Spark drops all but the first n rows of a key before it sorts them together
+    least = weighed.withColumn("_n", F.row_number().over(down)).where(F.col("_n") <= n).groupBy(key).agg(
+        F.min("weight").alias("_least")
+    )
+    near = weighed.join(least, key).where(F.col("weight") >= F.col("_least") * (1 - 1e-9))
+    above = F.lag("weight").over(down)
+    ranked = near.withColumn(
+        "_start", F.when(above.isNull() | (above - F.col("weight") > 1e-9 * above), F.row_number().over(down))
+    ).withColumn("rank", F.max("_start").over(down.rowsBetween(Window.unboundedPreceding, 0)))
+    return ranked.where(F.col("rank") <= n).select(key, word, cnt, "keys_with_word", "weight", "rank")

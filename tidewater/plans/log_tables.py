@@ -11,6 +11,7 @@ from tidewater.functions.time import batch_id
 from tidewater.operators import log, sketches, windows
 from tidewater.operators.sessions import gap_sessions
 from tidewater.operators.tokens import tokenize
+from tidewater.operators.topk import keywords
 from tidewater.plans.common import load, log_texts
 
 
@@ -30,13 +31,13 @@ def kafka_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kafka_partition_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, tombstones, bytes and distinct keys per partition and batch."""
-    r = log.distinct_records(_records(spark, data_dir)).withColumn(
-        "batch_id", batch_id("timestamp", BATCH_SECONDS)
-    )
+    r = log.distinct_records(_records(spark, data_dir).select(
+        *log.RECORD_ID, "timestamp", "key", F.octet_length("value").alias("bytes")
+    )).withColumn("batch_id", batch_id("timestamp", BATCH_SECONDS))
     return r.groupBy("topic", "partition", "batch_id").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.count(F.when(F.col("bytes").isNull(), 1)).alias("tombstones"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("value_bytes"),
         F.count_distinct("key").alias("distinct_keys"),
     )
 
@@ -56,7 +57,7 @@ def kafka_key_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_keys_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and HLL-estimated distinct keys per topic and batch."""
-    r = log.distinct_records(_records(spark, data_dir)).withColumn(
+    r = log.distinct_records(_records(spark, data_dir).select(*log.RECORD_ID, "timestamp", "key")).withColumn(
         "batch_id", batch_id("timestamp", BATCH_SECONDS)
     )
     return r.groupBy("topic", "batch_id").agg(
@@ -91,17 +92,19 @@ def kafka_running_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_totals_changed(counts)
 
 
-def custom_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per record key: running records, bytes and latest time per batch."""
-    from tidewater.operators.state import keyed_running_state
+def kafka_chat_feed_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chat record with the latest feed record of its key at that time."""
+    return log.feed_context(_records(spark, data_dir), "chat-text", "feed-text")
 
-    r = log_texts(_records(spark, data_dir)).where(F.col("key").isNotNull())
-    per = r.groupBy("batch_id", "key_text").agg(
-        F.count(F.lit(1)).alias("records_total"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("bytes_total"),
-        F.max("timestamp").alias("last_ts"),
-    )
-    return keyed_running_state(per, "key_text", ["records_total", "bytes_total"], ["last_ts"])
+
+def kafka_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that the live consumer lost or read more than once."""
+    return log.delivery_faults(_records(spark, data_dir), load(spark, data_dir, "fetch_ranges"))
+
+
+def kafka_key_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words most characteristic of each record key."""
+    return keywords(kafka_key_word_counts(spark, data_dir).where("key_text is not null"), "key_text")
 
 
 def kafka_key_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,13 +118,14 @@ def kafka_invalid_value_quarantine(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def wordcount_read_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records the word-count group reads: from its committed offsets, else
+    """Positions the word-count group reads: from its committed offsets, else
     nothing of partitions it would start at the end of."""
     from tidewater.config import LOG_TOPICS, WORDCOUNT_GROUP
 
     records = _records(spark, data_dir)
     pos = log.start_positions(load(spark, data_dir, "consumer_offsets"), records, WORDCOUNT_GROUP)
-    return log.read_from_positions(log.distinct_records(records), pos, LOG_TOPICS)
+    positions = log.distinct_records(records.select(*log.RECORD_ID, "timestamp"))
+    return log.read_from_positions(positions, pos, LOG_TOPICS)
 
 
 def kafka_offset_progress(spark: SparkSession, data_dir: str) -> DataFrame:

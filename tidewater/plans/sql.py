@@ -92,7 +92,56 @@ SELECT receiver, prev + 1 AS gap_start, seq - 1 AS gap_end, seq - prev - 1 AS mi
 FROM p WHERE seq - prev > 1
 """
 
+KAFKA_DELIVERY_AUDIT_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_records),
+g AS (SELECT DISTINCT * FROM fetch_ranges),
+s AS (SELECT topic, "partition", min(from_offset) AS a, max(until_offset) AS b FROM g GROUP BY 1, 2)
+SELECT r.topic, r."partition", r."offset", r."timestamp", count(g.batch_ts) AS reads,
+       CASE WHEN count(g.batch_ts) = 0 THEN 'lost' ELSE 'repeated' END AS problem,
+       min(g.batch_ts) AS first_batch_ts, max(g.batch_ts) AS last_batch_ts
+FROM r JOIN s ON r.topic = s.topic AND r."partition" = s."partition" AND r."offset" >= a AND r."offset" < b
+LEFT JOIN g ON r.topic = g.topic AND r."partition" = g."partition"
+           AND r."offset" >= from_offset AND r."offset" < until_offset
+GROUP BY 1, 2, 3, 4 HAVING count(g.batch_ts) <> 1
+"""
+
+KAFKA_CHAT_FEED_CONTEXT_SQL = """
+WITH r AS (
+  SELECT DISTINCT topic, "partition" AS p, "offset" AS o, "timestamp" AS t, decode(key) AS k
+  FROM topic_records WHERE key IS NOT NULL
+)
+SELECT c.p AS "partition", c.o AS "offset", c.k AS key_text, c.t AS "timestamp",
+       f.p AS feed_partition, f.o AS feed_offset, f.t AS feed_ts
+FROM (SELECT * FROM r WHERE topic = 'chat-text') c
+LEFT JOIN (SELECT * FROM r WHERE topic = 'feed-text') f ON f.k = c.k AND f.t <= c.t
+QUALIFY row_number() OVER (PARTITION BY c.p, c.o ORDER BY f.t DESC, f.p DESC, f.o DESC) = 1
+"""
+
+CUSTOM_KEYED_STATE_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" AS t, decode(key) AS key_text, octet_length(value) AS n
+  FROM topic_records WHERE key IS NOT NULL
+), b AS (
+  SELECT CAST(floor((epoch_us(t) - {_ORIGIN_US}) / 3000000.0) AS BIGINT) AS batch_id, key_text,
+         count(*) AS c, coalesce(sum(n), 0) AS s, max(t) AS m
+  FROM r GROUP BY 1, 2
+)
+SELECT batch_id, key_text, CAST(sum(c) OVER w AS BIGINT) AS records_total,
+       CAST(sum(s) OVER w AS BIGINT) AS bytes_total, max(m) OVER w AS last_ts
+FROM b WINDOW w AS (PARTITION BY key_text ORDER BY batch_id)
+"""
+
+QUEUE_REPLAY_SQL = """
+WITH q AS (SELECT *, row_number() OVER (ORDER BY enqueue_ts, dataset_id) AS seq FROM queue_datasets)
+SELECT seq, dataset_id, CAST(sum(CAST(v AS BIGINT)) AS BIGINT) AS total
+FROM (SELECT seq, dataset_id, unnest(nums) AS v FROM q) GROUP BY 1, 2
+"""
+
 ORACLE_SQL = {
+    "kafka_delivery_audit": KAFKA_DELIVERY_AUDIT_SQL,
+    "kafka_chat_feed_context": KAFKA_CHAT_FEED_CONTEXT_SQL,
+    "custom_keyed_state": CUSTOM_KEYED_STATE_SQL,
+    "queue_replay_one_per_batch": QUEUE_REPLAY_SQL,
     "socket_batch_word_count": SOCKET_BATCH_WORD_COUNT_SQL,
     "transform_batch_word_count": SOCKET_BATCH_WORD_COUNT_SQL,
     "batch_word_count_table_sink": SOCKET_BATCH_WORD_COUNT_SQL,

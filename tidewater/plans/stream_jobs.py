@@ -1,6 +1,6 @@
 """Jobs that run as Structured Streaming queries over replayed tables.
 
-Each job starts a stream on the stored table (see ``sources.replay``) with a
+Each job starts a stream on the stored table (see ``streaming.runner``) with a
 fresh checkpoint in the shared folder, runs it to the end (or stops and
 restarts it where the job is about restarts), and returns what its sink holds.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from datetime import datetime, timedelta, timezone
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +32,8 @@ from tidewater.operators.aggregate import batch_word_counts, sum_partial_counts
 from tidewater.operators.tokens import tokenize
 from tidewater.plans.common import load
 from tidewater.session import job_dir, path_exists, prepare
-from tidewater.sources.replay import SEP
-from tidewater.sources.tables import SOCKET_LINES
+from tidewater.sources.chunks import chunk_stream
+from tidewater.sources.tables import RECEIVER_CHUNKS, SOCKET_LINES, table_path
 from tidewater.streaming.jobs import (
     WordCountJob,
     batch_header,
@@ -43,9 +44,10 @@ from tidewater.streaming.jobs import (
 from tidewater.streaming.kvsink import FileKVStore, store_contents, write_partitions
 from tidewater.streaming.runner import (
     BatchLog,
+    arriving,
     preview_rows,
     print_preview,
-    replay_stream,
+    replay,
     run_available,
     run_in_stages,
 )
@@ -67,8 +69,15 @@ def _chunk_lines(micro: DataFrame) -> DataFrame:
     return collector.chunk_lines(micro).select(F.col("recv_ts").alias("ts"), "value")
 
 
-def _socket_stream(spark, data_dir):
-    return lambda until: replay_stream(spark, data_dir, "socket_lines", until)
+def _socket_counts(
+    spark: SparkSession, data_dir: str, name: str, stops=(None,), preview: bool = False, keep_batches=None
+) -> DataFrame:
+    """Per-batch word counts of the socket stream, from a job of its own."""
+    prepare(spark)
+    folder = job_dir(spark, name)
+    job = WordCountJob(folder, _socket_lines, preview=preview, keep_batches=keep_batches)
+    job.run(replay(spark, data_dir, "socket_lines", folder, stops), stops)
+    return job.counts(spark)
 
 
 # ------------------------------------------------------------ per-batch counts
@@ -76,10 +85,7 @@ def _socket_stream(spark, data_dir):
 
 def socket_batch_word_count(spark: SparkSession, data_dir: str, stops=(None,)) -> DataFrame:
     """Per-batch word counts of the socket stream with a console preview."""
-    prepare(spark)
-    job = WordCountJob(job_dir(spark, "socket-wordcount"), _socket_lines)
-    job.run(_socket_stream(spark, data_dir), stops)
-    return job.counts(spark)
+    return _socket_counts(spark, data_dir, "socket-wordcount", stops, preview=True)
 
 
 def _last_batch(spark: SparkSession, data_dir: str):
@@ -91,47 +97,33 @@ def _last_batch(spark: SparkSession, data_dir: str):
 def resume_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals from a job stopped half way and restarted on its
     checkpoint: the snapshots of both runs together."""
-    prepare(spark)
-    job = WordCountJob(job_dir(spark, "resume-totals"), _socket_lines, preview=False)
-    job.run(_socket_stream(spark, data_dir), (RESTART_AT, None))
-    counts = job.counts(spark)
+    counts = _socket_counts(spark, data_dir, "resume-totals", (RESTART_AT, None))
     return state.running_totals_snapshot(counts, _last_batch(spark, data_dir))
 
 
 def running_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full snapshot of every word's running total after each batch."""
-    prepare(spark)
-    job = WordCountJob(job_dir(spark, "running-totals"), _socket_lines, preview=False)
-    job.run(_socket_stream(spark, data_dir))
-    counts = job.counts(spark)
+    counts = _socket_counts(spark, data_dir, "running-totals")
     return state.running_totals_snapshot(counts, _last_batch(spark, data_dir))
 
 
 def running_word_totals_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals emitted only for words of the current batch."""
-    prepare(spark)
-    job = WordCountJob(job_dir(spark, "running-changed"), _socket_lines, preview=False)
-    job.run(_socket_stream(spark, data_dir))
-    return state.running_totals_changed(job.counts(spark))
+    counts = _socket_counts(spark, data_dir, "running-changed")
+    return state.running_totals_changed(counts)
 
 
 def fused_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windowed counts as a windowed reduce of per-batch counts."""
-    prepare(spark)
-    job = WordCountJob(job_dir(spark, "fused-window"), _socket_lines, preview=False)
-    job.run(_socket_stream(spark, data_dir))
-    return windows.fused_window_counts(job.counts(spark))
+    counts = _socket_counts(spark, data_dir, "fused-window")
+    return windows.fused_window_counts(counts)
 
 
 def incremental_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windowed counts carried by adding entering and subtracting leaving
     batches, word state hash-partitioned into two partitions, zeros dropped."""
-    prepare(spark)
-    job = WordCountJob(job_dir(spark, "incremental-window"), _socket_lines, preview=False)
-    job.run(_socket_stream(spark, data_dir))
-    return windows.incremental_window_counts(
-        job.counts(spark), state_partitions=WINDOW_STATE_PARTITIONS
-    )
+    counts = _socket_counts(spark, data_dir, "incremental-window")
+    return windows.incremental_window_counts(counts, state_partitions=WINDOW_STATE_PARTITIONS)
 
 
 def receiver_batch_word_count(spark: SparkSession, data_dir: str, stops=(None,)) -> DataFrame:
@@ -139,7 +131,8 @@ def receiver_batch_word_count(spark: SparkSession, data_dir: str, stops=(None,))
     offset-based collector source."""
     prepare(spark)
     job = WordCountJob(job_dir(spark, "receiver-wordcount"), _chunk_lines)
-    job.run(lambda until: replay_stream(spark, data_dir, "receiver_chunks", until), stops)
+    path = table_path(data_dir, "receiver_chunks")
+    job.run(lambda until: chunk_stream(spark, path, RECEIVER_CHUNKS, until), stops)
     return job.counts(spark)
 
 
@@ -148,25 +141,18 @@ def receiver_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return receiver_batch_word_count(spark, data_dir, (RESTART_AT, None))
 
 
-def _wordcount_start(spark, data_dir) -> dict:
-    """Start offsets of the word-count group (one small row per partition)."""
-    records = load(spark, data_dir, "topic_records")
-    pos = log.start_positions(load(spark, data_dir, "consumer_offsets"), records, WORDCOUNT_GROUP)
-    return {f"{r.topic}{SEP}{r.partition}": int(r.start_offset) for r in pos.collect()}
-
-
 def kafka_batch_word_count(spark: SparkSession, data_dir: str, stops=(None,)) -> DataFrame:
     """Per-batch word counts of the log read as group wordcount-main from its
     committed offsets (else the end), positions kept in the checkpoint."""
     prepare(spark)
-    starting = _wordcount_start(spark, data_dir)
-
-    def make(until):
-        s = replay_stream(spark, data_dir, "topic_records", until, starting, default_start="latest")
-        return s.where(F.col("topic").isin(list(LOG_TOPICS)))
-
-    job = WordCountJob(job_dir(spark, "kafka-wordcount"), _log_lines)
-    job.run(make, stops)
+    folder = job_dir(spark, "kafka-wordcount")
+    commits, records = (load(spark, data_dir, name) for name in ("consumer_offsets", "topic_records"))
+    # kept with the job, so that a restart starts from the same positions
+    log.start_positions(commits, records, WORDCOUNT_GROUP).write.parquet(f"{folder}/start")
+    start = spark.read.parquet(f"{folder}/start")
+    stream = replay(spark, data_dir, "topic_records", folder, stops)
+    job = WordCountJob(folder, _log_lines)
+    job.run(lambda until: log.read_from_positions(stream(until), start, LOG_TOPICS), stops)
     return job.counts(spark)
 
 
@@ -190,7 +176,7 @@ def transform_batch_word_count(spark: SparkSession, data_dir: str, fn=pandas_wor
         finally:
             rows.unpersist()
 
-    run_available(_socket_stream(spark, data_dir)(None), on_batch, os.path.join(d, "checkpoint"))
+    run_available(replay(spark, data_dir, "socket_lines", d)(None), on_batch, os.path.join(d, "checkpoint"))
     return out.read(spark).drop("_epoch")
 
 
@@ -212,7 +198,7 @@ def queue_batch_sum(spark: SparkSession, data_dir: str) -> DataFrame:
         finally:
             sums.unpersist()
 
-    run_available(replay_stream(spark, data_dir, "queue_datasets"), on_batch, os.path.join(d, "checkpoint"))
+    run_available(replay(spark, data_dir, "queue_datasets", d)(None), on_batch, os.path.join(d, "checkpoint"))
     return out.read(spark).groupBy("batch_id").agg(F.sum("total").cast("bigint").alias("total"))
 
 
@@ -231,11 +217,12 @@ def _window_job(spark, data_dir, stops) -> DataFrame:
     prepare(spark)
     d = job_dir(spark, "window")
     control = os.path.join(d, "control")
-    os.makedirs(control, exist_ok=True)
+    spark.createDataFrame([], SOCKET_LINES).write.parquet(control)
+    stream = replay(spark, data_dir, "socket_lines", d, stops)
     out = BatchLog(os.path.join(d, "windows"))
 
     def make(until):
-        lines = replay_stream(spark, data_dir, "socket_lines", until).select("recv_ts", "value")
+        lines = stream(until).select("recv_ts", "value")
         punct = spark.readStream.schema(SOCKET_LINES).parquet(control).select("recv_ts", "value")
         both = lines.unionByName(punct).withWatermark("recv_ts", "61 seconds")
         words = both.select("recv_ts", F.explode(tokenize_expr("value")).alias("word"))
@@ -300,16 +287,13 @@ def _stop_plan(spark, data_dir, marker_path):
 def drain_stop_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-batch counts until the word-count marker appears; the batch in
     flight is finished by a drain run on the same checkpoint."""
-    prepare(spark)
     t, last_b = _stop_plan(spark, data_dir, WORDCOUNT_STOP_MARKER)
     keep = None if last_b is None else (lambda lines: lines.where(F.col("batch_id") <= last_b))
-    job = WordCountJob(job_dir(spark, "drain-stop"), _socket_lines, keep_batches=keep)
     if t is None:
         stops = (None,)
     else:
         stops = (t, ORIGIN + timedelta(seconds=(last_b + 1) * BATCH_SECONDS))
-    job.run(_socket_stream(spark, data_dir), stops)
-    return job.counts(spark)
+    return _socket_counts(spark, data_dir, "drain-stop", stops, preview=True, keep_batches=keep)
 
 
 def marker_stop_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,7 +316,7 @@ def marker_stop_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
             pairs.unpersist()
 
     stops = (None,) if t is None else (t, ORIGIN + timedelta(seconds=(last_b + 1) * BATCH_SECONDS))
-    run_in_stages(_socket_stream(spark, data_dir), on_batch, os.path.join(d, "checkpoint"), stops)
+    run_in_stages(replay(spark, data_dir, "socket_lines", d, stops), on_batch, os.path.join(d, "checkpoint"), stops)
     return out.read(spark).select("line_id", F.col("pos").cast("int"), "word", F.col("cnt").cast("int"))
 
 
@@ -346,8 +330,10 @@ def socket_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     d = job_dir(spark, "ingest")
     table = os.path.join(d, "table")
-    for until in (RESTART_AT, None):
-        s = replay_stream(spark, data_dir, "socket_lines", until).withColumn(
+    stops = (RESTART_AT, None)
+    stream = replay(spark, data_dir, "socket_lines", d, stops)
+    for until in stops:
+        s = stream(until).withColumn(
             "batch_id", batch_id("recv_ts", BATCH_SECONDS)
         ).withColumn("recv_hour", F.date_trunc("hour", "recv_ts"))
         q = (
@@ -366,26 +352,20 @@ def batch_word_count_table_sink(spark: SparkSession, data_dir: str) -> DataFrame
     touched batch is rewritten whole from the partial-count log, so a retried
     or repeated batch leaves one copy."""
     prepare(spark)
-    d = job_dir(spark, "table-sink")
-    parts = os.path.join(d, "partials")
-    table = os.path.join(d, "table")
+    d, stops = job_dir(spark, "table-sink"), (RESTART_AT, None)
+    parts, table = BatchLog(f"{d}/partials"), f"{d}/table"
 
     def on_batch(micro, epoch_id):
         lines = micro.withColumn("batch_id", batch_id("recv_ts", BATCH_SECONDS))
-        counts = batch_word_counts(tokenize(lines, keep=["batch_id"])).withColumn("_epoch", F.lit(epoch_id))
-        # Partial counts by (batch, micro-batch): a retry replaces its own folders.
-        counts.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id", "_epoch").parquet(parts)
-        touched = counts.select("batch_id").distinct()
-        whole = (
-            spark.read.parquet(parts).join(touched, "batch_id", "left_semi")
-            .where(F.col("_epoch") <= epoch_id)
-            .groupBy("batch_id", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-        )
-        # Clustered by batch so every batch folder gets one file.
+        parts.write(batch_word_counts(tokenize(lines, keep=["batch_id"])), epoch_id)
+        counts = parts.read(spark).where(F.col("_epoch") <= epoch_id)
+        touched = counts.where(F.col("_epoch") == epoch_id).select("batch_id").distinct()
+        whole = sum_partial_counts(counts.join(touched, "batch_id", "left_semi"), ["batch_id", "word"])
+        # clustered by batch, so that every batch folder gets one file
         whole.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(table)
 
-    run_in_stages(_socket_stream(spark, data_dir), on_batch, os.path.join(d, "checkpoint"), (RESTART_AT, None))
-    return spark.read.parquet(table).select(F.col("batch_id").cast("bigint"), "word", "cnt")
+    run_in_stages(replay(spark, data_dir, "socket_lines", d, stops), on_batch, f"{d}/checkpoint", stops)
+    return spark.read.schema("word string, cnt bigint, batch_id bigint").parquet(table).select("batch_id", "word", "cnt")
 
 
 def socket_words_to_kv_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,7 +385,7 @@ def socket_words_to_kv_store(spark: SparkSession, data_dir: str) -> DataFrame:
         finally:
             tokens.unpersist()
 
-    run_available(_socket_stream(spark, data_dir)(None), on_batch, os.path.join(d, "checkpoint"))
+    run_available(replay(spark, data_dir, "socket_lines", d)(None), on_batch, os.path.join(d, "checkpoint"))
     written = store.written(spark).drop("tag")
     kept = load(spark, data_dir, "kv_store").join(written.select("entry_key").distinct(), "entry_key", "left_anti")
     latest = written.dropDuplicates(["entry_key"])
@@ -417,11 +397,11 @@ def kv_word_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     from a streaming aggregation in update mode (state in the checkpoint)."""
     prepare(spark)
     d = job_dir(spark, "kv-totals")
-    store = FileKVStore(os.path.join(d, "store"))
+    store, stops = FileKVStore(os.path.join(d, "store")), (RESTART_AT, None)
+    stream = replay(spark, data_dir, "socket_lines", d, stops)
 
     def make(until):
-        lines = replay_stream(spark, data_dir, "socket_lines", until)
-        t = tokenize(lines, keep=["recv_ts"])
+        t = tokenize(stream(until), keep=["recv_ts"])
         return t.groupBy("word").agg(F.count(F.lit(1)).alias("total"), F.max("recv_ts").alias("last_ts"))
 
     def on_batch(changed, epoch_id):
@@ -432,7 +412,7 @@ def kv_word_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         write_partitions(entries, store, tag=f"{epoch_id:012d}")
 
-    run_in_stages(make, on_batch, os.path.join(d, "checkpoint"), (RESTART_AT, None), output_mode="update")
+    run_in_stages(make, on_batch, os.path.join(d, "checkpoint"), stops, output_mode="update")
     return store_contents(load(spark, data_dir, "kv_store"), store.written(spark)).select(*kvstore.KV_COLUMNS)
 
 
@@ -453,7 +433,7 @@ def batch_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
         finally:
             tokens.unpersist()
 
-    run_available(_socket_stream(spark, data_dir)(None), on_batch, os.path.join(d, "checkpoint"))
+    run_available(replay(spark, data_dir, "socket_lines", d)(None), on_batch, os.path.join(d, "checkpoint"))
     written = store.written(spark).dropDuplicates(["entry_key"])
     kv = written.select(
         F.regexp_extract("entry_key", r"^([0-9]+):", 1).cast("bigint").alias("line_id")
@@ -485,10 +465,46 @@ def kafka_record_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             r = r.join(existing, log.RECORD_ID, "left_anti")
         r.write.mode("append").partitionBy("topic").parquet(table)
 
-    run_in_stages(
-        lambda until: replay_stream(spark, data_dir, "topic_records", until),
-        on_batch, os.path.join(d, "checkpoint"), (RESTART_AT, None),
-    )
+    stops = (RESTART_AT, None)
+    run_in_stages(replay(spark, data_dir, "topic_records", d, stops), on_batch, f"{d}/checkpoint", stops)
     return spark.read.parquet(table).select(
         "topic", "partition", "offset", "timestamp", "timestampType", "key_text", "value_text", "valid_utf8"
     )
+
+
+# ------------------------------------------------------------ state by a user function
+
+
+def add_traffic(key: str, batches: pd.DataFrame, state: tuple | None) -> tuple[pd.DataFrame, tuple]:
+    """A record key's running totals after each of its new batches."""
+    records, size, last = state or (0, 0, 0)
+    batches = batches.sort_values("batch_id")
+    out = pd.DataFrame({
+        "batch_id": batches["batch_id"],
+        "key_text": key,
+        "records_total": batches["records"].cumsum() + records,
+        "bytes_total": batches["bytes"].cumsum() + size,
+        "last_us": batches["last_us"].cummax().clip(lower=last),
+    })
+    return out, tuple(int(v) for v in out.iloc[-1, 2:])
+
+
+def custom_keyed_state(spark: SparkSession, data_dir: str, stops=(None,)) -> DataFrame:
+    """Per record key: running records, bytes and latest time after each batch,
+    carried by a user function whose state is in the checkpoint.
+
+    What reaches the function is summed by key and batch, so a frequent key has
+    no more rows than there are batches. ``stops`` are batch numbers.
+    """
+    prepare(spark)
+    folder = job_dir(spark, "keyed-state")
+    out = BatchLog(f"{folder}/totals")
+    stream = arriving(log.key_traffic(load(spark, data_dir, "topic_records")), "batch_id", f"{folder}/arrived")
+    totals = "batch_id long, key_text string, records_total long, bytes_total long, last_us long"
+    run_in_stages(
+        lambda until: state.keyed_state(stream(until), "key_text", add_traffic, totals, "records long, bytes long, last_us long"),
+        out.write, f"{folder}/checkpoint", stops,
+    )
+    return out.read(spark).select(
+        "batch_id", "key_text", "records_total", "bytes_total", F.timestamp_micros("last_us").alias("last_ts")
+    )

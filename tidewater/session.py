@@ -119,13 +119,13 @@ def ship_package(spark: SparkSession) -> None:
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Everything a job needs from the session: settings, the shared folder,
-    the package on the workers and the replay source registered."""
+    the package on the workers and the collector source registered."""
     apply_job_settings(spark)
     shared_dir(spark)
     ship_package(spark)
-    if spark.conf.get("spark.tidewater.replay", "") != "1":
-        from tidewater.sources.replay import register
+    if spark.conf.get("spark.tidewater.chunks", "") != "1":
+        from tidewater.sources.chunks import register
 
         register(spark)
-        spark.conf.set("spark.tidewater.replay", "1")
+        spark.conf.set("spark.tidewater.chunks", "1")
     return spark

@@ -80,7 +80,18 @@ STOP_MARKERS = T.StructType(
     ]
 )
 
+FETCH_RANGES = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("batch_ts", T.TimestampType()),
+        T.StructField("from_offset", T.LongType()),
+        T.StructField("until_offset", T.LongType()),
+    ]
+)
+
 SCHEMAS = {
+    "fetch_ranges": FETCH_RANGES,
     "topic_records": TOPIC_RECORDS,
     "consumer_offsets": CONSUMER_OFFSETS,
     "socket_lines": SOCKET_LINES,
@@ -110,18 +121,15 @@ def stream_table(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Replay a stored table as a stream with its declared schema.
+    """A stored table as a stream with its declared schema.
 
-    A table stored as a folder of files streams the folder; a table stored as
-    one file streams its parent folder filtered to that file name. Files are
-    taken in modification-time order, ``max_files_per_trigger`` at a time.
+    Spark's file source reads each file once and keeps its progress in the
+    query's checkpoint. All that is pending is one micro-batch, unless
+    ``max_files_per_trigger`` limits it; files come in order of modification.
     """
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isdir(path) or "://" in path:
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
-        os.path.dirname(path) or "."
-    )
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # as a pattern, the path may name a single file as well as a folder
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

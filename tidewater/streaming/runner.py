@@ -9,7 +9,6 @@ a restarted query continue after the last committed micro-batch. Final views
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Callable, Iterable
 from datetime import datetime
@@ -19,47 +18,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.session import path_exists
-from tidewater.sources.replay import FORMAT
-from tidewater.sources.tables import SCHEMAS, table_path
-
-# How each stored stream table replays: stream partition columns, position
-# column and the time column that says when a record became available.
-REPLAY_LAYOUT = {
-    "socket_lines": ("host", "line_id", "recv_ts"),
-    "topic_records": ("topic,partition", "offset", "timestamp"),
-    "receiver_chunks": ("receiver", "seq", "recv_ts"),
-    "queue_datasets": ("", "dataset_id", "enqueue_ts"),
-}
-
-
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
-def replay_stream(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    until: datetime | None = None,
-    starting: dict | None = None,
-    default_start: str = "earliest",
-) -> DataFrame:
-    """A stored stream table as a replayable stream (see sources.replay)."""
-    keys, pos, avail = REPLAY_LAYOUT[table]
-    reader = (
-        spark.readStream.format(FORMAT)
-        .option("path", table_path(data_dir, table))
-        .option("schema", _ddl(SCHEMAS[table]))
-        .option("key_cols", keys)
-        .option("pos_col", pos)
-        .option("until_col", avail)
-        .option("default_start", default_start)
-    )
-    if until is not None:
-        reader = reader.option("until", until.isoformat())
-    if starting:
-        reader = reader.option("starting", json.dumps(starting))
-    return reader.load()
+from tidewater.sources.tables import read_table, stream_table
+
+# When the rows of each stored stream table became available.
+ARRIVAL = {"socket_lines": "recv_ts", "topic_records": "timestamp", "queue_datasets": "enqueue_ts"}
+
+
+def arriving(rows: DataFrame, time: str, folder: str) -> Callable[[object], DataFrame]:
+    """``rows`` as a stream that gets more of them before each run of a job.
+
+    A call adds to ``folder`` the rows that are left with ``time`` before its
+    argument (None: all of them) and returns the stream of the folder's files.
+    A job that was stopped so finds what came in the meantime.
+    """
+    left = rows
+
+    def more(until: object) -> DataFrame:
+        nonlocal left
+        came = F.lit(True) if until is None else F.coalesce(F.col(time) < until, F.lit(False))
+        left.where(came).write.mode("append").parquet(folder)
+        left = left.where(~came)
+        return rows.sparkSession.readStream.schema(rows.schema).parquet(folder)
+
+    return more
+
+
+def replay(
+    spark: SparkSession, data_dir: str, table: str, folder: str, stops: Iterable[datetime | None] = (None,)
+) -> Callable[[datetime | None], DataFrame]:
+    """The stream of a stored table for each run of a job in ``folder``: the
+    table's own files or, if the job stops on the way, what arrived by then."""
+    if tuple(stops) == (None,):
+        return lambda until: stream_table(spark, data_dir, table)
+    return arriving(read_table(spark, data_dir, table), ARRIVAL[table], f"{folder}/arrived")
 
 
 class BatchLog:
@@ -79,8 +70,8 @@ class BatchLog:
             self.schema = df.schema
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if self.schema is None:
-            raise RuntimeError("nothing written to the log yet")
+        if self.schema is None:  # written by an earlier process
+            return spark.read.parquet(self.path)
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).parquet(self.path)
@@ -154,22 +145,11 @@ def print_preview(
     import sys
 
     out = out or sys.stdout
-    # At most n + header lines per batch reach the driver.
-    rows = preview.select(batch, "rn", "more", *columns).orderBy(batch, "rn").collect()
-    current, more = object(), False
-    lines = []
-    for row in rows:
-        if row[batch] != current:
-            if more:
-                lines.append("...")
-            current = row[batch]
-            lines.append("-" * 41)
-            lines.append(header(current))
-            lines.append("-" * 41)
-        lines.append("(" + ",".join(str(row[c]) for c in columns) + ")")
+    more = False
+    for row in preview.select(batch, "rn", "more", *columns).orderBy(batch, "rn").toLocalIterator():
+        if row["rn"] == 1:
+            out.write(("...\n" if more else "") + f"{'-' * 41}\n{header(row[batch])}\n{'-' * 41}\n")
+        out.write("(" + ",".join(str(row[c]) for c in columns) + ")\n")
         more = row["more"]
-    if more:
-        lines.append("...")
-    if lines:
-        out.write("\n".join(lines) + "\n")
+    out.write("...\n" if more else "")
     out.flush()
