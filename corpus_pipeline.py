@@ -34,10 +34,18 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates.
+
+    Documents without identifier come last, and a hash of the text tells apart
+    those that share one. Rows equal in both stay or go together.
+    """
     ship_package(spark)
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    # named doc_id in the groups too, where only the smallest of a group counts
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
+    keyed = docs.select(F.struct("*").alias("doc"), row.alias("row"))
+    groups = simhash.near_duplicates(docs.select(row.alias("row"), "text"), doc_id="row")
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return keyed.join(first, "row", "left_semi").select("doc.*")
 
 
 def training_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
