@@ -212,7 +212,8 @@ def identify(text: Column, model: LanguageModel, penalty: float = SWITCH_PENALTY
             rows += _label_texts(part, sent.value, penalty)
         return pd.DataFrame(rows, columns=["lang", "score", "spans"])
 
-    return label(text)
+    # Spark would otherwise label a text anew for each filter on the result
+    return label.asNondeterministic()(text)
 
 
 def _label_texts(texts: list[str], model: LanguageModel, penalty: float) -> list[tuple]:
