@@ -15,15 +15,26 @@ from tidewater.session import job_dir, ship_package
 
 # A document stays if one language has at least this share of its letters.
 MIN_LANGUAGE_SHARE = 0.3
+# And if its n-grams are likelier in the languages found than by chance.
+MIN_CONFIDENCE = 0.0
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or without a prevailing language, and
-    label the others that have no language."""
+    """Drop documents without letters, without a prevailing language or unlike
+    all known ones, and label the others that have no language.
+
+    If no document has a label, nothing is known about languages: all documents
+    with letters stay, unlabelled."""
     ship_package(spark)
     model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"[\p{L}\p{M}]"))
     found = docs.select(F.struct("*").alias("doc"), language.identify(F.col("text"), model).alias("found"))
-    kept = found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= MIN_LANGUAGE_SHARE))
+    kept = found.where(
+        (F.col("found.lang") != language.UNKNOWN)
+        & (F.col("found.score") >= MIN_LANGUAGE_SHARE)
+        & (F.col("found.confidence") >= MIN_CONFIDENCE)
+    )
     lang = F.coalesce("doc.lang", "found.lang")
     return kept.select(*[lang.alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
 

@@ -40,6 +40,21 @@ def test_stages_in_sequence(spark, tmp_path):
     assert batches["doc_id"].isna().sum() == 2
 
 
+def test_documents_without_any_label_stay(spark):
+    docs = spark.createDataFrame([(*r[:2], None, *r[3:]) for r in ROWS], SCHEMA)
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert sorted(map(repr, kept)) == sorted(repr(r) for r in docs.collect() if r.text and r.text != "12 + 3")
+
+
+def test_text_unlike_all_known_languages_goes(spark):
+    # the second and third text are made up to resemble no language, or one without labels
+    odd = [(20, words(7), None), (21, "xqzv kjwq zzxv qpwj vvkx jqxz wqkp", None), (22, "żółw źdźbło szczęście przyjaciół", None)]
+    rows = [(i, words(i), "en") for i in range(20)] + odd
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(i, "en") for i in range(21)]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_no_documents(spark, name, stage):
     docs = spark.createDataFrame([], SCHEMA)

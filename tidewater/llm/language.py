@@ -93,7 +93,10 @@ class LanguageModel:
         smooth = counts.reshape(len(languages), 2, FEATURES) + 0.5  # two n-gram lengths
         log = np.log(smooth / smooth.sum(axis=2, keepdims=True)).reshape(len(languages), 2 * FEATURES)
         # only differences between languages matter
-        self.scores = np.ascontiguousarray((log - log.sum(axis=0) / max(len(languages), 1)).T, dtype=np.float32)
+        mean = log.sum(axis=0) / max(len(languages), 1)
+        self.scores = np.ascontiguousarray((log - mean).T, dtype=np.float32)
+        #: what a score lacks to compare its language with text in which all n-grams are equally frequent
+        self.above_chance = (mean + np.log(FEATURES)).astype(np.float32)
         share = scripts / np.maximum(scripts.sum(axis=1, keepdims=True), 1)
         self.candidates = share >= SCRIPT_SHARE
 
@@ -108,6 +111,12 @@ class LanguageModel:
         total = np.where(allowed | ~allowed.any(axis=1, keepdims=True), total, RULED_OUT)
         return np.add.reduceat(total, letters.word_start, axis=0)
 
+    def word_offsets(self, letters: Letters) -> np.ndarray:
+        """What to add to a word's scores to compare each language with chance."""
+        if not len(letters.points):
+            return np.zeros(0, np.float32)
+        return np.add.reduceat(sum(self.above_chance[f] for f in letters.features), letters.word_start)
+
 
 def best_labels(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.ndarray:
     """The best sequence of columns of ``scores`` for texts of ``sizes`` words each.
@@ -192,16 +201,18 @@ def fit(
     return LanguageModel(names, counts[:, : 2 * FEATURES], counts[:, 2 * FEATURES :])
 
 
-LABELLED = "lang string, score double, spans array<struct<start: int, words: int, lang: string>>"
+LABELLED = "lang string, score double, confidence double, spans array<struct<start: int, words: int, lang: string>>"
 
 
 def identify(text: Column, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> Column:
-    """Label a text column: a struct of ``lang``, ``score`` and ``spans``.
+    """Label a text column: a struct of ``lang``, ``score``, ``confidence`` and ``spans``.
 
     ``lang`` is the language with the most letters and ``score`` its share of
-    all letters. ``spans`` lists the runs of words in one language, each with
+    all letters. ``confidence`` is how much likelier a letter's n-grams are in
+    the languages found than if all n-grams were equally frequent (mean log
+    ratio); below 0 the text resembles no known language. ``spans`` lists the runs of words in one language, each with
     the place of its first character in the lower-cased text. A text that is
-    null or has no letter gets ``und``, score 0 and no spans.
+    null or has no letter gets ``und``, zeros and no spans.
     """
     sent = SparkSession.active().sparkContext.broadcast(model)
 
@@ -210,7 +221,7 @@ def identify(text: Column, model: LanguageModel, penalty: float = SWITCH_PENALTY
         rows = []
         for part in _in_slices([t or "" for t in texts]):
             rows += _label_texts(part, sent.value, penalty)
-        return pd.DataFrame(rows, columns=["lang", "score", "spans"])
+        return pd.DataFrame(rows, columns=["lang", "score", "confidence", "spans"])
 
     # Spark would otherwise label a text anew for each filter on the result
     return label.asNondeterministic()(text)
@@ -220,8 +231,12 @@ def _label_texts(texts: list[str], model: LanguageModel, penalty: float) -> list
     letters = Letters(texts)
     sizes = np.bincount(letters.word_text, minlength=len(texts))
     if not model.languages:
-        return [(UNKNOWN, 0.0, [])] * len(texts)
-    label = best_labels(model.word_scores(letters), sizes, penalty)
+        return [(UNKNOWN, 0.0, 0.0, [])] * len(texts)
+    scores = model.word_scores(letters)
+    label = best_labels(scores, sizes, penalty)
+    ratio = scores[np.arange(len(label)), label] + model.word_offsets(letters)
+    # each letter has two n-grams
+    confidence = np.bincount(letters.word_text, weights=ratio, minlength=len(texts)) / 2
     n = len(model.languages)
     held = np.bincount(
         letters.word_text * n + label, weights=letters.word_size, minlength=len(texts) * n
@@ -237,6 +252,6 @@ def _label_texts(texts: list[str], model: LanguageModel, penalty: float) -> list
     ):
         spans[text].append({"start": at, "words": words, "lang": model.languages[lang]})
     return [
-        (model.languages[b], float(h[b] / t), s) if t else (UNKNOWN, 0.0, [])
-        for b, h, t, s in zip(best, held, total, spans)
+        (model.languages[b], float(h[b] / t), float(c / t), s) if t else (UNKNOWN, 0.0, 0.0, [])
+        for b, h, t, c, s in zip(best, held, total, confidence, spans)
     ]
