@@ -42,6 +42,14 @@ def test_no_labels(spark):
     assert (found.lang, found.score) == ("und", 0.0)
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rows = [(i, WORDS["en"], "en") for i in range(3000)] + [(i, WORDS["de"], "de") for i in range(3000, 3005)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs, sample_docs=20)
+    found = docs.where("doc_id >= 2999").select(language.identify(F.col("text"), model).alias("f"))
+    assert [r.f.lang for r in found.collect()] == ["en"] + ["de"] * 5
+
+
 def test_viterbi_equals_trying_all_labels():
     rng = np.random.default_rng(1)
     sizes = np.array([3, 0, 5, 1])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 
-# Labelled documents that a model is fitted on, at most (up to chance).
+# Labelled documents of each language that a model is fitted on, at most (up to chance).
 SAMPLE_DOCS = 20_000
 # Hashed features for each n-gram length.
 FEATURES = 1 << 16
@@ -174,8 +174,9 @@ def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fit(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", sample_docs: int = SAMPLE_DOCS
 ) -> LanguageModel:
-    """A model of the languages in ``docs``, fitted on a sample of about
-    ``sample_docs`` labelled rows that a hash of the identifier picks.
+    """A model of the languages in ``docs``, fitted on about ``sample_docs``
+    labelled rows of each, picked by a hash of the identifier; all rows of a
+    language that has fewer.
 
     Rows without text or label are passed over. The model has a fixed number
     of counts for each language, and only these come to the driver.
@@ -186,8 +187,9 @@ def fit(
     languages = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not languages:
         return LanguageModel([], np.zeros((0, 2 * FEATURES)), np.zeros((0, len(SCRIPTS))))
-    share = min(1.0, sample_docs / sum(languages.values()))
-    picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    limits = {name: int(min(1.0, sample_docs / n) * (1 << 20)) + 1 for name, n in languages.items()}
+    limit = F.element_at(F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]), F.col("lang"))
+    picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < limit)
     sums = (
         picked.select("lang", "text")
         .mapInPandas(_count_features, "lang string, feature long, n long")
