@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import exact_dedup, language, packing, simhash
-from tidewater.session import job_dir, ship_package
+from tidewater.llm import bpe, exact_dedup, language, packing, simhash
+from tidewater.llm.queries import tokenizer_file
+from tidewater.session import job_dir, shared_dir, ship_package
 
 # A document stays if one language has at least this share of its letters.
 MIN_LANGUAGE_SHARE = 0.3
@@ -60,8 +61,10 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def training_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents in batches of similar length."""
-    return packing.pack(docs, packing.pre_token_count(F.col("text")))
+    """Place all documents in batches of similar length, counted in BPE tokens."""
+    ship_package(spark)
+    shared_dir(spark)
+    return packing.pack(bpe.lengths(docs, tokenizer_file()), F.col("n_tokens"))
 
 
 STAGES = [

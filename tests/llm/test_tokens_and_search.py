@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidewater.llm import bpe, line_dedup, suffix_tree, token_counts, token_files, top_k
+import corpus_pipeline
+from tidewater.llm import bpe, line_dedup, queries, suffix_tree, token_counts, token_files, top_k
 
 PARTS = ["a", "the", " ", "  ", "\n", "'s", "'", "12", "²", "é", "中", "😀", "<|endoftext|>", ".", "\xa0", "Word"]
 
@@ -46,6 +47,15 @@ def test_encode_and_decode(spark, docs, texts, file):
     assert sorted((r.ids, r.text) for r in at_once.collect()) == sorted((r.ids, r.text) for r in found.values())
 
 
+def test_batches_hold_the_tokens_that_are_encoded(spark, docs, texts, file, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    plain = Tokenizer.from_file(file)
+    sizes = {i: len(plain.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts) if i != 4}
+    for found in (queries.length_buckets(spark, str(tmp_path)), corpus_pipeline.training_batches(spark, docs, "")):
+        packed = found.toPandas().dropna(subset="doc_id").groupby("doc_id")["length"].sum()
+        assert packed.to_dict() == sizes
+
+
 def test_token_files(spark, docs, texts, file, tmp_path):
     token_files.write(docs, str(tmp_path / "ids"), file, end_id=0)
     found = sorted(token_files.read(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)

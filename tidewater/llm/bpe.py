@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewater.llm.vocabulary import ByteLevelVocabulary, concatenated_ranges, joined_pieces
-from tidewater.llm.words import block_words, join_by_place, word_values
+from tidewater.llm.words import block_words, count_tokens, join_by_place, word_values
 
 # Texts that are decoded at once.
 TEXTS_AT_ONCE = 500
@@ -65,6 +65,13 @@ def encode(
     return join_by_place(own, load, values, spell, "ids binary, text string" if decoded else "ids binary")
 
 
+def lengths(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id``, ``n_words`` and ``n_tokens``: the number of ids that :func:`encode`
+    gives each text, without the ids. Repeated rows stay repeated."""
+    load = partial(ByteLevelVocabulary.load, Path(tokenizer_file).read_text(encoding="utf-8"))
+    return count_tokens(docs, load, lambda words: load().encode_words(words)[1], doc_id, text)
+
+
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded`` with the column ``text``: the pieces that its ``ids`` name in
     the vocabulary, joined. Special tokens are kept; null ids give null.

@@ -18,14 +18,6 @@ BATCH_TOKENS = 65_536
 # Sequences that are numbered by one task.
 ROWS_PER_PART = 10_000
 
-# Words, numbers, punctuation runs: what a tokenizer looks at before it merges.
-PRE_TOKEN = r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+"
-
-
-def pre_token_count(text: Column) -> Column:
-    """The number of words, numbers and punctuation runs; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(PRE_TOKEN)), F.lit(0)).cast("long")
-
 
 def bucket_bounds(histogram: np.ndarray, buckets: int) -> list[int]:
     """Upper bounds of at most ``buckets`` length ranges with the least padding.

@@ -32,7 +32,8 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _tokenizer_file() -> str:
+def tokenizer_file() -> str:
+    """The vocabulary of all jobs that tokenize."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
@@ -53,7 +54,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def length_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces, placed in token-budget batches of similar length."""
     docs = _table(spark, data_dir, "documents")
-    return packing.pack(docs, packing.pre_token_count(F.col("text")))
+    return packing.pack(bpe.lengths(docs, tokenizer_file()), F.col("n_tokens"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +79,14 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of words and of tokens under a unigram model."""
     docs = _table(spark, data_dir, "documents")
-    return token_counts.count_tokens(docs, _tokenizer_file())
+    return token_counts.count_tokens(docs, tokenizer_file())
 
 
 def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the number and hash of its BPE ids, and the hash of
     the text that they decode to."""
     docs = _table(spark, data_dir, "documents")
-    found = bpe.encode(docs, _tokenizer_file(), decoded=True)
+    found = bpe.encode(docs, tokenizer_file(), decoded=True)
     return found.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
@@ -104,7 +105,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ids of all documents to token files, and return what the
     files hold for each document."""
     folder = f"{job_dir(spark, 'tokens')}/ids"
-    token_files.write(_table(spark, data_dir, "documents"), folder, _tokenizer_file())
+    token_files.write(_table(spark, data_dir, "documents"), folder, tokenizer_file())
     return token_files.read(spark, folder).select(
         "doc_id",
         "start",

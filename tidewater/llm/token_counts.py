@@ -9,18 +9,15 @@ scores already, and only the current path is kept.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tidewater.llm import words
 from tidewater.llm.vocabulary import ByteLevelVocabulary
-from tidewater.llm.words import block_words, join_by_place, word_values
 
 # Zipf's law with Mandelbrot's shift: the piece of rank r has a probability in
 # proportion to 1 / (r + 2.7). A BPE vocabulary lists its pieces by rank.
@@ -84,20 +81,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", t
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     load = partial(ByteLevelVocabulary.load, definition)
 
-    def tokens_of(words: pa.Array, uses: np.ndarray) -> dict:
+    def tokens_of(distinct: pa.Array) -> np.ndarray:
         trie = UnigramTrie.load(definition)
-        return {"tokens": np.array([trie.tokens(w.encode()) for w in words.to_pylist()], np.int32)}
+        return np.array([trie.tokens(w.encode()) for w in distinct.to_pylist()], np.int32)
 
-    def add_up(found: pd.DataFrame, at: np.ndarray) -> Callable[[np.ndarray, np.ndarray], pd.DataFrame]:
-        tokens = np.concatenate([[], *found["tokens"]]).astype(np.int64)[at]
-
-        def of_documents(codes: np.ndarray, n_words: np.ndarray) -> pd.DataFrame:
-            total = np.concatenate(([0], np.cumsum(tokens[codes])))
-            ends = np.cumsum(n_words)
-            return pd.DataFrame({"n_words": n_words, "n_tokens": total[ends] - total[ends - n_words]})
-
-        return of_documents
-
-    own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(True).alias("counted"))
-    by_word = block_words(own, load).drop("uses").repartition("word").sortWithinPartitions("word")
-    return join_by_place(own, load, word_values(by_word.withColumn("uses", F.lit(1)), tokens_of, "tokens array<int>"), add_up, "n_words long, n_tokens long")
+    return words.count_tokens(docs, load, tokens_of, doc_id, text)

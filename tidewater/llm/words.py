@@ -206,3 +206,31 @@ def join_by_place(
         .applyInPandas(joined, f"doc_id string, {schema}")
         .withColumn("doc_id", F.col("doc_id").cast(id_type))
     )
+
+
+def count_tokens(
+    docs: DataFrame, splitter: Splitter, tokens_of: Callable[[pa.Array], np.ndarray], doc_id: str, text: str
+) -> DataFrame:
+    """``doc_id``, ``n_words`` and ``n_tokens`` of each document.
+
+    ``tokens_of`` gets distinct words in sorted order and returns the number of
+    tokens of each.
+    """
+
+    def values(words: pa.Array, uses: np.ndarray) -> dict:
+        return {"tokens": tokens_of(words).astype(np.int32)}
+
+    def add_up(found: pd.DataFrame, at: np.ndarray) -> Callable[[np.ndarray, np.ndarray], pd.DataFrame]:
+        tokens = np.concatenate([[], *found["tokens"]]).astype(np.int64)[at]
+
+        def of_documents(codes: np.ndarray, n_words: np.ndarray) -> pd.DataFrame:
+            total = np.concatenate(([0], np.cumsum(tokens[codes])))
+            ends = np.cumsum(n_words)
+            return pd.DataFrame({"n_words": n_words, "n_tokens": total[ends] - total[ends - n_words]})
+
+        return of_documents
+
+    own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(True).alias("counted"))
+    by_word = block_words(own, splitter).drop("uses").repartition("word").sortWithinPartitions("word")
+    found = word_values(by_word.withColumn("uses", F.lit(1)), values, "tokens array<int>")
+    return join_by_place(own, splitter, found, add_up, "n_words long, n_tokens long")
