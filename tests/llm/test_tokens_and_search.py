@@ -69,17 +69,27 @@ def test_token_files(spark, docs, texts, file, tmp_path):
 
 def test_trie_finds_the_most_probable_segmentation():
     pieces = [b"a", b"b", b"ab", b"aba", b"c", b"bc", b"abc"]
-    trie = token_counts.UnigramTrie(pieces)
+    scores = np.log([0.2, 0.1, 0.15, 0.05, 0.3, 0.12, 0.08])
+    trie = token_counts.UnigramTrie(pieces, scores)
 
     def best(word):
         if not word:
             return 0.0, 0
-        ends = [(best(word[len(p) :]), -math.log(r + token_counts.RANK_SHIFT)) for r, p in enumerate(pieces) if word.startswith(p)]
+        ends = [(best(word[len(p) :]), scores[r]) for r, p in enumerate(pieces) if word.startswith(p)]
         return max((value + own, tokens - 1) for (value, tokens), own in ends)
 
     rng = random.Random(5)
     for word in sorted({bytes(rng.choices(b"abc", k=rng.randint(1, 8))) for _ in range(200)}):
         assert trie.tokens(word) == -best(word)[1]
+        found = trie.segment(word)
+        assert b"".join(pieces[i] for i in reversed(found)) == word and np.isclose(scores[found].sum(), best(word)[0])
+
+
+def test_frequent_words_are_one_token_whatever_their_id(spark, file):
+    vocabulary = Tokenizer.from_file(file).get_vocab()
+    late = [p[1:] for p, i in sorted(vocabulary.items(), key=lambda x: -x[1]) if p[0] == "Ġ" and p[1:].isascii() and p[1:].isalpha()][:50]
+    docs = spark.createDataFrame([(i, f" {word}" * 20) for i, word in enumerate(late)], "doc_id long, text string")
+    assert all(r.n_tokens == r.n_words == 20 for r in token_counts.count_tokens(docs, file).collect())
 
 
 def test_token_counts_of_rows(spark, docs, texts, file):
