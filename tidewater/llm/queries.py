@@ -16,6 +16,7 @@ from tidewater.llm import (
     exact_dedup,
     language,
     line_dedup,
+    merkle,
     packing,
     simhash,
     suffix_tree,
@@ -123,3 +124,22 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     return line_dedup.without_repeats(_table(spark, data_dir, "documents"))
+
+
+def tampered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A manifest of all documents by source, and which of them no longer lead
+    to its root once every other one has lost its line breaks."""
+    docs = _table(spark, data_dir, "documents")
+
+    def leaf(text):
+        return merkle.row_hash([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+
+    text = F.col("text")
+    without_breaks = F.when(_fold(2) == 0, F.replace(text, F.lit("\n"), F.lit(""))).otherwise(text)
+    rows = docs.select("doc_id", "source", leaf(text).alias("leaf"), leaf(without_breaks).alias("claimed"))
+    folder = job_dir(spark, "manifest")
+    checked = merkle.verify(merkle.build(rows, folder, group="source", order="doc_id"), folder)
+    digests = [F.lower(F.hex(c)).alias(name) for c, name in (
+        ("leaf", "leaf"), ("subroot", "subroot"), ("root", "root"), ("proof", "proof_sha256"), ("folded_root", "folded_root")
+    )]
+    return checked.select("doc_id", *digests, "verified")
