@@ -15,6 +15,7 @@ from tidewater.llm import (
     bpe,
     exact_dedup,
     language,
+    lexical_search,
     line_dedup,
     merkle,
     packing,
@@ -143,3 +144,10 @@ def tampered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         ("leaf", "leaf"), ("subroot", "subroot"), ("root", "root"), ("proof", "proof_sha256"), ("folded_root", "folded_root")
     )]
     return checked.select("doc_id", *digests, "verified")
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that are most like each benchmark item."""
+    folder = f"{job_dir(spark, 'terms')}/index"
+    lexical_search.build_index(_table(spark, data_dir, "documents"), folder)
+    return lexical_search.search(spark, folder, _table(spark, data_dir, "benchmark"))
