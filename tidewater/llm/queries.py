@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import (
     bpe,
+    chosen_path,
     exact_dedup,
     language,
     lexical_search,
@@ -151,3 +152,10 @@ def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{job_dir(spark, 'terms')}/index"
     lexical_search.build_index(_table(spark, data_dir, "documents"), folder)
     return lexical_search.search(spark, folder, _table(spark, data_dir, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of those that share most of their word pairs."""
+    docs = _table(spark, data_dir, "documents")
+    found = chosen_path.near_duplicates(docs, job_dir(spark, "similar"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
