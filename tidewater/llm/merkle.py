@@ -11,8 +11,11 @@ If the carried hash ends in another root, the row isn't what it was.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
 from math import ceil
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +26,11 @@ LEVEL = 1 << 48
 # Levels that join the groups are numbered from here.
 JOINING = 64
 
-NODES = (
-    "tree long, size long, tree_no long, at long, id long, hash binary, "
-    "children array<binary>, parent long, place int"
-)
+# Levels that are built in one pass over the nodes below them.
+LEVELS_AT_ONCE = 6
+
+ABOVE = "tree long, size long, tree_no long, at long, level long, hash binary, children array<binary>"
+NODES = f"{ABOVE}, id long, parent long, place int"
 
 CLIMB = """
 WITH RECURSIVE climb(leaf_no, step, parent, place, folded, siblings) AS (
@@ -50,10 +54,6 @@ def row_hash(columns: list[Column]) -> Column:
     return F.unhex(F.sha2(F.concat(*parts), 256))
 
 
-def _joined_hash(children: Column) -> Column:
-    return F.unhex(F.sha2(F.array_join(F.transform(children, lambda h: F.lower(F.hex(h))), ""), 256))
-
-
 def _numbered(rows: DataFrame, name: str, *keys: str) -> DataFrame:
     """Rows with their place, from 0, in the order of ``keys`` over the whole table."""
     # the identifier holds the number of the partition and of the row inside it
@@ -68,41 +68,54 @@ def _numbered(rows: DataFrame, name: str, *keys: str) -> DataFrame:
     return spread.join(F.broadcast(starts), "_part").withColumn(name, F.col("_before") + inside).drop("_part", "_before", "_at")
 
 
-def _linked(rows: DataFrame, level: int, n_trees: int) -> DataFrame:
-    """Name the parent of each node of a level and its place below it."""
+def _linked(nodes: DataFrame, n_trees: int, joining: bool = False) -> DataFrame:
+    """Name the parent of each node and its place below it."""
     last = F.col("size") == 1  # alone in its tree: next come the levels that join trees
-    lone = F.lit(None) if level >= JOINING or n_trees == 1 else (JOINING + 1) * LEVEL + F.floor(F.col("tree_no") / FANOUT)
-    above = (level + 1) * LEVEL + F.col("tree") + F.floor(F.col("at") / FANOUT)
-    return rows.withColumns(
+    joined = F.lit(None) if joining or n_trees == 1 else (JOINING + 1) * LEVEL + F.floor(F.col("tree_no") / FANOUT)
+    above = (F.col("level") + 1) * LEVEL + F.col("tree") + F.floor(F.col("at") / FANOUT)
+    return nodes.withColumns(
         {
-            "parent": F.when(last, lone).otherwise(above).cast("long"),
+            "parent": F.when(last, joined).otherwise(above).cast("long"),
             "place": F.when(last, F.col("tree_no") % FANOUT).otherwise(F.col("at") % FANOUT).cast("int"),
         }
     )
 
 
-def _store_levels(rows: DataFrame, folder: str, level: int, largest: int, n_trees: int) -> None:
-    """Write the levels above ``rows`` until each tree has one node."""
+def _nodes_above(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hash blocks of neighbouring nodes upwards, until one is left of a block."""
+    for batch in blocks:
+        found = []
+        for row in batch.itertuples():
+            hashes, size, at, level = [m["hash"] for m in row.members], row.size, row.members[0]["at"], row.level
+            for _ in range(LEVELS_AT_ONCE):
+                if size == 1:
+                    break
+                runs = [hashes[i : i + FANOUT] for i in range(0, len(hashes), FANOUT)]
+                hashes = [hashlib.sha256("".join(h.hex() for h in run).encode()).digest() for run in runs]
+                size, at, level = ceil(size / FANOUT), at // FANOUT, level + 1
+                found += [(row.tree, size, row.tree_no, at + i, level, h, run) for i, (h, run) in enumerate(zip(hashes, runs))]
+        yield pd.DataFrame(found, columns=["tree", "size", "tree_no", "at", "level", "hash", "children"])
+
+
+def _store_levels(rows: DataFrame, folder: str, largest: int, n_trees: int, joining: bool = False) -> None:
+    """Write the levels above ``rows`` until each tree has one node.
+
+    A block of neighbours is hashed over several levels at once, so a few
+    shuffles are enough for any number of rows.
+    """
+    level = JOINING if joining else 0
     while largest > 1:
-        member = F.struct("at", "hash")
-        above = (
+        blocks = (
             rows.where("size > 1")
-            .groupBy("tree", "size", "tree_no", F.floor(F.col("at") / FANOUT).alias("above"))
-            .agg(F.sort_array(F.collect_list(member)).alias("members"))
-            .select(
-                "tree",
-                F.ceil(F.col("size") / FANOUT).alias("size"),
-                "tree_no",
-                F.col("above").alias("at"),
-                F.transform("members", lambda m: m["hash"]).alias("children"),
-            )
+            .groupBy("tree", "size", "tree_no", F.floor(F.col("at") / FANOUT**LEVELS_AT_ONCE).alias("block"))
+            .agg(F.sort_array(F.collect_list(F.struct("at", "hash"))).alias("members"))
+            .withColumn("level", F.lit(level))
         )
-        level, largest = level + 1, ceil(largest / FANOUT)
-        nodes = above.withColumn("id", level * LEVEL + F.col("tree") + F.col("at"))
-        nodes = _linked(nodes.withColumn("hash", _joined_hash(F.col("children"))), level, n_trees)
-        path = f"{folder}/nodes/level={level}"
-        nodes.write.parquet(path)
-        rows = rows.sparkSession.read.schema(NODES).parquet(path)
+        nodes = blocks.mapInPandas(_nodes_above, ABOVE).withColumn("id", F.col("level") * LEVEL + F.col("tree") + F.col("at"))
+        level, largest = level + LEVELS_AT_ONCE, ceil(largest / FANOUT**LEVELS_AT_ONCE)
+        path = f"{folder}/nodes/upto={level}"
+        _linked(nodes, n_trees, joining).write.parquet(path)
+        rows = rows.sparkSession.read.schema(NODES).parquet(path).where(F.col("level") == level)
 
 
 def build(rows: DataFrame, folder: str, leaf: str = "leaf", group: str = "group", order: str = "order") -> DataFrame:
@@ -121,9 +134,10 @@ def build(rows: DataFrame, folder: str, leaf: str = "leaf", group: str = "group"
     n_trees, largest = trees.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(0))).first()
 
     leaves = leaves.join(trees, leaves[group].eqNullSafe(trees["_group"])).drop("_group")
-    leaves = _linked(leaves.withColumn("at", F.col("leaf_no") - F.col("tree")), 0, n_trees).checkpoint()
+    leaves = leaves.withColumns({"at": F.col("leaf_no") - F.col("tree"), "level": F.lit(0)})
+    leaves = _linked(leaves, n_trees).drop("level").checkpoint()
     hashes = leaves.select("tree", "size", "tree_no", "at", F.col(leaf).alias("hash"))
-    _store_levels(hashes, folder, 0, largest, n_trees)
+    _store_levels(hashes, folder, largest, n_trees)
 
     subroots = hashes.where("size = 1").select("tree", "tree_no", "hash")
     if largest > 1:
@@ -131,7 +145,7 @@ def build(rows: DataFrame, folder: str, leaf: str = "leaf", group: str = "group"
     subroots = subroots.checkpoint()
     joined = subroots.select(F.lit(0).cast("long").alias("tree"), F.lit(n_trees).cast("long").alias("size"),
                              F.lit(0).cast("long").alias("tree_no"), F.col("tree_no").alias("at"), "hash")
-    _store_levels(joined, folder, JOINING, n_trees, 1)
+    _store_levels(joined, folder, n_trees, n_trees, joining=True)
     last = subroots if n_trees < 2 else nodes(spark, folder).where(f"size = 1 and id >= {JOINING * LEVEL}")
     root = last.select("hash").first()
     subroots = subroots.select("tree", F.col("hash").alias("subroot"))
