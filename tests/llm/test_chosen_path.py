@@ -71,19 +71,30 @@ def test_no_documents(spark, tmp_path):
 
 
 def test_comparison_in_parts():
-    """Every row with an agreeing one in its part names the smallest, and no pair is lost."""
+    """Each row names a partner if it has one, and no pair of different labels is lost."""
     rng = np.random.default_rng(1)
     bases = rng.integers(-(2**63), 2**63, 3)
     rows = pd.DataFrame({"part": np.sort(rng.integers(0, 12, 200)), "member": np.arange(200), "label": rng.integers(0, 5, 200)})
-    rows["sketch"] = [int(rng.choice(bases)) ^ (1 << int(rng.integers(0, 62))) for _ in range(200)]
-    agree = {
-        (a.member, b.member)
-        for a in rows.itertuples() for b in rows.itertuples()
-        if a.member != b.member and a.part == b.part and ((a.sketch ^ b.sketch) & (1 << 64) - 1).bit_count() <= 18
-    }
-    found = dict(chosen_path.partners(rows).itertuples(index=False))
-    assert set(found) == {a for a, _ in agree}
-    assert all(found[b] == min(x for x, y in agree if y == b) for b in found if any(y == b and x < b for x, y in agree))
+    for column in ("low", "high"):
+        rows[column] = [int(bases[i % 3]) ^ int(rng.integers(0, 1 << int(rng.integers(1, 40)))) for i in range(200)]
+    agreeing = {}
+    for a in rows.itertuples():
+        for b in rows.itertuples():
+            differing = ((a.low ^ b.low) | (a.high ^ b.high)) & (1 << 64) - 1
+            if a.member != b.member and a.part == b.part and 64 - differing.bit_count() >= chosen_path.AGREEING:
+                agreeing[a.member, b.member] = min(chosen_path.LIKELY, 64 - differing.bit_count())
+    found = {a: (b, n) for a, b, n in chosen_path.partners(rows).itertuples(index=False)}
+    assert set(found) == {a for a, _ in agreeing}
+    assert all(agreeing[a, b] == n == max(m for (x, _), m in agreeing.items() if x == a) for a, (b, n) in found.items())
     label = rows["label"].tolist()
     pairs = set(chosen_path.pairs_between(rows).itertuples(index=False, name=None))
-    assert pairs == {(a, b) for a, b in agree if a < b and label[a] != label[b]}
+    assert pairs == {(a, b) for a, b in agreeing if a < b and label[a] != label[b]}
+
+
+def test_links_of_a_block():
+    """One similar document is named for each other label."""
+    texts = ["a b c d e f g h i j k", "a b c d e f g h i j k l", "a b c d e f g h i j", "x y", "a b c d e f g h i j k m"]
+    rows = pd.DataFrame({"part": 1, "member": range(5), "label": [0, 1, 1, 2, 3], "asks": False,
+                         "shingles": [chosen_path.shingles(t).tobytes() for t in texts]})
+    both = pd.concat([rows, rows[:1].assign(asks=True)])
+    assert list(chosen_path.links_between(both).itertuples(index=False, name=None)) == [(0, 1), (0, 4)]

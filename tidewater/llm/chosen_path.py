@@ -36,17 +36,22 @@ CHOSEN = 2
 # A node with at most so many documents is compared instead of branching,
 SMALL = 64
 # and so is one that keeps more than this share of the node above it.
-DENSE = 0.25
-# Bits in which the sketches of two documents must agree for a comparison. At
-# similarity 0.8, 58 of 64 do on average, and fewer than 46 in one of 30,000 pairs.
-AGREEING_BITS = 46
+DENSE = 0.6
+# A sketch has two bits of each token. So many tokens must agree for a closer
+# comparison: at similarity 0.8, 54 of 64 do on average, and fewer than 42 in one
+# of 30,000 pairs.
+AGREEING = 42
+# From here on, a pair is nearly always similar enough.
+LIKELY = 59
 # Rows that meet in one task when a large node is compared in blocks.
 BLOCK = 512
+# Bytes that Python tasks get at once.
+BATCH_BYTES = 64 << 20
 
 # Word hashes that a task keeps.
 KNOWN_WORDS = 1 << 20
-SETS = "doc_id long, n_shingles long, set_key binary, tokens binary, sketch long, shingles binary"
-FOUND = "member long, sketch long, node long, above long"
+SETS = "doc_id long, n_shingles long, set_key binary, tokens binary, low long, high long, shingles binary"
+FOUND = "member long, low long, high long, node long, above long"
 NODES = f"{FOUND}, size long, final boolean"
 
 
@@ -98,13 +103,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(at, 1000)
             sets = [shingles(text.as_py(), known) for text in part.column(1)]
             tokens = [minwise_tokens(s) for s in sets]
-            sketches = [np.packbits((t & np.uint64(1)).astype(bool)).view(np.int64)[0] for t in tokens]
+            bits = np.array(tokens).reshape(-1, TOKENS)
+            low, high = (np.packbits((bits >> np.uint64(i) & np.uint64(1)).astype(bool), axis=1).view(np.int64)[:, 0] for i in (0, 1))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                 pa.array([t.astype(np.uint32).tobytes() for t in tokens], pa.binary()), pa.array(sketches, pa.int64()),
+                 pa.array([t.astype(np.uint32).tobytes() for t in tokens], pa.binary()), pa.array(low), pa.array(high),
                  pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["doc_id", "n_shingles", "set_key", "tokens", "sketch", "shingles"],
+                ["doc_id", "n_shingles", "set_key", "tokens", "low", "high", "shingles"],
             )
 
 
@@ -123,19 +129,19 @@ def _children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             token = tokens[row, place.astype(np.int64)].astype(np.uint64)
             child = mixed(mixed(nodes + place + np.uint64(1)) ^ token)
             yield pd.DataFrame(
-                {"member": batch["member"].to_numpy()[row], "sketch": batch["sketch"].to_numpy()[row],
+                {"member": batch["member"].to_numpy()[row], "low": batch["low"].to_numpy()[row], "high": batch["high"].to_numpy()[row],
                  "node": child.view(np.int64), "above": above}
             )
 
 
 def _final_nodes(members: DataFrame, folder: str) -> DataFrame:
-    """The nodes in which documents are compared: ``node``, ``size``, ``member``, ``sketch``."""
+    """The nodes in which documents are compared: ``node``, ``size``, ``member``, ``low``, ``high``."""
     spark, level, n = members.sparkSession, 0, members.count()
     roots = [F.struct(F.lit(tree).cast("long").alias("node"), F.lit(n).cast("long").alias("size")) for tree in range(TREES)]
     waiting = members.withColumn("nodes", F.array(*roots))
     while True:
         path = f"{folder}/found/level={level}"
-        waiting.select("member", "sketch", "tokens", "nodes").mapInPandas(_children, FOUND).write.parquet(path)
+        waiting.select("member", "low", "high", "tokens", "nodes").mapInPandas(_children, FOUND).write.parquet(path)
         found = spark.read.schema(FOUND).parquet(path)
         sizes = found.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         final = (F.col("size") <= SMALL) | (F.col("size") > DENSE * F.col("above"))
@@ -147,7 +153,7 @@ def _final_nodes(members: DataFrame, folder: str) -> DataFrame:
         waiting = members.join(branching.groupBy("member").agg(F.collect_list(F.struct("node", "size")).alias("nodes")), "member")
         level += 1
     every = spark.read.schema(NODES).parquet(*[f"{folder}/nodes/level={i}" for i in range(level + 1)])
-    return every.where("final").select("node", "size", "member", "sketch")
+    return every.where("final").select("node", "size", "member", "low", "high")
 
 
 def _runs(part: np.ndarray) -> int:
@@ -156,39 +162,76 @@ def _runs(part: np.ndarray) -> int:
     return int(np.diff(starts).max())
 
 
+def _agreeing(rows: pd.DataFrame) -> Callable[[slice, slice], np.ndarray]:
+    """Compares two selections of rows: tokens that agree, or 0 in different parts."""
+    part = rows["part"].to_numpy()
+    low, high = (rows[c].to_numpy().view(np.uint64) for c in ("low", "high"))
+
+    def count(a: slice, b: slice) -> np.ndarray:
+        return np.where(part[a] == part[b], TOKENS - np.bitwise_count((low[a] ^ low[b]) | (high[a] ^ high[b])), 0)
+
+    return count
+
+
 def partners(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each row the smallest other member of its part whose sketch agrees.
+    """For each row the member of its part that it should be compared with first.
 
-    Rows are sorted by ``part`` and ``member``."""
-    part, member, sketch = (rows[c].to_numpy() for c in ("part", "member", "sketch"))
-    sketch = sketch.view(np.uint64)  # bits of negative numbers are counted otherwise
-    partner = np.full(len(rows), -1)
-    longest = _runs(part) if len(rows) else 0
+    That is the smallest one of those likely to be similar, or else the one that
+    agrees most. Rows are sorted by ``part`` and ``member``."""
+    member, agreeing = rows["member"].to_numpy(), _agreeing(rows)
+    best, partner = np.full(len(rows), AGREEING - 1), np.zeros(len(rows), np.int64)
+    longest = _runs(rows["part"].to_numpy()) if len(rows) else 0
     # smaller members first, from the smallest; then larger ones, from the nearest
     for apart in [*range(longest - 1, 0, -1), *range(-1, -longest, -1)]:
         own, other = (slice(apart, None), slice(None, -apart)) if apart > 0 else (slice(None, apart), slice(-apart, None))
-        close = (partner[own] < 0) & (part[own] == part[other])
-        close &= np.bitwise_count(sketch[own] ^ sketch[other]) <= TOKENS - AGREEING_BITS
-        at = np.flatnonzero(close) + max(apart, 0)
-        partner[at] = at - apart
-    named = partner >= 0
-    return pd.DataFrame({"a": member[named], "b": member[partner[named]]})
+        score = np.minimum(agreeing(own, other), LIKELY)
+        at = np.flatnonzero(score > best[own])
+        best[at + max(apart, 0)] = score[at]
+        partner[at + max(apart, 0)] = member[other][at]
+    named = best >= AGREEING
+    return pd.DataFrame({"a": member[named], "b": partner[named], "agreeing": best[named]})
 
 
 def pairs_between(rows: pd.DataFrame) -> pd.DataFrame:
-    """All pairs of a part with different labels whose sketches agree."""
-    part, member, sketch, label = (rows[c].to_numpy() for c in ("part", "member", "sketch", "label"))
-    sketch = sketch.view(np.uint64)
+    """All pairs of a part with different labels that may be similar."""
+    member, label, agreeing = rows["member"].to_numpy(), rows["label"].to_numpy(), _agreeing(rows)
     found = [(member[:0], member[:0])]
-    for apart in range(1, _runs(part) if len(rows) else 0):
-        close = (part[apart:] == part[:-apart]) & (label[apart:] != label[:-apart])
-        close &= np.bitwise_count(sketch[apart:] ^ sketch[:-apart]) <= TOKENS - AGREEING_BITS
-        found.append((member[:-apart][close], member[apart:][close]))
+    for apart in range(1, _runs(rows["part"].to_numpy()) if len(rows) else 0):
+        earlier, later = slice(None, -apart), slice(apart, None)
+        close = (agreeing(earlier, later) >= AGREEING) & (label[earlier] != label[later])
+        found.append((member[earlier][close], member[later][close]))
     a, b = (np.concatenate(x) for x in zip(*found))
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
-
-
-def _in_parts(rows: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    return pd.DataFrame({"a": a, "b": b})
+
+
+def links_between(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links from the rows that ``ask`` to others of their part, as few as it
+    takes to join all labels that have similar members."""
+    found = []
+    for _, part in rows.groupby("part"):
+        held, asking = part[~part["asks"]], part[part["asks"]]
+        if not len(held):
+            continue
+        sets = [np.frombuffer(s, np.uint64) for s in held["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        values, member, label = np.concatenate(sets), held["member"].to_numpy(), held["label"].to_numpy()
+        labels = dict(zip(asking["member"], asking["label"]))
+        for row in asking.itertuples():
+            own_label = labels[row.member]
+            if (label == own_label).all():
+                continue
+            own = np.frombuffer(row.shingles, np.uint64)
+            there = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+            common = np.add.reduceat(there, np.cumsum(sizes) - sizes, dtype=np.int64)
+            similar = (100 * common >= SIMILARITY * (len(own) + sizes - common)) & (label != own_label)
+            joined, one = np.unique(label[similar], return_index=True)
+            found += [(row.member, other) for other in member[similar][one]]
+            label = np.where(np.isin(label, joined), own_label, label)
+            labels = {m: own_label if x in joined else x for m, x in labels.items()} if len(joined) else labels
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def _in_parts(rows: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame], found: str = "a long, b long") -> DataFrame:
     """Compare the rows of each ``part``, many parts at a time."""
 
     def whole_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,7 +244,7 @@ def _in_parts(rows: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame])
         if rest is not None:
             yield compare(rest)
 
-    return rows.repartition("part").sortWithinPartitions("part", "member").mapInPandas(whole_parts, "a long, b long")
+    return rows.repartition("part").sortWithinPartitions("part", "member").mapInPandas(whole_parts, found)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
@@ -228,29 +271,34 @@ def _linked(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema("a long, b long").parquet(f"{folder}/links")
 
 
-def _unlinked_yet(nodes: DataFrame, involved: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs that may be similar and aren't in one component."""
-    label = F.coalesce("root", "member").alias("label")
+def _mixed_nodes(nodes: DataFrame, involved: DataFrame, roots: DataFrame) -> DataFrame:
+    """Nodes with documents of several components, each with its ``label``."""
     small = nodes.where(F.col("size") <= SMALL).join(involved, "member", "left_semi")
-    known = small.unionByName(nodes.where(F.col("size") > SMALL))
-    known = known.join(roots.withColumnRenamed("node", "member"), "member", "left").select("node", "size", "member", "sketch", label)
-    mixed_nodes = known.groupBy("node").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
-    known = known.join(mixed_nodes.select("node"), "node", "left_semi").checkpoint()
-    in_small = _in_parts(known.where(F.col("size") <= SMALL).select(F.col("node").alias("part"), "member", "sketch", "label"), pairs_between)
-
-    # Large nodes hold one large component and some others: those meet all rows,
-    # a block of either at a time.
-    large = known.where(F.col("size") > SMALL)
+    known = small.unionByName(nodes.where(F.col("size") > SMALL)).join(roots, "member", "left")
+    known = known.withColumn("label", F.coalesce("root", "member")).drop("root")
+    several = known.groupBy("node").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least < most")
+    return known.join(several.select("node"), "node", "left_semi").checkpoint()
+
+
+def _links_in_large(large: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the components of large nodes.
+
+    Such a node holds one large component and some other documents. Those meet
+    all documents of the node, a block of either at a time, and name one that is
+    similar for each component, so that nothing grows with the number of pairs.
+    """
     counts = large.groupBy("node", "label").agg(F.count("*").alias("n"))
     main = counts.groupBy("node").agg(F.max_by("label", "n").alias("main"), (F.sum("n") - F.max("n")).alias("others"))
-    large = large.join(main, "node")
     blocks, other_blocks = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("size", "others"))
     own = F.pmod(F.xxhash64("member", F.lit(1)), blocks).cast("int")
     other = F.pmod(F.xxhash64("member", F.lit(2)), other_blocks).cast("int")
-    one_side = large.withColumns({"i": own, "j": F.explode(F.sequence(F.lit(0), other_blocks - 1))})
-    other_side = large.where("label <> main").withColumns({"j": other, "i": F.explode(F.sequence(F.lit(0), blocks - 1))})
-    met = one_side.unionByName(other_side).select(F.xxhash64("node", "i", "j").alias("part"), "member", "sketch", "label")
-    return in_small.unionByName(_in_parts(met, pairs_between)).distinct()
+    large = large.join(main, "node").join(sets.select(F.col("row").alias("member"), "shingles"), "member")
+    held = large.withColumns({"asks": F.lit(False), "i": own, "j": F.explode(F.sequence(F.lit(0), other_blocks - 1))})
+    asking = large.where("label <> main").withColumns(
+        {"asks": F.lit(True), "j": other, "i": F.explode(F.sequence(F.lit(0), blocks - 1))}
+    )
+    met = held.unionByName(asking).select(F.xxhash64("node", "i", "j").alias("part"), "member", "label", "asks", "shingles")
+    return _in_parts(met, links_between)
 
 
 def near_duplicates(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -264,6 +312,8 @@ def near_duplicates(docs: DataFrame, folder: str, doc_id: str = "doc_id", text:
     over when the smallest is chosen. ``folder`` takes what is stored on the way.
     """
     spark = docs.sparkSession
+    # long documents have large sets, and a task holds a batch of them at a time
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     (
         docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
         .mapInArrow(_sets, SETS)
@@ -275,20 +325,26 @@ def near_duplicates(docs: DataFrame, folder: str, doc_id: str = "doc_id", text:
     filled = sets.where("n_shingles > 0")
     classes = filled.groupBy("set_key").agg(F.min("row").alias("member"), F.min("doc_id").alias("least"), F.count("*").alias("copies"))
     classes = classes.checkpoint()
-    members = filled.select(F.col("row").alias("member"), "tokens", "sketch").join(classes.select("member"), "member", "left_semi")
+    members = filled.select(F.col("row").alias("member"), "tokens", "low", "high").join(classes.select("member"), "member", "left_semi")
     members.write.parquet(f"{folder}/members")
-    members = spark.read.schema("member long, tokens binary, sketch long").parquet(f"{folder}/members")
+    members = spark.read.schema("member long, tokens binary, low long, high long").parquet(f"{folder}/members")
 
     nodes = _final_nodes(members, folder)
     # A large node is dealt to parts; what doesn't meet here does so later.
     parts = F.ceil(F.col("size") / SMALL)
     part = F.when(parts > 1, F.xxhash64("node", F.pmod(F.xxhash64("node", "member"), parts))).otherwise(F.col("node"))
-    near = _in_parts(nodes.select(part.alias("part"), "member", "sketch"), partners)
-    near = near.groupBy(F.col("a").alias("member")).agg(F.min("b").alias("partner")).checkpoint()
-    first = near.select(F.least("member", "partner").alias("a"), F.greatest("member", "partner").alias("b")).distinct()
-    links = _linked(first, sets, f"{folder}/first")
-    left = _unlinked_yet(nodes, near.select("member"), connected_components(links))
-    links = links.unionByName(_linked(left, sets, f"{folder}/second"))
+    near = _in_parts(nodes.select(part.alias("part"), "member", "low", "high"), partners, "a long, b long, agreeing long")
+    near = near.groupBy("a").agg(F.min(F.struct(-F.col("agreeing"), "b")).alias("first")).select("a", "first.b").checkpoint()
+    pairs = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = _linked(pairs, sets, f"{folder}/first")
+
+    # only what isn't in one component by now is left to compare
+    roots = connected_components(links).withColumnRenamed("node", "member")
+    left = _mixed_nodes(nodes, near.select(F.col("a").alias("member")), roots)
+    small = left.where(F.col("size") <= SMALL).select(F.col("node").alias("part"), "member", "low", "high", "label")
+    links = links.unionByName(_linked(_in_parts(small, pairs_between).distinct(), sets, f"{folder}/second"))
+    _links_in_large(left.where(F.col("size") > SMALL), sets).distinct().write.parquet(f"{folder}/large")
+    links = links.unionByName(spark.read.schema("a long, b long").parquet(f"{folder}/large"))
 
     roots = connected_components(links).withColumnRenamed("node", "member")
     rooted = classes.join(roots, "member", "left").where("root is not null or copies > 1")
