@@ -31,13 +31,3 @@ def marker_stop_times(
         F.count(F.lit(1)).alias("markers"),
     )
 
-
-def stop_time(markers: DataFrame, path: str, start: datetime = ORIGIN) -> DataFrame:
-    """One-row frame with the stop time ``T`` for an exact marker path (null
-    when the marker never exists at or after ``start``)."""
-    s = F.lit(start).cast("timestamp")
-    first = F.greatest(F.col("created_ts"), s)
-    alive = F.col("removed_ts").isNull() | (first < F.col("removed_ts"))
-    return markers.where(F.col("marker_path") == F.lit(path)).agg(
-        F.min(F.when(alive, first)).alias("stop_ts")
-    )

@@ -8,7 +8,7 @@ restarts it where the job is about restarts), and returns what its sink holds.
 from __future__ import annotations
 
 import os
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +27,14 @@ from tidewater.config import (
     WORDPAIRS_STOP_MARKER,
 )
 from tidewater.functions.time import batch_id
-from tidewater.operators import collector, kvstore, log, markers, state, windows
+from tidewater.operators import collector, kvstore, log, state, windows
 from tidewater.operators.aggregate import batch_word_counts, sum_partial_counts
 from tidewater.operators.tokens import tokenize
 from tidewater.plans.common import load
 from tidewater.session import job_dir, path_exists, prepare
 from tidewater.sources.chunks import chunk_stream
 from tidewater.sources.tables import RECEIVER_CHUNKS, SOCKET_LINES, table_path
+from tidewater.streaming.control import StoredFeed, run_until_marker
 from tidewater.streaming.jobs import (
     WordCountJob,
     batch_header,
@@ -70,12 +71,12 @@ def _chunk_lines(micro: DataFrame) -> DataFrame:
 
 
 def _socket_counts(
-    spark: SparkSession, data_dir: str, name: str, stops=(None,), preview: bool = False, keep_batches=None
+    spark: SparkSession, data_dir: str, name: str, stops=(None,), preview: bool = False
 ) -> DataFrame:
     """Per-batch word counts of the socket stream, from a job of its own."""
     prepare(spark)
     folder = job_dir(spark, name)
-    job = WordCountJob(folder, _socket_lines, preview=preview, keep_batches=keep_batches)
+    job = WordCountJob(folder, _socket_lines, preview=preview)
     job.run(replay(spark, data_dir, "socket_lines", folder, stops), stops)
     return job.counts(spark)
 
@@ -272,41 +273,32 @@ def resume_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ stop and drain
 
 
-def _stop_plan(spark, data_dir, marker_path):
-    """Stop time from the marker table, and the end of the batch in flight."""
-    m = load(spark, data_dir, "stop_markers")
-    # microseconds: a collected timestamp would be in this machine's time zone
-    micros = markers.stop_time(m, marker_path).select(F.unix_micros("stop_ts")).first()[0]
-    if micros is None:
-        return None, None
-    t = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
-    b = int((t - ORIGIN).total_seconds() // BATCH_SECONDS)
-    return t, b
+def _run_until_marker(spark, data_dir, folder, marker, on_batch) -> None:
+    """Run a job over the socket stream until its marker path appears."""
+    lines, paths = (load(spark, data_dir, name) for name in ("socket_lines", "stop_markers"))
+    feed = StoredFeed(lines, "recv_ts", paths, folder)
+    run_until_marker(
+        lambda: feed.stream, on_batch, f"{folder}/checkpoint", lambda: feed.marker_exists(marker), trigger_seconds=0, feed=feed
+    )
 
 
 def drain_stop_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-batch counts until the word-count marker appears; the batch in
     flight is finished by a drain run on the same checkpoint."""
-    t, last_b = _stop_plan(spark, data_dir, WORDCOUNT_STOP_MARKER)
-    keep = None if last_b is None else (lambda lines: lines.where(F.col("batch_id") <= last_b))
-    if t is None:
-        stops = (None,)
-    else:
-        stops = (t, ORIGIN + timedelta(seconds=(last_b + 1) * BATCH_SECONDS))
-    return _socket_counts(spark, data_dir, "drain-stop", stops, preview=True, keep_batches=keep)
+    prepare(spark)
+    job = WordCountJob(job_dir(spark, "drain-stop"), _socket_lines)
+    _run_until_marker(spark, data_dir, job.folder, WORDCOUNT_STOP_MARKER, job.on_batch)
+    return job.counts(spark)
 
 
 def marker_stop_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(word, 1) pairs of every token until the word-pair marker appears."""
     prepare(spark)
-    t, last_b = _stop_plan(spark, data_dir, WORDPAIRS_STOP_MARKER)
     d = job_dir(spark, "marker-pairs")
     out = BatchLog(os.path.join(d, "pairs"))
 
     def on_batch(micro, epoch_id):
         lines = micro.withColumn("batch_id", batch_id("recv_ts", BATCH_SECONDS))
-        if last_b is not None:
-            lines = lines.where(F.col("batch_id") <= last_b)
         pairs = tokenize(lines, keep=["line_id", "batch_id"]).withColumn("cnt", F.lit(1)).persist()
         try:
             out.write(pairs.drop("batch_id"), epoch_id)
@@ -315,8 +307,9 @@ def marker_stop_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         finally:
             pairs.unpersist()
 
-    stops = (None,) if t is None else (t, ORIGIN + timedelta(seconds=(last_b + 1) * BATCH_SECONDS))
-    run_in_stages(replay(spark, data_dir, "socket_lines", d, stops), on_batch, os.path.join(d, "checkpoint"), stops)
+    _run_until_marker(spark, data_dir, d, WORDPAIRS_STOP_MARKER, on_batch)
+    if out.schema is None:  # stopped before the first line
+        return spark.createDataFrame([], "line_id long, pos int, word string, cnt int")
     return out.read(spark).select("line_id", F.col("pos").cast("int"), "word", F.col("cnt").cast("int"))
 
 
@@ -342,7 +335,8 @@ def socket_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             .trigger(availableNow=True).start()
         )
         q.awaitTermination()
-    return spark.read.parquet(table).select(
+    landed = "line_id long, host string, port int, recv_ts timestamp, value string, batch_id long, recv_hour timestamp"
+    return spark.read.schema(landed).parquet(table).select(
         "line_id", "host", "port", "recv_ts", "value", "batch_id", F.col("recv_hour").cast("timestamp")
     )
 
@@ -362,7 +356,9 @@ def batch_word_count_table_sink(spark: SparkSession, data_dir: str) -> DataFrame
         touched = counts.where(F.col("_epoch") == epoch_id).select("batch_id").distinct()
         whole = sum_partial_counts(counts.join(touched, "batch_id", "left_semi"), ["batch_id", "word"])
         # clustered by batch, so that every batch folder gets one file
-        whole.repartition("batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(table)
+        whole.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "batch_id"
+        ).parquet(table)
 
     run_in_stages(replay(spark, data_dir, "socket_lines", d, stops), on_batch, f"{d}/checkpoint", stops)
     return spark.read.schema("word string, cnt bigint, batch_id bigint").parquet(table).select("batch_id", "word", "cnt")
@@ -447,6 +443,12 @@ def batch_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LANDED_RECORDS = (
+    "partition int, offset long, timestamp timestamp, timestampType int, "
+    "key_text string, value_text string, valid_utf8 boolean, topic string"
+)
+
+
 def kafka_record_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct log records with decoded text merged into a topic-partitioned
     table by (topic, partition, offset); a redelivered copy, or a replay of a
@@ -461,13 +463,13 @@ def kafka_record_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(F.is_valid_utf8(F.col("value").cast("string")), F.lit(True)).alias("valid_utf8"),
         )
         if path_exists(spark, table):
-            existing = spark.read.parquet(table).select(*log.RECORD_ID)
+            existing = spark.read.schema(LANDED_RECORDS).parquet(table).select(*log.RECORD_ID)
             r = r.join(existing, log.RECORD_ID, "left_anti")
         r.write.mode("append").partitionBy("topic").parquet(table)
 
     stops = (RESTART_AT, None)
     run_in_stages(replay(spark, data_dir, "topic_records", d, stops), on_batch, f"{d}/checkpoint", stops)
-    return spark.read.parquet(table).select(
+    return spark.read.schema(LANDED_RECORDS).parquet(table).select(
         "topic", "partition", "offset", "timestamp", "timestampType", "key_text", "value_text", "valid_utf8"
     )
 

@@ -15,6 +15,7 @@ from datetime import datetime, timedelta
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidewater.config import BATCH_SECONDS, ORIGIN
 from tidewater.functions.time import batch_id
@@ -23,6 +24,9 @@ from tidewater.operators.tokens import tokenize
 from tidewater.streaming.runner import BatchLog, preview_rows, print_preview, run_in_stages
 
 
+COUNTS = StructType([StructField("batch_id", LongType()), StructField("word", StringType()), StructField("cnt", LongType())])
+
+
 def batch_header(seconds: int = BATCH_SECONDS, origin: datetime = ORIGIN) -> Callable[[object], str]:
     """Console header of a batch: its start time in epoch milliseconds."""
 
@@ -53,19 +57,16 @@ class WordCountJob:
         lines_of: Callable[[DataFrame], DataFrame],
         preview: bool = True,
         preview_out=None,
-        keep_batches: Callable[[DataFrame], DataFrame] | None = None,
     ):
-        self.log = BatchLog(os.path.join(job_dir, "counts"))
+        self.folder = job_dir
+        self.log = BatchLog(os.path.join(job_dir, "counts"), COUNTS)
         self.checkpoint = os.path.join(job_dir, "checkpoint")
         self.lines_of = lines_of
         self.preview = preview
         self.preview_out = preview_out
-        self.keep_batches = keep_batches
 
     def on_batch(self, micro: DataFrame, epoch_id: int) -> None:
         lines = self.lines_of(micro).withColumn("batch_id", batch_id("ts", BATCH_SECONDS))
-        if self.keep_batches is not None:
-            lines = self.keep_batches(lines)
         counts = batch_word_counts(tokenize(lines, keep=["batch_id"])).persist()
         try:
             self.log.write(counts, epoch_id)

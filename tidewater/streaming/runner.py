@@ -21,7 +21,7 @@ from tidewater.session import path_exists
 from tidewater.sources.tables import read_table, stream_table
 
 # When the rows of each stored stream table became available.
-ARRIVAL = {"socket_lines": "recv_ts", "topic_records": "timestamp", "queue_datasets": "enqueue_ts"}
+ARRIVAL = {"socket_lines": "recv_ts", "topic_records": "timestamp", "queue_datasets": "enqueue_ts", "fetch_ranges": "batch_ts"}
 
 
 def arriving(rows: DataFrame, time: str, folder: str) -> Callable[[object], DataFrame]:
