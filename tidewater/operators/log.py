@@ -170,6 +170,27 @@ def feed_context(records: DataFrame, topic: str, feed: str, slice_us: int = 10_0
     )
 
 
+def fetched_records(records: DataFrame, ranges: DataFrame, bucket_size: int = 256) -> DataFrame:
+    """Each record with the ``batch_ts`` of every batch that fetched it.
+
+    A batch fetches the offsets of a partition from ``from_offset`` to before
+    ``until_offset``. Ranges are cut at multiples of ``bucket_size``, so that
+    records meet them in an equi-join. Copies of a record or range count once.
+    """
+    first, last = floor_div(F.col("from_offset"), bucket_size), floor_div(F.col("until_offset") - 1, bucket_size)
+    pieces = (
+        ranges.dropDuplicates(["topic", "partition", "batch_ts"])
+        .where("from_offset < until_offset")
+        .withColumn("_bucket", F.explode(F.sequence(first, last)))
+    )
+    dealt = distinct_records(records).withColumn("_bucket", floor_div(F.col("offset"), bucket_size))
+    return (
+        dealt.join(pieces, ["topic", "partition", "_bucket"])
+        .where("offset >= from_offset and offset < until_offset")
+        .select(*records.columns, "batch_ts")
+    )
+
+
 def delivery_faults(records: DataFrame, ranges: DataFrame, bucket_size: int = 256) -> DataFrame:
     """Records that a consumer did not read exactly once, by the offset ranges
     that its batches fetched (``from_offset`` to before ``until_offset``).

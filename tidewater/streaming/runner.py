@@ -56,7 +56,7 @@ def replay(
 class BatchLog:
     """Per-micro-batch output folders under one path, read back as a table."""
 
-    def __init__(self, path: str, schema: T.StructType | None = None):
+    def __init__(self, path: str, schema: T.StructType | str | None = None):
         self.path = path
         self.schema = schema
 
