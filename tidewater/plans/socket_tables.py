@@ -62,12 +62,6 @@ def window_departed_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("window_end", "word", "cnt")
 
 
-def running_totals_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running totals whose state expires after 100 idle batches."""
-    counts = socket_batch_counts(_lines(spark, data_dir))
-    return state.running_totals_with_expiry(counts, idle_batches=100)
-
-
 def decayed_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """score(b) = 0.5 * score(b - 1) + cnt(b), per word."""
     counts = socket_batch_counts(_lines(spark, data_dir))

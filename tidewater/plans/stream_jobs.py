@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from datetime import timedelta
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +31,11 @@ from tidewater.functions.time import batch_id
 from tidewater.operators import collector, kvstore, log, state, windows
 from tidewater.operators.aggregate import batch_word_counts, sum_partial_counts
 from tidewater.operators.tokens import tokenize
-from tidewater.plans.common import load
+from tidewater.plans.common import load, socket_batch_counts, with_batch
 from tidewater.session import job_dir, path_exists, prepare
 from tidewater.sources.chunks import chunk_stream
 from tidewater.sources.tables import RECEIVER_CHUNKS, SOCKET_LINES, table_path
+from tidewater.streaming import carried
 from tidewater.streaming.control import StoredFeed, run_until_marker
 from tidewater.streaming.jobs import (
     WordCountJob,
@@ -55,6 +57,7 @@ from tidewater.streaming.runner import (
 
 # Where restart jobs stop their first run: half way through the data span.
 RESTART_AT = ORIGIN + timedelta(hours=2, seconds=1)
+RESTART_BATCH = 2400
 
 
 def _socket_lines(micro: DataFrame) -> DataFrame:
@@ -89,23 +92,44 @@ def socket_batch_word_count(spark: SparkSession, data_dir: str, stops=(None,)) -
     return _socket_counts(spark, data_dir, "socket-wordcount", stops, preview=True)
 
 
-def _last_batch(spark: SparkSession, data_dir: str):
-    """The last batch that holds a line, be it without any word."""
-    lines = load(spark, data_dir, "socket_lines")
-    return lines.agg(F.max(batch_id("recv_ts", BATCH_SECONDS))).scalar()
+def _carried(spark: SparkSession, data_dir: str, name: str, carry, schema: str, stops, beyond: int = 0) -> tuple[DataFrame, str]:
+    """Run a stream that carries word state over the batches of the socket stream.
+
+    What arrives are the counts of each batch, so a frequent word has one row in
+    a batch. ``stops`` are batch numbers; the watermark moves ``beyond`` the last
+    batch. Returns what the stream put out, and its checkpoint.
+    """
+    lines = with_batch(load(spark, data_dir, "socket_lines"))
+    folder = job_dir(spark, name)
+    counts = carried.with_time(socket_batch_counts(lines), lines.select((F.col("batch_id") + beyond).alias("batch_id")))
+    stream, out = arriving(counts, "batch_id", f"{folder}/arrived"), BatchLog(f"{folder}/rows", schema)
+    run_in_stages(lambda until: carry(stream(until)), out.write, f"{folder}/checkpoint", stops)
+    return out.read(spark).drop("_epoch"), f"{folder}/checkpoint"
+
+
+def running_word_totals(spark: SparkSession, data_dir: str, stops=(None,)) -> DataFrame:
+    """Full snapshot of every word's running total after each batch, from totals
+    that the stream keeps in its checkpoint.
+
+    Lines from before the first batch count, but have no snapshot of their own.
+    """
+    spans, _ = _carried(spark, data_dir, "running-totals", carried.total_spans, carried.SPANS, stops)
+    totals = carried.snapshots(spans)
+    last = spans.agg(F.max("last_batch")).scalar()
+    count_preview(totals.where(F.col("batch_id") == last).withColumnRenamed("total", "cnt"))
+    return totals
 
 
 def resume_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals from a job stopped half way and restarted on its
     checkpoint: the snapshots of both runs together."""
-    counts = _socket_counts(spark, data_dir, "resume-totals", (RESTART_AT, None))
-    return state.running_totals_snapshot(counts, _last_batch(spark, data_dir))
+    return running_word_totals(spark, data_dir, (RESTART_BATCH, None))
 
 
-def running_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full snapshot of every word's running total after each batch."""
-    counts = _socket_counts(spark, data_dir, "running-totals")
-    return state.running_totals_snapshot(counts, _last_batch(spark, data_dir))
+def running_totals_with_expiry(spark: SparkSession, data_dir: str, idle_batches: int = 100, stops=(None,)) -> DataFrame:
+    """Running totals whose state is deleted after 100 batches without the word."""
+    carry = partial(carried.expiring_totals, idle_batches=idle_batches)
+    return _carried(spark, data_dir, "expiring-totals", carry, carried.LIVES, stops)[0]
 
 
 def running_word_totals_changed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,11 +144,21 @@ def fused_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.fused_window_counts(counts)
 
 
-def incremental_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_window_word_count(spark: SparkSession, data_dir: str, stops=(None,)) -> DataFrame:
     """Windowed counts carried by adding entering and subtracting leaving
-    batches, word state hash-partitioned into two partitions, zeros dropped."""
-    counts = _socket_counts(spark, data_dir, "incremental-window")
-    return windows.incremental_window_counts(counts, state_partitions=WINDOW_STATE_PARTITIONS)
+    batches. Word state is in the checkpoint, in two partitions by word."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, WINDOW_STATE_PARTITIONS)  # a stream's state has as many
+    try:
+        beyond = WINDOW_SECONDS // BATCH_SECONDS  # so that the last windows close
+        counts, _ = _carried(spark, data_dir, "incremental-window", carried.window_counts, carried.WINDOWS, stops, beyond)
+    finally:
+        spark.conf.set(setting, before)
+    found = windows.add_window_bounds(counts).select("window_start", "window_end", "word", "cnt")
+    top = preview_rows(found, "window_end", [F.col("cnt").desc(), "word"], 10)
+    print_preview(top, "window_end", lambda end: f"Window ending {end}", ["word", "cnt"])
+    return found
 
 
 def receiver_batch_word_count(spark: SparkSession, data_dir: str, stops=(None,)) -> DataFrame:
