@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 
 from tidewater.config import ORIGIN
-from tidewater.plans import live_log
+from tidewater.plans import live_log, stream_jobs
 from tidewater.sources.tables import FETCH_RANGES, TOPIC_RECORDS
 from tidewater.streaming.keyed_table import KeyedTable
 
@@ -92,3 +92,24 @@ def test_keyed_table(spark, tmp_path):
     table.merge(changes(), 2, "gone")
     table.merge(changes(*[(None, True, f"k{i}") for i in range(9)]), 3, "gone")
     assert held() == {} and len(held(before=1)) == 9
+
+
+@pytest.mark.parametrize("stops", [(None,), (at(30), at(30), at(60), None)])
+def test_latest_values(spark, tmp_path, stops):
+    """Made-up records of a few keys, many of them late, with tombstones."""
+    rng = random.Random(8)
+    records = [
+        (rng.choice([None, b"k1", b"k2", b"k3", b"k4", b"k\xff"]), rng.choice([None, b"", b"v%d" % o]), rng.choice(["chat-text", "feed-text"]),
+         rng.randrange(3), o, at(rng.randrange(90)), 0)
+        for o in range(120)
+    ]
+    spark.createDataFrame(records + records[::7], TOPIC_RECORDS).write.parquet(os.path.join(tmp_path, "topic_records.parquet"))
+    latest = {}
+    for key, value, topic, partition, offset, time, _ in sorted(records, key=lambda r: (r[5], r[3], r[4])):
+        if key is not None:
+            latest[topic, key.decode("utf-8", "replace")] = (value or b"").decode(), partition, offset
+            if value is None:
+                del latest[topic, key.decode("utf-8", "replace")]
+    found = stream_jobs.kafka_key_latest_values(spark, str(tmp_path), stops).collect()
+    assert len(latest) < 10 and len(found) == len(latest)
+    assert {(r["topic"], r["key_text"]): (r["value_text"], r["partition"], r["offset"]) for r in found} == latest

@@ -245,16 +245,24 @@ def late_records(records: DataFrame, bucket_size: int = 100_000) -> DataFrame:
     )
 
 
+LATEST = "topic string, key_text string, value_text string, timestamp timestamp, partition int, offset long, deleted boolean"
+
+
 def latest_per_key(records: DataFrame) -> DataFrame:
     """Latest record per (topic, key_text) by timestamp, then partition, then
-    offset; keys whose latest record is a tombstone have no row."""
-    r = decode_records(distinct_records(records).where(F.col("key").isNotNull()))
-    latest = r.groupBy("topic", "key_text").agg(
-        F.max_by(
-            F.struct("value", "value_text", "timestamp", "partition", "offset"),
-            F.struct("timestamp", "partition", "offset"),
-        ).alias("r")
-    )
-    return latest.where(F.col("r.value").isNotNull()).select(
-        "topic", "key_text", "r.value_text", "r.timestamp", "r.partition", "r.offset"
+    offset; ``deleted`` if it is a tombstone. Records without key are left out."""
+    keyed = distinct_records(records.where(F.col("key").isNotNull()).select(*RECORD_ID, "timestamp", "key", "value"))
+    order, record = F.struct("timestamp", "partition", "offset"), F.struct("value_text", "timestamp", "partition", "offset", "deleted")
+    decoded = keyed.select(
+        "topic", decode_utf8("key").alias("key_text"), decode_utf8("value").alias("value_text"),
+        "timestamp", "partition", "offset", F.col("value").isNull().alias("deleted"),
     )
+    return decoded.groupBy("topic", "key_text").agg(F.max_by(record, order).alias("r")).select("topic", "key_text", "r.*")
+
+
+def newer_than(changes: DataFrame, current: DataFrame) -> DataFrame:
+    """Of the latest records of some keys, those that are later than what a
+    table of latest records has."""
+    known = current.select("topic", "key_text", F.struct("timestamp", "partition", "offset").alias("_known"))
+    later = F.col("_known").isNull() | (F.struct("timestamp", "partition", "offset") > F.col("_known"))
+    return changes.join(known, ["topic", "key_text"], "left").where(later).drop("_known")

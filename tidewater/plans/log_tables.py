@@ -107,11 +107,6 @@ def kafka_key_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords(kafka_key_word_counts(spark, data_dir).where("key_text is not null"), "key_text")
 
 
-def kafka_key_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest value per (topic, key); tombstoned keys absent."""
-    return log.latest_per_key(_records(spark, data_dir))
-
-
 def kafka_invalid_value_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose value is not valid UTF-8, with raw bytes and bad index."""
     return log.quarantine_invalid(_records(spark, data_dir))

@@ -44,6 +44,7 @@ from tidewater.streaming.jobs import (
     pandas_word_count,
     transform_batches,
 )
+from tidewater.streaming.keyed_table import KeyedTable
 from tidewater.streaming.kvsink import FileKVStore, store_contents, write_partitions
 from tidewater.streaming.runner import (
     BatchLog,
@@ -508,6 +509,23 @@ def kafka_record_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def kafka_key_latest_values(spark: SparkSession, data_dir: str, stops=(None,)) -> DataFrame:
+    """Latest value per (topic, key), merged batch by batch into a table.
+
+    A tombstone deletes its key. The table keeps its position without the value,
+    so that a late record from before it can't bring the key back.
+    """
+    prepare(spark)
+    folder = job_dir(spark, "latest-values")
+    table = KeyedTable(spark, f"{folder}/latest", log.LATEST, ["topic", "key_text"])
+
+    def on_batch(micro, epoch_id):
+        table.merge(log.newer_than(log.latest_per_key(micro), table.rows(before=epoch_id)), epoch_id)
+
+    run_in_stages(replay(spark, data_dir, "topic_records", folder, stops), on_batch, f"{folder}/checkpoint", stops)
+    return table.rows().where("not deleted").drop("deleted")
+
+
 # ------------------------------------------------------------ state by a user function
 
 
