@@ -64,6 +64,6 @@ def test_idle_words_leave_the_checkpoint(spark, folder):
     _, checkpoint = stream_jobs._carried(
         spark, folder, "idle", lambda s: carried.expiring_totals(s, 6), carried.LIVES, (20, None)
     )
-    held = spark.read.format("statestore").load(checkpoint).select(F.col("key.*")).collect()
+    held = spark.read.format("statestore").load(checkpoint).select(F.explode("value.groupState.word")).collect()
     recent = counts(spark, folder).where("batch_id > 209 div 3 - 6").select("word").distinct().collect()
     assert sorted(r[0] for r in held) == sorted(r[0] for r in recent)

@@ -9,6 +9,7 @@ a word only moves the watermark.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -19,6 +20,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidewater.config import BATCH_SECONDS, ORIGIN_US, SLIDE_SECONDS, WINDOW_SECONDS
 from tidewater.functions.time import batch_start
 
+# Groups of words with one state. A large vocabulary needs more of them; a
+# checkpoint can only go on with the number that it began with.
+BUCKETS = 64
+
 BATCH_MS = BATCH_SECONDS * 1000
 ORIGIN_MS = ORIGIN_US // 1000
 
@@ -48,29 +53,40 @@ def _by_word(counts: DataFrame, each: Callable, output: str, held: str) -> DataF
     ``rows`` are (batch, count) pairs, ``held`` the state or None, and ``done``
     the last batch that is known to be over, given where ``rows`` is empty. It
     returns output rows, the new state (None: delete it) and the batch that must
-    be over before the word's next turn.
+    be over before the word's next turn. Words share a state by buckets, as
+    calling Python for one word takes far longer than its work.
     """
     names = [column.split()[0] for column in output.split(", ")]
+    columns = ["word string", "wait long", *held.split(", ")]
+    state_schema = ", ".join(f"{name} array<{kind}>" for name, kind in (c.split() for c in columns))
 
     def call(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows, done = [], None
-        if key[0] is None:
-            return
-        if state.hasTimedOut:
-            done = (state.getCurrentWatermarkMs() - ORIGIN_MS) // BATCH_MS
-        else:
-            rows = sorted((b, c) for frame in frames for b, c in zip(frame["batch_id"].tolist(), frame["cnt"].tolist()))
-        found, new, wait = each(key[0], rows, state.get if state.exists else None, done)
-        if new is None:
-            if state.exists:
-                state.remove()
-        else:
-            state.update(new)
-            state.setTimeoutTimestamp(_start_ms(wait) - 1)
+        words = {word: (wait, tuple(own)) for word, wait, *own in zip(*state.get)} if state.exists else {}
+        new = defaultdict(list)
+        if not state.hasTimedOut:
+            for frame in frames:
+                for word, batch, count in zip(frame["word"], frame["batch_id"].tolist(), frame["cnt"].tolist()):
+                    if word is not None:
+                        new[word].append((batch, count))
+        done = (state.getCurrentWatermarkMs() - ORIGIN_MS) // BATCH_MS
+        found = []
+        for word in [*new, *(w for w, (wait, _) in words.items() if wait <= done and w not in new)]:
+            rows, own = sorted(new.get(word, ())), words.pop(word)[1] if word in words else None
+            out, own, wait = each(word, rows, own, None if rows else done)
+            found += out
+            if own is not None:
+                words[word] = wait, own
+        if words:
+            state.update(tuple(map(list, zip(*((word, wait, *own) for word, (wait, own) in words.items())))))
+            state.setTimeoutTimestamp(_start_ms(min(wait for wait, _ in words.values())) - 1)
+        elif state.exists:
+            state.remove()
         yield pd.DataFrame(found, columns=names)
 
-    watched = counts.withWatermark("ts", "0 seconds")
-    return watched.groupBy("word").applyInPandasWithState(call, output, held, "append", GroupStateTimeout.EventTimeTimeout)
+    watched = counts.withWatermark("ts", "0 seconds").withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(BUCKETS)))
+    return watched.groupBy("bucket").applyInPandasWithState(
+        call, output, state_schema, "append", GroupStateTimeout.EventTimeTimeout
+    )
 
 
 def total_spans(counts: DataFrame) -> DataFrame:
