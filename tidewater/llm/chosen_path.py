@@ -45,6 +45,8 @@ AGREEING = 42
 LIKELY = 59
 # Rows that meet in one task when a large node is compared in blocks.
 BLOCK = 512
+# Member numbers that are broadcast, at eight bytes each.
+BROADCAST_ROWS = 4_000_000
 # Bytes that Python tasks get at once.
 BATCH_BYTES = 64 << 20
 
@@ -247,14 +249,24 @@ def _in_parts(rows: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame],
     return rows.repartition("part").sortWithinPartitions("part", "member").mapInPandas(whole_parts, found)
 
 
+def _sets_of(members: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
+    """The whole sets of some members, stored apart from all others."""
+    spark = members.sparkSession
+    members.select(F.col("member").alias("row")).distinct().write.parquet(f"{folder}/members")
+    wanted = spark.read.schema("row long").parquet(f"{folder}/members")
+    # then the other sets, by far the most bytes here, aren't shuffled
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
+    few = sets.join(wanted, "row", "left_semi").select(F.col("row").alias("member"), "shingles")
+    few.write.parquet(f"{folder}/sets")
+    return spark.read.schema("member long, shingles binary").parquet(f"{folder}/sets")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     spark = pairs.sparkSession
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.schema("a long, b long").parquet(f"{folder}/pairs")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    sets.join(asked, "row", "left_semi").select("row", "shingles").write.parquet(f"{folder}/sets")
-    few = spark.read.schema("row long, shingles binary").parquet(f"{folder}/sets")
+    few = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("member")), sets, folder)
 
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -265,8 +277,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
                 keep.append(100 * common >= SIMILARITY * (len(left) + len(right) - common))
             yield batch.loc[keep, ["a", "b"]]
 
-    both = pairs.join(few.select(F.col("row").alias("a"), F.col("shingles").alias("left")), "a")
-    both = both.join(few.select(F.col("row").alias("b"), F.col("shingles").alias("right")), "b")
+    both = pairs.join(few.select(F.col("member").alias("a"), F.col("shingles").alias("left")), "a")
+    both = both.join(few.select(F.col("member").alias("b"), F.col("shingles").alias("right")), "b")
     both.select("a", "b", "left", "right").mapInPandas(similar, "a long, b long").write.parquet(f"{folder}/links")
     return spark.read.schema("a long, b long").parquet(f"{folder}/links")
 
@@ -280,7 +292,7 @@ def _mixed_nodes(nodes: DataFrame, involved: DataFrame, roots: DataFrame) -> Dat
     return known.join(several.select("node"), "node", "left_semi").checkpoint()
 
 
-def _links_in_large(large: DataFrame, sets: DataFrame) -> DataFrame:
+def _links_in_large(large: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """Links between the components of large nodes.
 
     Such a node holds one large component and some other documents. Those meet
@@ -292,7 +304,7 @@ def _links_in_large(large: DataFrame, sets: DataFrame) -> DataFrame:
     blocks, other_blocks = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("size", "others"))
     own = F.pmod(F.xxhash64("member", F.lit(1)), blocks).cast("int")
     other = F.pmod(F.xxhash64("member", F.lit(2)), other_blocks).cast("int")
-    large = large.join(main, "node").join(sets.select(F.col("row").alias("member"), "shingles"), "member")
+    large = large.join(main, "node").join(_sets_of(large, sets, folder), "member")
     held = large.withColumns({"asks": F.lit(False), "i": own, "j": F.explode(F.sequence(F.lit(0), other_blocks - 1))})
     asking = large.where("label <> main").withColumns(
         {"asks": F.lit(True), "j": other, "i": F.explode(F.sequence(F.lit(0), blocks - 1))}
@@ -343,8 +355,8 @@ def near_duplicates(docs: DataFrame, folder: str, doc_id: str = "doc_id", text:
     left = _mixed_nodes(nodes, near.select(F.col("a").alias("member")), roots)
     small = left.where(F.col("size") <= SMALL).select(F.col("node").alias("part"), "member", "low", "high", "label")
     links = links.unionByName(_linked(_in_parts(small, pairs_between).distinct(), sets, f"{folder}/second"))
-    _links_in_large(left.where(F.col("size") > SMALL), sets).distinct().write.parquet(f"{folder}/large")
-    links = links.unionByName(spark.read.schema("a long, b long").parquet(f"{folder}/large"))
+    _links_in_large(left.where(F.col("size") > SMALL), sets, f"{folder}/large").distinct().write.parquet(f"{folder}/large/links")
+    links = links.unionByName(spark.read.schema("a long, b long").parquet(f"{folder}/large/links"))
 
     roots = connected_components(links).withColumnRenamed("node", "member")
     rooted = classes.join(roots, "member", "left").where("root is not null or copies > 1")
