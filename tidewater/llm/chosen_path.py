@@ -256,9 +256,9 @@ def _sets_of(members: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     wanted = spark.read.schema("row long").parquet(f"{folder}/members")
     # then the other sets, by far the most bytes here, aren't shuffled
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    few = sets.join(wanted, "row", "left_semi").select(F.col("row").alias("member"), "shingles")
+    few = sets.join(wanted, "row", "left_semi").select(F.col("row").alias("member"), F.col("n_shingles").alias("size"), "shingles")
     few.write.parquet(f"{folder}/sets")
-    return spark.read.schema("member long, shingles binary").parquet(f"{folder}/sets")
+    return spark.read.schema("member long, size long, shingles binary").parquet(f"{folder}/sets")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
@@ -268,6 +268,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     pairs = spark.read.schema("a long, b long").parquet(f"{folder}/pairs")
     few = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("member")), sets, folder)
 
+    # sets of very different sizes can't be similar, so they needn't meet
+    size_a, size_b = (few.select(F.col("member").alias(x), F.col("size").alias(f"size_{x}")) for x in ("a", "b"))
+    alike = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * SIMILARITY
+    pairs = pairs.join(size_a, "a").join(size_b, "b").where(alike).select("a", "b")
+
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = []
@@ -304,7 +309,7 @@ def _links_in_large(large: DataFrame, sets: DataFrame, folder: str) -> DataFrame
     blocks, other_blocks = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("size", "others"))
     own = F.pmod(F.xxhash64("member", F.lit(1)), blocks).cast("int")
     other = F.pmod(F.xxhash64("member", F.lit(2)), other_blocks).cast("int")
-    large = large.join(main, "node").join(_sets_of(large, sets, folder), "member")
+    large = large.join(main, "node").join(_sets_of(large, sets, folder).drop("size"), "member")
     held = large.withColumns({"asks": F.lit(False), "i": own, "j": F.explode(F.sequence(F.lit(0), other_blocks - 1))})
     asking = large.where("label <> main").withColumns(
         {"asks": F.lit(True), "j": other, "i": F.explode(F.sequence(F.lit(0), blocks - 1))}
