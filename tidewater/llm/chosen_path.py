@@ -110,7 +110,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                 pa.array([t.astype(np.uint32).tobytes() for t in tokens], pa.binary()), pa.array(low), pa.array(high),
+                 pa.array([t.astype(np.uint16).tobytes() for t in tokens], pa.binary()), pa.array(low), pa.array(high),
                  pa.array([s.tobytes() for s in sets], pa.binary())],
                 ["doc_id", "n_shingles", "set_key", "tokens", "low", "high", "shingles"],
             )
@@ -123,7 +123,7 @@ def _children(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row = np.repeat(np.arange(len(batch)), sizes)
         nodes = np.array([n["node"] for nodes in batch["nodes"] for n in nodes], np.int64).view(np.uint64)
         above = np.array([n["size"] for nodes in batch["nodes"] for n in nodes], np.int64)
-        tokens = np.frombuffer(b"".join(batch["tokens"]), np.uint32).reshape(-1, TOKENS)
+        tokens = np.frombuffer(b"".join(batch["tokens"]), np.uint16).reshape(-1, TOKENS)
         first = mixed(nodes) % np.uint64(TOKENS)
         for nth in range(CHOSEN):
             # another token each time
@@ -249,14 +249,18 @@ def _in_parts(rows: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame],
     return rows.repartition("part").sortWithinPartitions("part", "member").mapInPandas(whole_parts, found)
 
 
+def _small(numbers: DataFrame) -> DataFrame:
+    """Stored member numbers, to be broadcast if they are few enough. Then the
+    other side of their join, which has far more bytes, isn't shuffled."""
+    return F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else numbers
+
+
 def _sets_of(members: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """The whole sets of some members, stored apart from all others."""
     spark = members.sparkSession
     members.select(F.col("member").alias("row")).distinct().write.parquet(f"{folder}/members")
     wanted = spark.read.schema("row long").parquet(f"{folder}/members")
-    # then the other sets, by far the most bytes here, aren't shuffled
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-    few = sets.join(wanted, "row", "left_semi").select(F.col("row").alias("member"), F.col("n_shingles").alias("size"), "shingles")
+    few = sets.join(_small(wanted), "row", "left_semi").select(F.col("row").alias("member"), F.col("n_shingles").alias("size"), "shingles")
     few.write.parquet(f"{folder}/sets")
     return spark.read.schema("member long, size long, shingles binary").parquet(f"{folder}/sets")
 
@@ -342,7 +346,7 @@ def near_duplicates(docs: DataFrame, folder: str, doc_id: str = "doc_id", text:
     filled = sets.where("n_shingles > 0")
     classes = filled.groupBy("set_key").agg(F.min("row").alias("member"), F.min("doc_id").alias("least"), F.count("*").alias("copies"))
     classes = classes.checkpoint()
-    members = filled.select(F.col("row").alias("member"), "tokens", "low", "high").join(classes.select("member"), "member", "left_semi")
+    members = filled.select(F.col("row").alias("member"), "tokens", "low", "high").join(_small(classes.select("member")), "member", "left_semi")
     members.write.parquet(f"{folder}/members")
     members = spark.read.schema("member long, tokens binary, low long, high long").parquet(f"{folder}/members")
 
