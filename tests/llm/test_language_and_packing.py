@@ -65,6 +65,13 @@ def test_viterbi_equals_trying_all_labels():
         assert np.isclose(value(label[end - size : end]), max(value(s) for s in every))
 
 
+def test_marks_without_a_letter_are_no_words(spark):
+    rows = [(0, "\u0301\u0302 \u0301", None), (1, "the e\u0301 \u0302", None), (2, "the weather that they have", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = docs.orderBy("doc_id").select(language.identify(F.col("text"), language.fit(docs)).alias("f")).collect()
+    assert [(r.f.lang, sum(s.words for s in r.f.spans)) for r in found] == [("und", 0), ("en", 2), ("en", 5)]
+
+
 def test_bounds_have_the_least_padding():
     rng = np.random.default_rng(2)
     for buckets in (1, 2, 3, 20):

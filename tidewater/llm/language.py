@@ -47,8 +47,9 @@ SCRIPTS = sorted({name for _, name in SCRIPT_RANGES})
 
 @cache
 def _letter_table() -> np.ndarray:
-    """Whether each code point is a letter or a mark on one."""
-    return np.fromiter((unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)), bool, 0x110000)
+    """2 for each code point that is a letter, 1 for marks, 0 for others."""
+    kinds = {"L": 2, "M": 1}
+    return np.fromiter((kinds.get(unicodedata.category(chr(c))[0], 0) for c in range(0x110000)), np.uint8, 0x110000)
 
 
 def _script_of(points: np.ndarray) -> np.ndarray:
@@ -64,9 +65,13 @@ class Letters:
         # two separators: no n-gram reaches into the next text
         joined = "\n\n".join([*(t.lower() for t in texts), ""])
         points = np.frombuffer(joined.encode("utf-32-le", "replace"), "<u4").astype(np.int64)
-        letter = _letter_table()[points]
-        at = np.flatnonzero(letter)
-        shown = np.where(letter, points, 32)
+        kind = _letter_table()[points]
+        at = np.flatnonzero(kind)
+        if len(at):
+            # marks belong to the word that they stand in, but make none alone
+            word = np.flatnonzero(np.diff(at, prepend=-2) > 1)
+            at = at[np.repeat(np.maximum.reduceat(kind[at], word) == 2, np.diff(np.append(word, len(at))))]
+        shown = np.where(kind > 0, points, 32)
         padded = np.concatenate(([32, 32], shown, [32, 32]))
         near = [padded[at + k] for k in range(5)]  # two before the letter to two after it
         three = (near[1] * 0x9E3779B1 ^ near[2] * 0x85EBCA77 ^ near[3] * 0xC2B2AE3D) & 0xFFFFFFFFFFFF
