@@ -8,12 +8,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tidewater.llm import bpe, line_dedup, queries, suffix_tree, token_counts, token_files, top_k
+from tidewater.llm.vocabulary import ByteLevelVocabulary
 
 PARTS = ["a", "the", " ", "  ", "\n", "'s", "'", "12", "²", "é", "中", "😀", "<|endoftext|>", ".", "\xa0", "Word"]
 
@@ -67,6 +69,19 @@ def test_token_files(spark, docs, texts, file, tmp_path):
         start += len(ids)
 
 
+@pytest.mark.parametrize("remembered", [0, 2, 100])
+def test_remembered_words_keep_their_ids(monkeypatch, file, remembered):
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", remembered)
+    vocabulary = ByteLevelVocabulary.load(open(file, encoding="utf-8").read())
+    memory = token_files.WordMemory(vocabulary)
+    for words in (["unheard", " of", "é", ""], [" of", "new", "unheard"], [], ["é", " other", "new"]):
+        ids, sizes, place = memory.encode(pa.array(words, pa.string()), np.full(len(words), 2))
+        ends = np.cumsum(sizes)
+        found = [ids[ends[p] - sizes[p] : ends[p]].tolist() for p in place]
+        assert found == [vocabulary.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+        assert len(memory.words) == len(memory.sizes) <= remembered
+
+
 def test_trie_finds_the_most_probable_segmentation():
     pieces = [b"a", b"b", b"ab", b"aba", b"c", b"bc", b"abc"]
     scores = np.log([0.2, 0.1, 0.15, 0.05, 0.3, 0.12, 0.08])

@@ -12,12 +12,13 @@ its other columns are the index, which can be read without the planes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,6 +30,8 @@ from tidewater.llm.vocabulary import ByteLevelVocabulary, concatenated_ranges, t
 BLOCK_IDS = 1 << 16
 # Bytes of text in a chunk; a longer document has a chunk of its own.
 CHUNK_BYTES = 1 << 24
+# Words whose ids a Python worker remembers, about 20 MB.
+REMEMBERED_WORDS = 500_000
 
 CHUNKS = "shard int, chunk int, doc_ids array<long>, sizes array<long>, n_ids long, planes array<binary>"
 
@@ -51,6 +54,38 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.zeros(0, "<u4")
 
 
+class WordMemory:
+    """Ids of the words that occurred more than once in some chunk, for the
+    chunks and tasks that a Python worker takes later."""
+
+    def __init__(self, vocabulary: ByteLevelVocabulary):
+        self.vocabulary = vocabulary
+        self.words = pa.array([], pa.string())
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    @staticmethod
+    @cache
+    def load(definition: str) -> WordMemory:
+        return WordMemory(ByteLevelVocabulary.load(definition))
+
+    def encode(self, words: pa.Array, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of some words together, how many each of them has, and which
+        of them is each of the distinct ``words``, which occur ``uses`` times."""
+        place = pc.fill_null(pc.index_in(words, value_set=self.words), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(place < 0)
+        place[new] = len(self.words) + np.arange(len(new))
+        new_words = words.take(pa.array(new))
+        new_ids, new_sizes = self.vocabulary.encode_words(new_words)
+        ids, sizes = np.concatenate((self.ids, new_ids)), np.concatenate((self.sizes, new_sizes))
+        again = np.flatnonzero(uses[new] > 1)[: REMEMBERED_WORDS - len(self.words)]
+        if len(again):
+            starts = (np.cumsum(new_sizes) - new_sizes)[again]
+            self.ids = np.concatenate((self.ids, new_ids[concatenated_ranges(starts, new_sizes[again])]))
+            self.sizes = np.concatenate((self.sizes, new_sizes[again]))
+            self.words = pa.concat_arrays([self.words, new_words.take(pa.array(again))])
+        return ids, sizes, place
+
+
 def write(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, doc_id: str = "doc_id", text: str = "text"
 ) -> None:
@@ -61,14 +96,14 @@ def write(
     tokenizer file. Texts are sorted before they are encoded, so that each is
     encoded once.
     """
-    load = partial(ByteLevelVocabulary.load, Path(tokenizer_file).read_text(encoding="utf-8"))
+    load = partial(WordMemory.load, Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, chunk = TaskContext.get().partitionId(), 0
         for batch in batches:
             ids, row = batch.column("doc_id"), 0
             for part in text_slices(batch.column("text").cast(pa.string()).fill_null(""), CHUNK_BYTES):
-                words, n_words = load().split(part)
+                words, n_words = load().vocabulary.split(part)
                 tokens, sizes = _encoded(load(), words, n_words, end_id)
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -91,15 +126,14 @@ def write(
     )
 
 
-def _encoded(
-    vocabulary: ByteLevelVocabulary, words: pa.Array, n_words: np.ndarray, end_id: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _encoded(memory: WordMemory, words: pa.Array, n_words: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all documents with their ends, and the size of each document."""
     coded = words.dictionary_encode()
-    ids, sizes = vocabulary.encode_words(coded.dictionary)
+    codes = coded.indices.to_numpy()
+    ids, sizes, place = memory.encode(coded.dictionary, np.bincount(codes, minlength=len(coded.dictionary)))
     # the end is one more word, after the last of each document
     ids, sizes = np.append(ids, np.uint32(end_id)), np.append(sizes, 1)
-    places = np.insert(coded.indices.to_numpy().astype(np.int64), np.cumsum(n_words), len(sizes) - 1)
+    places = np.insert(place[codes], np.cumsum(n_words), len(sizes) - 1)
     tokens = ids[concatenated_ranges((np.cumsum(sizes) - sizes)[places], sizes[places])]
     total = np.concatenate(([0], np.cumsum(sizes[places])))
     ends = np.cumsum(n_words + 1)
