@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from tidewater.operators import windows
+from tidewater.operators import sketches, windows
 from tidewater.plans import common, log_tables, socket_tables
 
 
@@ -35,6 +35,14 @@ def test_count_min_never_undercounts(spark, sf001):
     assert over.agg(F.min("ok")).first()[0] >= 0.99
 
 
+def test_count_min_sketches_are_not_broadcast(spark, capsys):
+    tokens = spark.createDataFrame([(0, "a"), (0, "a"), (1, "b"), (1, None)], "batch_id long, word string")
+    est = sketches.count_min_estimates(tokens)
+    est.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {(0, "a", 2), (1, "b", 1)} <= set(map(tuple, est.collect()))
+
+
 def test_heavy_hitters(spark, sf001):
     est = socket_tables.approx_heavy_hitters_per_window(spark, sf001)
     t = common.socket_tokens(common.load(spark, sf001, "socket_lines"), ["batch_id"])

@@ -148,7 +148,9 @@ def count_min_estimates(
     probes = present.select(batch, word, F.explode(rows).alias("_row")).withColumn(
         "_cell", F.pmod(F.xxhash64(F.col("_row"), F.col(word)), F.lit(width))
     )
-    return probes.join(sketch, [batch, "_row", "_cell"]).groupBy(batch, word).agg(
+    # There is a sketch for every batch, so all of them together are not small,
+    # however few bytes the tokens come from: broadcasting them would fill the driver.
+    return probes.join(sketch.hint("merge"), [batch, "_row", "_cell"]).groupBy(batch, word).agg(
         F.min("_c").cast("bigint").alias("est_cnt")
     )
 
