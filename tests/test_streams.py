@@ -72,3 +72,29 @@ def test_kv_writes_are_idempotent(spark, tmp_path):
     # the time itself, whatever time zone this machine is in
     times = store.written(spark).selectExpr("unix_micros(written_ts)").distinct().collect()
     assert times == entries.selectExpr("unix_micros(written_ts)").distinct().collect()
+
+
+def test_parts_of_the_store_grow_with_it(spark, tmp_path, monkeypatch, capsys):
+    data, parts = str(tmp_path / "data"), []
+    make_lines(spark, data)
+    spark.createDataFrame([("7", "x", ORIGIN)], "entry_key string, entry_value string, written_ts timestamp").write.parquet(
+        os.path.join(data, "kv_store.parquet")
+    )
+
+    def written(entries, store, tag):
+        parts.append(entries.rdd.getNumPartitions())
+        write_partitions(entries, store, tag=tag)
+
+    monkeypatch.setattr(stream_jobs, "write_partitions", written)
+    monkeypatch.setattr(stream_jobs, "LINES_AT_ONCE", 20)
+    tokens = tokenize(spark.read.parquet(os.path.join(data, "socket_lines.parquet"))).count()
+    assert stream_jobs.socket_words_to_kv_store(spark, data).count() == tokens + 1
+    assert parts == [10]
+
+
+def test_writes_of_a_key_are_read_together(spark, tmp_path):
+    store = FileKVStore(str(tmp_path / "store"))
+    entries = spark.range(40).selectExpr("string(id % 10) entry_key", "'v' entry_value", "timestamp_micros(id) written_ts")
+    write_partitions(entries.repartition(4), store)
+    places = store.written(spark).select("entry_key", F.spark_partition_id().alias("part")).distinct()
+    assert places.count() == 10

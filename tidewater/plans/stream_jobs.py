@@ -7,6 +7,7 @@ restarts it where the job is about restarts), and returns what its sink holds.
 
 from __future__ import annotations
 
+import math
 import os
 from datetime import timedelta
 from functools import partial
@@ -60,6 +61,9 @@ from tidewater.streaming.runner import (
 RESTART_AT = ORIGIN + timedelta(hours=2, seconds=1)
 RESTART_BATCH = 2400
 
+# Lines whose tokens one task holds and sorts.
+LINES_AT_ONCE = 100_000
+
 
 def _socket_lines(micro: DataFrame) -> DataFrame:
     return micro.select(F.col("recv_ts").alias("ts"), "value", "line_id")
@@ -407,8 +411,9 @@ def socket_words_to_kv_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = FileKVStore(os.path.join(d, "store"))
 
     def on_batch(micro, epoch_id):
-        tokens = tokenize(micro.withColumn("batch_id", batch_id("recv_ts", BATCH_SECONDS)),
-                          keep=["line_id", "recv_ts", "batch_id"]).persist()
+        parts = max(spark.sparkContext.defaultParallelism, math.ceil(micro.count() / LINES_AT_ONCE))
+        lines = micro.repartition(parts, "line_id").withColumn("batch_id", batch_id("recv_ts", BATCH_SECONDS))
+        tokens = tokenize(lines, keep=["line_id", "recv_ts", "batch_id"]).persist()
         try:
             write_partitions(kvstore.token_entries(tokens), store, tag=f"{epoch_id:012d}")
             p = preview_rows(tokens, "batch_id", ["line_id", "pos"], 10)

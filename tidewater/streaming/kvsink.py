@@ -67,6 +67,10 @@ class FileKVStore:
         if not path_exists(spark, path):
             return spark.createDataFrame([], "entry_key string, entry_value string, written_ts timestamp, tag string")
         df = spark.read.schema(schema).option("pathGlobFilter", "*.jsonl").json(path)
+        # The writes of a key meet in one of as many parts as are read. A fixed
+        # number of parts, or one that goes by their compressed size, would let
+        # them grow with the store.
+        df = df.repartition(df.rdd.getNumPartitions(), "entry_key")
         return df.withColumn("written_ts", F.timestamp_micros("written_ts"))
 
 
