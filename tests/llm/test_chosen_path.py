@@ -98,3 +98,12 @@ def test_links_of_a_block():
                          "shingles": [chosen_path.shingles(t).tobytes() for t in texts]})
     both = pd.concat([rows, rows[:1].assign(asks=True)])
     assert list(chosen_path.links_between(both).itertuples(index=False, name=None)) == [(0, 1), (0, 4)]
+
+
+def test_few_whole_sets_are_needed():
+    """Only documents that may be similar to one with another label are looked at in full."""
+    #                 asks, same label, similar, too large, other tokens, and one that asks in vain
+    rows = pd.DataFrame({"part": 1, "node": 7, "member": range(6), "label": [0, 0, 1, 1, 1, 2], "asks": [True, *[False] * 4, True],
+                         "set_size": [100, 100, 90, 200, 100, 10], "low": [5, 5, 4, 5, -1, 5], "high": [0, 0, 3, 0, 0, 0]})
+    found = chosen_path.rows_to_compare(rows)
+    assert sorted(found.itertuples(index=False, name=None)) == [(7, 0, True), (7, 2, False)]

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
+from tidewater.llm.vocabulary import returning_memory
 
 # Documents are linked from this share of common word pairs, in hundredths.
 SIMILARITY = 80
@@ -43,15 +44,17 @@ DENSE = 0.6
 AGREEING = 42
 # From here on, a pair is nearly always similar enough.
 LIKELY = 59
-# Rows that meet in one task when a large node is compared in blocks.
+# Rows that meet in one task when a large node is compared in blocks: first
+# sketches, then whole sets.
+SKETCH_BLOCK = 8192
 BLOCK = 512
 # Member numbers that are broadcast, at eight bytes each.
 BROADCAST_ROWS = 4_000_000
 # Bytes that Python tasks get at once.
-BATCH_BYTES = 64 << 20
+BATCH_BYTES = 16 << 20
 
 # Word hashes that a task keeps.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 18
 SETS = "doc_id long, n_shingles long, set_key binary, tokens binary, low long, high long, shingles binary"
 FOUND = "member long, low long, high long, node long, above long"
 NODES = f"{FOUND}, size long, final boolean"
@@ -98,6 +101,7 @@ def minwise_tokens(hashes: np.ndarray) -> np.ndarray:
     return mixed(least)
 
 
+@returning_memory
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = _Words()
     for batch in batches:
@@ -206,28 +210,60 @@ def pairs_between(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": a, "b": b})
 
 
+def _comparable(size: np.ndarray, low: np.ndarray, high: np.ndarray, own: tuple[int, int, int]) -> np.ndarray:
+    """Which sets may be similar to one with the size and sketch ``own``, by their
+    sizes and the tokens that agree."""
+    alike = np.minimum(size, own[0]) * 100 >= np.maximum(size, own[0]) * SIMILARITY
+    return alike & (np.bitwise_count((low ^ own[1]) | (high ^ own[2])) <= TOKENS - AGREEING)
+
+
+def rows_to_compare(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows whose whole sets must be looked at: those that ``ask`` and may be
+    similar to others of their part with another label, and these others."""
+    found = [rows[:0]]
+    for _, part in rows.groupby("part"):
+        held, asking = part[~part["asks"]], part[part["asks"]]
+        label, size, needed, asked = held["label"].to_numpy(), held["set_size"].to_numpy(), np.zeros(len(held), bool), []
+        low, high = (held[c].to_numpy().view(np.uint64) for c in ("low", "high"))
+        sketches = zip(asking["set_size"], *(asking[c].to_numpy().view(np.uint64) for c in ("low", "high")))
+        for own_label, own in zip(asking["label"], sketches):
+            near = _comparable(size, low, high, own) & (label != own_label)
+            needed |= near
+            asked.append(near.any())
+        found += [held[needed], asking[np.array(asked, bool)]]
+    return pd.concat(found)[["node", "member", "asks"]]
+
+
 def links_between(rows: pd.DataFrame) -> pd.DataFrame:
     """Links from the rows that ``ask`` to others of their part, as few as it
-    takes to join all labels that have similar members."""
+    takes to join all labels that have similar members.
+
+    Where rows have sketches (``low`` and ``high``), only sets that may be
+    similar by them are compared."""
     found = []
+    if "low" not in rows:
+        rows = rows.assign(low=0, high=0)
     for _, part in rows.groupby("part"):
         held, asking = part[~part["asks"]], part[part["asks"]]
         if not len(held):
             continue
         sets = [np.frombuffer(s, np.uint64) for s in held["shingles"]]
         sizes = np.array([len(s) for s in sets])
-        values, member, label = np.concatenate(sets), held["member"].to_numpy(), held["label"].to_numpy()
+        member, label = held["member"].to_numpy(), held["label"].to_numpy()
+        low, high = (held[c].to_numpy().view(np.uint64) for c in ("low", "high"))
         labels = dict(zip(asking["member"], asking["label"]))
-        for row in asking.itertuples():
-            own_label = labels[row.member]
-            if (label == own_label).all():
+        sketches = zip(*(asking[c].to_numpy().view(np.uint64) for c in ("low", "high")))
+        for asks, own, sketch in zip(asking["member"], asking["shingles"], sketches):
+            own_label, own = labels[asks], np.frombuffer(own, np.uint64)
+            near = np.flatnonzero(_comparable(sizes, low, high, (len(own), *sketch)) & (label != own_label))
+            if not len(near):
                 continue
-            own = np.frombuffer(row.shingles, np.uint64)
+            values, size = np.concatenate([sets[i] for i in near]), sizes[near]
             there = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
-            common = np.add.reduceat(there, np.cumsum(sizes) - sizes, dtype=np.int64)
-            similar = (100 * common >= SIMILARITY * (len(own) + sizes - common)) & (label != own_label)
+            common = np.add.reduceat(there, np.cumsum(size) - size, dtype=np.int64)
+            similar = near[100 * common >= SIMILARITY * (len(own) + size - common)]
             joined, one = np.unique(label[similar], return_index=True)
-            found += [(row.member, other) for other in member[similar][one]]
+            found += [(asks, other) for other in member[similar][one]]
             label = np.where(np.isin(label, joined), own_label, label)
             labels = {m: own_label if x in joined else x for m, x in labels.items()} if len(joined) else labels
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
@@ -301,24 +337,37 @@ def _mixed_nodes(nodes: DataFrame, involved: DataFrame, roots: DataFrame) -> Dat
     return known.join(several.select("node"), "node", "left_semi").checkpoint()
 
 
+def _in_blocks(rows: DataFrame, block: int) -> DataFrame:
+    """Deal the rows of each node to parts in which every row that ``asks`` meets
+    every other one once, a ``block`` of either at a time."""
+    counts = rows.groupBy("node").agg(F.count_if("asks").alias("asking"), F.count_if(~F.col("asks")).alias("held"))
+    asking, held = (F.ceil(F.col(c) / block).cast("int") for c in ("asking", "held"))
+    own = F.pmod(F.xxhash64("member", "asks"), F.when(F.col("asks"), asking).otherwise(held)).cast("int")
+    every = F.sequence(F.lit(0), F.when(F.col("asks"), held).otherwise(asking) - 1)
+    dealt = rows.join(counts.where("asking > 0 and held > 0"), "node").withColumns({"own": own, "other": F.explode(every)})
+    i, j = (F.when(F.col("asks"), F.col(a)).otherwise(F.col(b)) for a, b in (("own", "other"), ("other", "own")))
+    return dealt.withColumn("part", F.xxhash64("node", i, j)).drop("asking", "held", "own", "other")
+
+
 def _links_in_large(large: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """Links between the components of large nodes.
 
     Such a node holds one large component and some other documents. Those meet
     all documents of the node, a block of either at a time, and name one that is
     similar for each component, so that nothing grows with the number of pairs.
+    They meet by their sketches first: whole sets, which are far larger, follow
+    only for documents that may be similar to one of another component.
     """
     counts = large.groupBy("node", "label").agg(F.count("*").alias("n"))
-    main = counts.groupBy("node").agg(F.max_by("label", "n").alias("main"), (F.sum("n") - F.max("n")).alias("others"))
-    blocks, other_blocks = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("size", "others"))
-    own = F.pmod(F.xxhash64("member", F.lit(1)), blocks).cast("int")
-    other = F.pmod(F.xxhash64("member", F.lit(2)), other_blocks).cast("int")
-    large = large.join(main, "node").join(_sets_of(large, sets, folder).drop("size"), "member")
-    held = large.withColumns({"asks": F.lit(False), "i": own, "j": F.explode(F.sequence(F.lit(0), other_blocks - 1))})
-    asking = large.where("label <> main").withColumns(
-        {"asks": F.lit(True), "j": other, "i": F.explode(F.sequence(F.lit(0), blocks - 1))}
-    )
-    met = held.unionByName(asking).select(F.xxhash64("node", "i", "j").alias("part"), "member", "label", "asks", "shingles")
+    main = counts.groupBy("node").agg(F.max_by("label", "n").alias("main"))
+    roles = F.when(F.col("label") == F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    sizes = sets.select(F.col("row").alias("member"), F.col("n_shingles").alias("set_size"))
+    large = large.drop("size").join(main, "node").withColumn("asks", F.explode(roles)).drop("main")
+    met = _in_blocks(large.join(sizes, "member"), SKETCH_BLOCK)
+    wanted = "node long, member long, asks boolean"
+    _in_parts(met, rows_to_compare, wanted).distinct().write.parquet(f"{folder}/wanted")
+    rows = large.join(large.sparkSession.read.schema(wanted).parquet(f"{folder}/wanted"), ["node", "member", "asks"])
+    met = _in_blocks(rows.join(_sets_of(rows, sets, folder).drop("size"), "member"), BLOCK)
     return _in_parts(met, links_between)
 
 
