@@ -48,8 +48,8 @@ LIKELY = 59
 # sketches, then whole sets.
 SKETCH_BLOCK = 8192
 BLOCK = 512
-# Member numbers that are broadcast, at eight bytes each.
-BROADCAST_ROWS = 4_000_000
+# Numbers that are broadcast, at eight bytes each.
+BROADCAST_NUMBERS = 4_000_000
 # Bytes that Python tasks get at once.
 BATCH_BYTES = 16 << 20
 
@@ -58,6 +58,7 @@ KNOWN_WORDS = 1 << 18
 SETS = "doc_id long, n_shingles long, set_key binary, tokens binary, low long, high long, shingles binary"
 FOUND = "member long, low long, high long, node long, above long"
 NODES = f"{FOUND}, size long, final boolean"
+MERGED = "member long, set_size long, node long, label long, low long, high long, asks boolean"
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -285,10 +286,10 @@ def _in_parts(rows: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame],
     return rows.repartition("part").sortWithinPartitions("part", "member").mapInPandas(whole_parts, found)
 
 
-def _small(numbers: DataFrame) -> DataFrame:
-    """Stored member numbers, to be broadcast if they are few enough. Then the
+def _small(rows: DataFrame) -> DataFrame:
+    """Stored rows of numbers, to be broadcast if they are few enough. Then the
     other side of their join, which has far more bytes, isn't shuffled."""
-    return F.broadcast(numbers) if numbers.count() <= BROADCAST_ROWS else numbers
+    return F.broadcast(rows) if rows.count() * len(rows.columns) <= BROADCAST_NUMBERS else rows
 
 
 def _sets_of(members: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
@@ -338,36 +339,47 @@ def _mixed_nodes(nodes: DataFrame, involved: DataFrame, roots: DataFrame) -> Dat
 
 
 def _in_blocks(rows: DataFrame, block: int) -> DataFrame:
-    """Deal the rows of each node to parts in which every row that ``asks`` meets
-    every other one once, a ``block`` of either at a time."""
+    """Deal the stored rows of each node to parts in which every row that ``asks``
+    meets every other one once, a ``block`` of either at a time."""
     counts = rows.groupBy("node").agg(F.count_if("asks").alias("asking"), F.count_if(~F.col("asks")).alias("held"))
+    counts = _small(counts.where("asking > 0 and held > 0").checkpoint())
     asking, held = (F.ceil(F.col(c) / block).cast("int") for c in ("asking", "held"))
     own = F.pmod(F.xxhash64("member", "asks"), F.when(F.col("asks"), asking).otherwise(held)).cast("int")
     every = F.sequence(F.lit(0), F.when(F.col("asks"), held).otherwise(asking) - 1)
-    dealt = rows.join(counts.where("asking > 0 and held > 0"), "node").withColumns({"own": own, "other": F.explode(every)})
+    dealt = rows.join(counts, "node").withColumns({"own": own, "other": F.explode(every)})
     i, j = (F.when(F.col("asks"), F.col(a)).otherwise(F.col(b)) for a, b in (("own", "other"), ("other", "own")))
     return dealt.withColumn("part", F.xxhash64("node", i, j)).drop("asking", "held", "own", "other")
 
 
+def _merged(large: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
+    """Large nodes with the same main component as one node, named after it, in
+    which each document stands once however many of the nodes have it.
+    Documents outside the main component stand there a second time, as rows that ask."""
+    counts = large.groupBy("node", "label").agg(F.count("*").alias("n"))
+    main = _small(counts.groupBy("node").agg(F.max_by("label", "n").alias("main")).checkpoint())
+    once = large.join(main, "node").select(F.col("main").alias("node"), "member", "label", "low", "high").distinct().checkpoint()
+    sizes = sets.select(F.col("row").alias("member"), F.col("n_shingles").alias("set_size"))
+    roles = F.when(F.col("label") == F.col("node"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    sizes.join(_small(once), "member").withColumn("asks", F.explode(roles)).write.parquet(f"{folder}/merged")
+    return large.sparkSession.read.schema(MERGED).parquet(f"{folder}/merged")
+
+
 def _links_in_large(large: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """Links between the components of large nodes.
 
-    Such a node holds one large component and some other documents. Those meet
+    Such a node holds one large component and some other documents, and several
+    nodes share most of both, so they are merged first. The other documents meet
     all documents of the node, a block of either at a time, and name one that is
     similar for each component, so that nothing grows with the number of pairs.
     They meet by their sketches first: whole sets, which are far larger, follow
     only for documents that may be similar to one of another component.
     """
-    counts = large.groupBy("node", "label").agg(F.count("*").alias("n"))
-    main = counts.groupBy("node").agg(F.max_by("label", "n").alias("main"))
-    roles = F.when(F.col("label") == F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-    sizes = sets.select(F.col("row").alias("member"), F.col("n_shingles").alias("set_size"))
-    large = large.drop("size").join(main, "node").withColumn("asks", F.explode(roles)).drop("main")
-    met = _in_blocks(large.join(sizes, "member"), SKETCH_BLOCK)
+    spark = large.sparkSession
+    large = _merged(large, sets, folder)
     wanted = "node long, member long, asks boolean"
-    _in_parts(met, rows_to_compare, wanted).distinct().write.parquet(f"{folder}/wanted")
-    rows = large.join(large.sparkSession.read.schema(wanted).parquet(f"{folder}/wanted"), ["node", "member", "asks"])
-    met = _in_blocks(rows.join(_sets_of(rows, sets, folder).drop("size"), "member"), BLOCK)
+    _in_parts(_in_blocks(large, SKETCH_BLOCK), rows_to_compare, wanted).distinct().write.parquet(f"{folder}/wanted")
+    rows = large.join(_small(spark.read.schema(wanted).parquet(f"{folder}/wanted")), ["node", "member", "asks"])
+    met = _in_blocks(rows, BLOCK).join(_sets_of(rows, sets, folder).drop("size"), "member")
     return _in_parts(met, links_between)
 
 
@@ -412,6 +424,8 @@ def near_duplicates(docs: DataFrame, folder: str, doc_id: str = "doc_id", text:
     roots = connected_components(links).withColumnRenamed("node", "member")
     left = _mixed_nodes(nodes, near.select(F.col("a").alias("member")), roots)
     small = left.where(F.col("size") <= SMALL).select(F.col("node").alias("part"), "member", "low", "high", "label")
+    # a star for each component says as much as its links, and takes fewer passes
+    links = roots.select(F.col("member").alias("a"), F.col("root").alias("b"))
     links = links.unionByName(_linked(_in_parts(small, pairs_between).distinct(), sets, f"{folder}/second"))
     _links_in_large(left.where(F.col("size") > SMALL), sets, f"{folder}/large").distinct().write.parquet(f"{folder}/large/links")
     links = links.unionByName(spark.read.schema("a long, b long").parquet(f"{folder}/large/links"))
