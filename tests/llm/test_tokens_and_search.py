@@ -127,6 +127,20 @@ def test_scores_of_held_out_texts(spark):
     assert found[found.doc_id.isna()].n_tokens.tolist() == [1]
 
 
+def test_scores_depend_on_context(spark):
+    """The order of words counts, and so do the letters of words never seen; uses of phrases are exact."""
+    learned = [(i, "the cat sat on a mat and the dog ran to a cat", True) for i in range(20)]
+    asked = ["the cat sat on a mat", "mat a on sat cat the", "the cats", "the zzqx", "Q" * 5000, ""]
+    docs = spark.createDataFrame(learned + [(100 + i, t, False) for i, t in enumerate(asked)], "doc_id long, text string, learn boolean")
+    found = {r.doc_id: r for r in suffix_tree.score(docs).collect()}
+    ordered, shuffled, near, far, long, empty = (found[100 + i].score for i in range(6))
+    assert ordered > shuffled + 1 and near > far and np.isfinite([long, empty]).all()
+    tokens = [w for _, t, _ in learned for w in [*t.split(), None]]
+    for i, text in enumerate(asked):
+        plain = [math.log10((tokens.count(w) + 0.1) / (len(tokens) + 0.1 * (len(set(tokens)) + 1))) for w in [*text.lower().split(), None]]
+        assert np.isclose(found[100 + i].base_score, sum(plain))
+
+
 def test_repeated_passages_go(spark):
     long = ["one two three four", "five six seven eight", "nine ten eleven twelve"]
     rows = [

@@ -1,13 +1,15 @@
-"""Language-model scores from a probabilistic suffix tree over characters.
-
-The tree predicts the next character of a word from the characters before it.
-A longer context is kept where its predictions diverge from those of the
-longest kept context inside it; each character is then scored by the longest
-kept context that precedes it. The whole word is the last and longest state: its
-own frequency is smoothed with the tree's probability for its characters, as a
-context is with a shorter one. Words that the learned texts don't have are one
-unknown token, which gets what the tree leaves over. Every distinct word is
-scored once.
+"""Language-model scores from a probabilistic suffix tree.
+
+Each word, and the end of each text, is predicted from the two tokens before it.
+The prediction of a longer context is smoothed with that of the next shorter one:
+two words, one word, none. Trees with contexts of at most none, one and two words
+are mixed for each text, so that contexts only count where they help to predict it.
+Without context, a word's own frequency is smoothed with the probability of its
+characters, which also tells words apart that the learned texts don't have.
+
+Characters are predicted from those before them in the word, by contexts of up to
+six bytes. A longer one is kept where its predictions diverge from those of the
+longest kept context inside it.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.phrases import count_phrases, one_before, uses_of_phrases, with_ends, word_keys
 from tidewater.llm.vocabulary import WhitespaceWords
 from tidewater.llm.words import block_words, gathered, join_by_place, word_values
 
@@ -34,6 +37,8 @@ MAX_DEPTH = 6
 MIN_SHARE = 1e-5
 # Mean divergence (nats for each character) from the shorter context.
 MIN_DIVERGENCE = 0.003
+# A context with n places has about n to this power different successors.
+SUCCESSORS = 0.75
 
 
 def _windows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -147,6 +152,30 @@ def fit(words: DataFrame, n_texts: int) -> SuffixTree:
     return SuffixTree(contexts.toPandas())
 
 
+def smoothed(uses: np.ndarray, context: np.ndarray, weight: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The log10 probability of tokens that follow a context in ``uses`` of its
+    places, with the ``shorter`` context's (log10) weighing as much as ``weight`` places."""
+    # very long words have probabilities that only a logarithm can hold
+    own = np.log10(np.maximum(uses, 1) + weight * 10**shorter)
+    return np.where(uses > 0, own, np.log10(weight) + shorter) - np.log10(context + weight)
+
+
+def mixed(scores: np.ndarray) -> np.ndarray:
+    """The log10 probability of texts under several trees, one row for each. A tree
+    with one more word of context weighs a tenth."""
+    prior = 10.0 ** -np.arange(len(scores))[:, None]
+    best = scores.max(axis=0)
+    return best + np.log10((prior / prior.sum() * 10 ** (scores - best)).sum(axis=0))
+
+
+def _weights(sums: DataFrame) -> list[float]:
+    """What the shorter context weighs after one and after two tokens. The more
+    phrases occur once only, the more of them are there by chance."""
+    counts = [F.coalesce(F.sum(F.col(c)[i]), F.lit(0)) for i in (0, 1) for c in ("once", "twice")]
+    once_2, twice_2, once_3, twice_3 = sums.agg(*counts).first()
+    return [(once_2 + 1) / (2 * twice_2 + 1), (once_3 + 1) / (2 * twice_3 + 1)]
+
+
 def score(docs: DataFrame, learn: str = "learn", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score all texts with models learned from the rows where ``learn`` is true.
 
@@ -162,7 +191,7 @@ def score(docs: DataFrame, learn: str = "learn", doc_id: str = "doc_id", text: s
     )
     blocks = block_words(own, WhitespaceWords)
     words = blocks.where("uses > 0").groupBy("word").agg(F.sum("uses").alias("uses")).checkpoint()
-    n_texts = own.where("counted").count()
+    n_texts, n_bytes = own.agg(F.count_if("counted"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     used, distinct = words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("word")).first()
     n, vocabulary = used + n_texts, distinct + (n_texts > 0)
     tree = docs.sparkSession.sparkContext.broadcast(fit(words, n_texts))
@@ -170,26 +199,29 @@ def score(docs: DataFrame, learn: str = "learn", doc_id: str = "doc_id", text: s
     def base(uses: np.ndarray) -> np.ndarray:
         return np.log10((uses + 0.1) / (n + 0.1 * (vocabulary + 1)))
 
-    def known_mass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How well words are predicted from all places but their own, by weight of the spelling."""
+        weights = n * 2.0 ** np.arange(-10, 5)
         for batch in gathered(batches):
-            yield pa.RecordBatch.from_pydict({"mass": [(10 ** tree.value.scores(_ended(batch["word"]))).sum()]})
+            uses, spelled = batch["uses"].to_numpy(), tree.value.scores(_ended(batch["word"]))
+            found = [(uses * smoothed(uses - 1, n - 1, weight, spelled)).sum() for weight in weights]
+            yield pa.RecordBatch.from_pydict({"weight": weights, "fit": found})
 
-    known = words.mapInArrow(known_mass, "mass double").agg(F.sum("mass")).first()[0] or 0.0
-    known += 10 ** tree.value.scores([bytes([TEXT_END])])[0] * (n_texts > 0)
-    kinds, unknown = max(vocabulary, 1), max(1 - known, 1e-9)
-
-    def smoothed(uses: np.ndarray, by_characters: np.ndarray) -> np.ndarray:
-        """The log10 probability of words, with the tree weighing as much as
-        there are different words; the rest is the unknown token's."""
-        return np.log10((uses + kinds * np.where(uses > 0, 10**by_characters, unknown)) / (n + kinds))
+    fits = words.mapInArrow(left_out, "weight double, fit double").groupBy("weight").agg(F.sum("fit").alias("fit"))
+    spelling = fits.agg(F.max_by("weight", "fit")).first()[0] or 1.0
+    sums = count_phrases(own, WhitespaceWords, n_bytes).checkpoint()
+    weights = _weights(sums)
 
     def scored(words: pa.Array, uses: np.ndarray) -> dict:
-        return {"uses": uses, "score": smoothed(uses, tree.value.scores(_ended(words)))}
+        value = smoothed(uses, n, spelling, tree.value.scores(_ended(words)))
+        return {"uses": uses, "score": value, "key": word_keys(words).view(np.int64)}
 
     def add_up(found: pd.DataFrame, at: np.ndarray) -> Callable[[np.ndarray, np.ndarray], pd.DataFrame]:
-        uses, value = (np.concatenate([[], *found[c]])[at] for c in ("uses", "score"))
+        uses, value = (np.concatenate([[], *found[c].dropna()])[at] for c in ("uses", "score"))
+        keys = np.concatenate([np.zeros(0, np.int64), *found["key"].dropna()])[at].view(np.uint64)
         known, by_uses = uses > 0, base(uses)
-        end = smoothed(np.array([n_texts]), tree.value.scores([bytes([TEXT_END])]))[0]
+        end = smoothed(np.array([n_texts]), n, spelling, tree.value.scores([bytes([TEXT_END])]))[0]
+        runs = iter([rows for _, rows in found.dropna(subset="run").groupby("run")])
 
         def of_documents(codes: np.ndarray, n_words: np.ndarray) -> pd.DataFrame:
             row = np.repeat(np.arange(len(n_words)), n_words)
@@ -197,17 +229,28 @@ def score(docs: DataFrame, learn: str = "learn", doc_id: str = "doc_id", text: s
             def total(values: np.ndarray) -> np.ndarray:
                 return np.bincount(row, weights=values[codes], minlength=len(n_words))
 
+            def of_texts(values: np.ndarray) -> np.ndarray:
+                return np.bincount(np.repeat(np.arange(len(n_words)), n_words + 1), weights=values, minlength=len(n_words))
+
+            score, seen = with_ends(value[codes], n_words, end), with_ends(uses[codes], n_words, n_texts)
+            by_depth = [of_texts(score)]
+            for longer, weight in zip(uses_of_phrases(next(runs), keys[codes], n_words), weights):
+                context = one_before(seen, n_words, n_texts)
+                score = smoothed(longer, context, weight * np.maximum(context, 1) ** SUCCESSORS, score)
+                by_depth.append(of_texts(score))
+                seen = longer
             return pd.DataFrame({
                 "n_tokens": n_words + 1,
                 "n_known": total(known).astype(np.int64) + (n_texts > 0),
                 "train_tokens": n,
                 "base_score": total(by_uses) + base(np.array(n_texts)),
-                "score": total(value) + end,
+                "score": mixed(np.array(by_depth)),
             })
 
         return of_documents
 
     everywhere = blocks.withColumn("uses", F.sum("uses").over(Window.partitionBy("word")))
-    values = word_values(everywhere, scored, "uses array<long>, score array<double>")
+    values = word_values(everywhere, scored, "uses array<long>, score array<double>, key array<long>")
+    values = values.unionByName(sums.select("block", "run", "range", "sums"), allowMissingColumns=True)
     schema = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return join_by_place(own, WhitespaceWords, values, add_up, schema)

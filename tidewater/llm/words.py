@@ -74,7 +74,7 @@ def _runs(n_words: np.ndarray) -> list[tuple[int, int, int, int]]:
     return [(a, b, ends[a], ends[b]) for a, b in zip(edges, edges[1:])]
 
 
-def _read_alike(docs: DataFrame) -> DataFrame:
+def read_alike(docs: DataFrame) -> DataFrame:
     """The same columns for both readings, as Spark may deal out rows by them."""
     return docs.select(F.col("doc_id").cast("string"), "text", "counted")
 
@@ -99,7 +99,17 @@ def block_words(docs: DataFrame, splitter: Splitter) -> DataFrame:
                 ["block", "place", "word", "uses"],
             )
 
-    return _read_alike(docs).mapInArrow(rows, "block long, place int, word string, uses long")
+    return read_alike(docs).mapInArrow(rows, "block long, place int, word string, uses long")
+
+
+def block_runs(batches: Iterator[pa.RecordBatch], splitter: Splitter) -> Iterator[tuple]:
+    """Runs of documents: name of the block, number of the run, the block's distinct
+    words, places of the run's words in them, words in each document, and which
+    documents are ``counted``."""
+    for name, part, words, codes, sizes in _coded_blocks(batches, splitter):
+        counted = part.column("counted").to_numpy(zero_copy_only=False).astype(bool)
+        for number, (first, end, a, b) in enumerate(_runs(sizes)):
+            yield name, number, words, codes[a:b], sizes[first:end], counted[first:end]
 
 
 def gathered(batches: Iterator[pa.RecordBatch], rows: int = WORDS_AT_ONCE) -> Iterator[pa.Table]:
@@ -164,8 +174,9 @@ def join_by_place(
     :func:`word_values`. ``combine`` gets all rows of a block's values and the
     index of each place among them. It returns a function that gets the places
     of the words in some documents and the number of words in each of these,
-    and returns the columns of ``schema`` for each. ``doc_id`` stands before
-    them in the result.
+    and returns the columns of ``schema`` for each. It gets one run of documents
+    after another, as :func:`block_runs` gives them. ``doc_id`` stands before
+    them in the result. ``values`` may have more rows of a block, without places.
     """
 
     @returning_memory
@@ -183,7 +194,7 @@ def join_by_place(
         out, unpack = [], zstandard.ZstdDecompressor().decompress
         for ids, sizes, n_words, packed in zip(blocks["ids"], blocks["sizes"], blocks["words"], blocks["codes"]):
             # equal blocks have the same name and the same words
-            places = np.concatenate([[], *found["place"]]).astype(np.int64)
+            places = np.concatenate([[], *found["place"].dropna()]).astype(np.int64)
             known, at = np.unique(places, return_index=True)
             if len(known) != n_words:
                 raise RuntimeError("The documents changed while their words were looked up.")
@@ -197,7 +208,7 @@ def join_by_place(
 
     columns = [c.split()[0] for c in schema.split(", ")]
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    blocks = _read_alike(docs).mapInArrow(
+    blocks = read_alike(docs).mapInArrow(
         coded, "block long, ids array<string>, sizes array<long>, words long, codes array<binary>"
     )
     return (
