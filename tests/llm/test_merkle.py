@@ -80,3 +80,33 @@ def test_repeated_rows_and_null_order(spark, tmp_path):
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert tampered_documents(spark, str(tmp_path)).count() == 0
+
+
+def test_taller_trees_take_no_more_stages(spark, tmp_path):
+    """Levels are climbed block by block, not one by one."""
+    stages, tracker = {}, spark.sparkContext.statusTracker()
+    for n in (30, 700):
+        rows = spark.range(n).select("id", F.lit("x").alias("kind"), merkle.row_hash([F.col("id")]).alias("leaf"))
+        built = merkle.build(rows, str(tmp_path / str(n)), group="kind", order="id")
+        spark.sparkContext.setJobGroup(f"climb {n}", "carry hashes up")
+        assert merkle.verify(built, str(tmp_path / str(n)), claimed="leaf").where("verified").count() == n
+        stages[n] = sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(f"climb {n}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < stages[700] <= stages[30]
+
+
+def test_trees_of_several_blocks(spark, tmp_path):
+    """More rows than a block holds, in more groups than one block joins."""
+    rows = [(i, f"g{i:04}" if i < 800 else "h") for i in range(2400)]
+    docs = spark.createDataFrame(rows, "id long, kind string").select("*", merkle.row_hash([F.col("id")]).alias("leaf"))
+    built = merkle.build(docs, str(tmp_path), group="kind", order="id")
+    found = merkle.verify(built, str(tmp_path), claimed="leaf").collect()
+    hashes = [sha(f"{len(str(i))}:{i}") for i, _ in rows]
+    tree = levels(hashes[800:])
+    top = levels([*hashes[:800], tree[-1][0]])
+    assert len(found) == len(rows)
+    for row in found:
+        low, carried = ("", hashes[row["id"]]) if row["id"] < 800 else way_up(tree, row["id"] - 800, hashes[row["id"]])
+        high, carried = way_up(top, min(row["id"], 800), carried)
+        assert carried == top[-1][0] == row["root"].hex() == row["folded_root"].hex()
+        assert row["proof"].hex() == sha(low + high)

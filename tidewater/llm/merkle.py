@@ -2,46 +2,78 @@
 
 Rows are the leaves. In each group of rows, every three consecutive nodes have
 their hash above them, until one is left; the groups' last nodes are joined to
-one root the same way. Levels are stored as rows that name their parent, so a
-row's hash can be carried up to the root with a recursive query: each step
-looks up the next node, takes the siblings from it and folds them in.
+one root the same way. Neighbouring nodes are stored together with the levels
+above them, as a block that names the block over it. A recursive query climbs
+from block to block and collects what stands beside the way to the root. Each
+row's hash is then folded with its siblings, level by level.
 
-If the carried hash ends in another root, the row isn't what it was.
+If that ends in another root, the row isn't what it was.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
 from math import ceil
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FANOUT = 3
 
-# Identifiers of nodes: the level, then the place of the first leaf below it.
-LEVEL = 1 << 48
-# Levels that join the groups are numbered from here.
+# Levels in a block, and the nodes in its lowest one.
+LEVELS_AT_ONCE = 6
+WIDTH = FANOUT**LEVELS_AT_ONCE
+
+# Identifiers of blocks: the storey, then the place of the first leaf of the tree plus that of the block in it.
+STOREY = 1 << 48
+# Storeys that join the groups are numbered from here.
 JOINING = 64
 
-# Levels that are built in one pass over the nodes below them.
-LEVELS_AT_ONCE = 6
+BLOCKS = (
+    "id long, parent long, place int, tree long, tree_no long, size long, at long, hash binary, levels array<array<binary>>"
+)
+
+
+def _run_hash(*nodes: str) -> str:
+    return f"unhex(sha2(lower(concat_ws('', {', '.join(f'hex({n})' for n in nodes)})), 256))"
 
-ABOVE = "tree long, size long, tree_no long, at long, level long, hash binary, children array<binary>"
-NODES = f"{ABOVE}, id long, parent long, place int"
 
-CLIMB = """
-WITH RECURSIVE climb(leaf_no, step, parent, place, folded, siblings) AS (
-  SELECT leaf_no, 0, parent, place, claimed, CAST(array() AS array<binary>) FROM {leaves}
+def _run(nodes: str, number: str) -> list[str]:
+    """The nodes of a run; what a shorter one lacks is null."""
+    return [f"get({nodes}, cast({FANOUT} * ({number}) + {i} AS int))" for i in range(FANOUT)]
+
+
+# All levels over ``nodes``, up to ``height``.
+LEVELS = f"""
+aggregate(array_repeat(0, height), array(nodes), (levels, _) -> concat(levels, array(
+  transform(sequence(0, (size(element_at(levels, -1)) - 1) div {FANOUT}), i -> {_run_hash(*_run("element_at(levels, -1)", "i"))})
+)))
+"""
+
+# For each level of a block the run that the way up from ``place`` leads through, and the place in it.
+WAY = f"""
+transform(levels, (nodes, up) -> struct(
+  cast(place div cast(power({FANOUT}, up) AS int) % {FANOUT} AS int) AS place,
+  array({", ".join(_run("nodes", f"place div cast(power({FANOUT}, up + 1) AS int)"))}) AS run
+))
+"""
+
+CLIMB = f"""
+WITH RECURSIVE climb(block, parent, place, way) AS (
+  SELECT id, parent, place, CAST(array() AS array<struct<place: int, run: array<binary>>>) FROM {{lowest}}
   UNION ALL
-  SELECT c.leaf_no, c.step + 1, n.parent, n.place,
-         unhex(sha2(array_join(transform(n.children, (h, i) -> lower(hex(if(i = c.place, c.folded, h)))), ''), 256)),
-         filter(n.children, (h, i) -> i <> c.place)
-  FROM climb c JOIN {nodes} n ON n.id = c.parent
+  SELECT block, next, next_place, concat(way, {WAY}) FROM climb JOIN {{above}} ON id = parent
 )
-SELECT * FROM climb
+SELECT block, way AS way_above FROM climb WHERE parent IS NULL
+"""
+
+FOLDED = f"""
+aggregate(way, claimed, (folded, step) -> {_run_hash(*[f"if(step.place = {i}, folded, step.run[{i}])" for i in range(FANOUT)])})
+"""
+
+PROOF = """
+unhex(sha2(lower(concat_ws('', transform(way, step ->
+  concat_ws('', transform(filter(step.run, (h, i) -> i <> step.place), h -> hex(h)))))), 256))
 """
 
 
@@ -59,63 +91,53 @@ def _numbered(rows: DataFrame, name: str, *keys: str) -> DataFrame:
     # the identifier holds the number of the partition and of the row inside it
     spread = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id())
     spread = spread.withColumn("_part", F.shiftright("_at", 33)).checkpoint()
-    parts = [r.asDict() for r in spread.groupBy("_part").agg(F.count("*").alias("n")).orderBy("_part").collect()]
-    before = 0
-    for part in parts:
-        part["before"], before = before, before + part.pop("n")
-    starts = rows.sparkSession.createDataFrame([(p["_part"], p["before"]) for p in parts], "_part long, _before long")
+    parts, starts, before = sorted(spread.groupBy("_part").count().collect()), [], 0
+    for _, n in parts:
+        starts.append(before)
+        before += n
+    starts = pa.table({"_part": pa.array([p for p, _ in parts], pa.int64()), "_before": pa.array(starts, pa.int64())})
     inside = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
-    return spread.join(F.broadcast(starts), "_part").withColumn(name, F.col("_before") + inside).drop("_part", "_before", "_at")
-
-
-def _linked(nodes: DataFrame, n_trees: int, joining: bool = False) -> DataFrame:
-    """Name the parent of each node and its place below it."""
-    last = F.col("size") == 1  # alone in its tree: next come the levels that join trees
-    joined = F.lit(None) if joining or n_trees == 1 else (JOINING + 1) * LEVEL + F.floor(F.col("tree_no") / FANOUT)
-    above = (F.col("level") + 1) * LEVEL + F.col("tree") + F.floor(F.col("at") / FANOUT)
-    return nodes.withColumns(
-        {
-            "parent": F.when(last, joined).otherwise(above).cast("long"),
-            "place": F.when(last, F.col("tree_no") % FANOUT).otherwise(F.col("at") % FANOUT).cast("int"),
-        }
-    )
+    numbered = spread.join(F.broadcast(rows.sparkSession.createDataFrame(starts)), "_part")
+    return numbered.withColumn(name, F.col("_before") + inside).drop("_part", "_before", "_at")
 
 
-def _nodes_above(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hash blocks of neighbouring nodes upwards, until one is left of a block."""
-    for batch in blocks:
-        found = []
-        for row in batch.itertuples():
-            hashes, size, at, level = [m["hash"] for m in row.members], row.size, row.members[0]["at"], row.level
-            for _ in range(LEVELS_AT_ONCE):
-                if size == 1:
-                    break
-                runs = [hashes[i : i + FANOUT] for i in range(0, len(hashes), FANOUT)]
-                hashes = [hashlib.sha256("".join(h.hex() for h in run).encode()).digest() for run in runs]
-                size, at, level = ceil(size / FANOUT), at // FANOUT, level + 1
-                found += [(row.tree, size, row.tree_no, at + i, level, h, run) for i, (h, run) in enumerate(zip(hashes, runs))]
-        yield pd.DataFrame(found, columns=["tree", "size", "tree_no", "at", "level", "hash", "children"])
+def _above(storey: int, tree: str, at: str) -> dict[str, Column]:
+    """The block that holds a node, and the node's place in it."""
+    return {
+        "parent": (storey * STOREY + F.expr(f"{tree} + {at} div {WIDTH}")).cast("long"),
+        "place": (F.col(at) % WIDTH).cast("int"),
+    }
 
 
-def _store_levels(rows: DataFrame, folder: str, largest: int, n_trees: int, joining: bool = False) -> None:
-    """Write the levels above ``rows`` until each tree has one node.
+def _store_levels(nodes: DataFrame, folder: str, largest: int, storey: int = 0) -> None:
+    """Write the levels over ``nodes`` until each tree has one node.
 
     A block of neighbours is hashed over several levels at once, so a few
     shuffles are enough for any number of rows.
     """
-    level = JOINING if joining else 0
-    while largest > 1:
+    while True:
+        within = _above(storey + 1, "tree", "at")
+        # a tree's last node goes on to the levels that join trees
+        joined = _above(JOINING, "0", "tree_no") if storey < JOINING else dict.fromkeys(within, F.lit(None))
         blocks = (
-            rows.where("size > 1")
-            .groupBy("tree", "size", "tree_no", F.floor(F.col("at") / FANOUT**LEVELS_AT_ONCE).alias("block"))
-            .agg(F.sort_array(F.collect_list(F.struct("at", "hash"))).alias("members"))
-            .withColumn("level", F.lit(level))
+            nodes.groupBy("tree", "tree_no", "size", F.expr(f"at div {WIDTH}").alias("block"))
+            .agg(F.sort_array(F.collect_list(F.struct("at", "hash")))["hash"].alias("nodes"))
+            .withColumn("height", sum((F.col("size") > FANOUT**i).cast("int") for i in range(LEVELS_AT_ONCE)))
+            .withColumn("all", F.expr(LEVELS))
+            .withColumns({"at": F.col("block"), "size": F.expr(f"(size + {WIDTH - 1}) div {WIDTH}")})
+            .withColumns({
+                "id": storey * STOREY + F.col("tree") + F.col("at"),
+                "hash": F.element_at("all", -1)[0],
+                "levels": F.slice("all", 1, F.col("height")),
+                **{name: F.when(F.col("size") == 1, joined[name]).otherwise(within[name]) for name in within},
+            })
         )
-        nodes = blocks.mapInPandas(_nodes_above, ABOVE).withColumn("id", F.col("level") * LEVEL + F.col("tree") + F.col("at"))
-        level, largest = level + LEVELS_AT_ONCE, ceil(largest / FANOUT**LEVELS_AT_ONCE)
-        path = f"{folder}/nodes/upto={level}"
-        _linked(nodes, n_trees, joining).write.parquet(path)
-        rows = rows.sparkSession.read.schema(NODES).parquet(path).where(F.col("level") == level)
+        path = f"{folder}/blocks/{storey}"
+        blocks.select(*[c.split()[0] for c in BLOCKS.split(", ")]).write.parquet(path)
+        storey, largest = storey + 1, ceil(largest / WIDTH)
+        if largest <= 1:
+            return
+        nodes = nodes.sparkSession.read.schema(BLOCKS).parquet(path).where("size > 1")
 
 
 def build(rows: DataFrame, folder: str, leaf: str = "leaf", group: str = "group", order: str = "order") -> DataFrame:
@@ -124,37 +146,33 @@ def build(rows: DataFrame, folder: str, leaf: str = "leaf", group: str = "group"
     ``leaf`` is a row's hash (binary). Groups are in their own order, null
     first, and rows of a group in that of ``order``, null first and ties by
     hash. Returns all columns with ``leaf_no`` (the row's place in the table),
-    ``parent`` and ``place``, ``subroot`` and ``root``. Repeated rows are leaves
-    of their own. An empty table has no levels and no root.
+    ``parent`` (its block) and ``place`` (in the block), ``subroot`` and ``root``.
+    Repeated rows are leaves of their own. An empty table has no root.
     """
-    spark = rows.sparkSession
     leaves = _numbered(rows, "leaf_no", group, order, leaf)
     trees = leaves.groupBy(F.col(group).alias("_group")).agg(F.min("leaf_no").alias("tree"), F.count("*").alias("size"))
-    trees = _numbered(trees, "tree_no", "tree").checkpoint()
+    trees = _numbered(trees, "tree_no", "tree")
     n_trees, largest = trees.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(0))).first()
 
     leaves = leaves.join(trees, leaves[group].eqNullSafe(trees["_group"])).drop("_group")
-    leaves = leaves.withColumns({"at": F.col("leaf_no") - F.col("tree"), "level": F.lit(0)})
-    leaves = _linked(leaves, n_trees).drop("level").checkpoint()
-    hashes = leaves.select("tree", "size", "tree_no", "at", F.col(leaf).alias("hash"))
-    _store_levels(hashes, folder, largest, n_trees)
-
-    subroots = hashes.where("size = 1").select("tree", "tree_no", "hash")
-    if largest > 1:
-        subroots = subroots.unionByName(nodes(spark, folder).where("size = 1").select("tree", "tree_no", "hash"))
-    subroots = subroots.checkpoint()
-    joined = subroots.select(F.lit(0).cast("long").alias("tree"), F.lit(n_trees).cast("long").alias("size"),
-                             F.lit(0).cast("long").alias("tree_no"), F.col("tree_no").alias("at"), "hash")
-    _store_levels(joined, folder, n_trees, n_trees, joining=True)
-    last = subroots if n_trees < 2 else nodes(spark, folder).where(f"size = 1 and id >= {JOINING * LEVEL}")
-    root = last.select("hash").first()
-    subroots = subroots.select("tree", F.col("hash").alias("subroot"))
-    return leaves.join(subroots, "tree").drop("tree", "size", "tree_no", "at").withColumn("root", F.lit(root and bytes(root[0])))
+    leaves = leaves.withColumn("at", F.col("leaf_no") - F.col("tree"))
+    _store_levels(leaves.select("tree", "tree_no", "size", "at", F.col(leaf).alias("hash")), folder, largest)
+
+    stored = blocks(rows.sparkSession, folder)
+    subroots = stored.where(f"size = 1 AND id < {JOINING * STOREY}").select("tree", "tree_no", "hash")
+    zero = F.lit(0).cast("long")
+    joined = subroots.select(
+        zero.alias("tree"), zero.alias("tree_no"), F.lit(n_trees).cast("long").alias("size"), F.col("tree_no").alias("at"), "hash"
+    )
+    _store_levels(joined, folder, n_trees, JOINING)
+    root = blocks(rows.sparkSession, folder).where("parent IS NULL").select("hash").first()
+    leaves = leaves.withColumns(_above(0, "tree", "at")).join(subroots.select("tree", F.col("hash").alias("subroot")), "tree")
+    return leaves.drop("tree", "size", "tree_no", "at").withColumn("root", F.lit(root and bytes(root[0])))
 
 
-def nodes(spark: SparkSession, folder: str) -> DataFrame:
-    """All nodes above the leaves that ``build`` has stored."""
-    return spark.read.schema(NODES).option("recursiveFileLookup", "true").parquet(f"{folder}/nodes")
+def blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """All blocks that ``build`` has stored."""
+    return spark.read.schema(BLOCKS).option("recursiveFileLookup", "true").parquet(f"{folder}/blocks")
 
 
 def verify(leaves: DataFrame, folder: str, claimed: str = "claimed") -> DataFrame:
@@ -165,18 +183,19 @@ def verify(leaves: DataFrame, folder: str, claimed: str = "claimed") -> DataFram
     text), ``folded_root`` and ``verified``: whether that is the stored root.
     """
     spark = leaves.sparkSession
-    # a row comes back for each level, so no fixed number of rows is too many
+    # a block comes back for each storey, so no fixed number of rows is too many
     spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
-    start = leaves.select("leaf_no", "parent", "place", F.col(claimed).alias("claimed"))
-    stored = nodes(spark, folder) if leaves.where("parent is not null").head(1) else spark.createDataFrame([], NODES)
-    steps = spark.sql(CLIMB, leaves=start, nodes=stored.select("id", "parent", "place", "children"))
-    siblings = F.flatten(F.transform(F.sort_array("steps"), lambda s: s["siblings"]))
-    ends = (
-        steps.groupBy("leaf_no")
-        .agg(
-            F.collect_list(F.struct("step", "siblings")).alias("steps"),
-            F.max(F.when(F.col("parent").isNull(), F.col("folded"))).alias("folded_root"),
-        )
-        .select("leaf_no", "folded_root", F.unhex(F.sha2(F.array_join(F.transform(siblings, lambda h: F.lower(F.hex(h))), ""), 256)).alias("proof"))
+    stored = blocks(spark, folder)
+    lowest = stored.where(F.col("id") < STOREY)
+    above = stored.where(F.col("id") >= STOREY).select(
+        "id", F.col("parent").alias("next"), F.col("place").alias("next_place"), "levels"
+    )
+    ways = spark.sql(CLIMB, lowest=lowest.select("id", "parent", "place"), above=above)
+    known = lowest.select(F.col("id").alias("block"), "levels").join(ways, "block")
+    carried = (
+        leaves.join(known, leaves["parent"] == known["block"])
+        .withColumn("way", F.concat(F.expr(WAY), "way_above"))
+        .drop("block", "levels", "way_above")
     )
-    return leaves.join(ends, "leaf_no").withColumn("verified", F.col("folded_root") == F.col("root"))
+    found = {"proof": F.expr(PROOF), "folded_root": F.expr(FOLDED.replace("claimed", f"`{claimed}`"))}
+    return carried.withColumns(found).drop("way").withColumn("verified", F.col("folded_root") == F.col("root"))
