@@ -165,3 +165,18 @@ def test_top_k_with_ties_and_odd_vectors(spark):
         order = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:7]
         expected += [(q, rank, i, -score) for rank, (score, i) in enumerate(order, 1)]
     assert sorted(map(tuple, found)) == expected
+
+
+def test_scores_split_texts_three_times(spark):
+    """For the words, the phrases and the scores; a fourth reading takes sizes only."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    rows = [(i, f"word{i} and more", i % 3 > 0) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean").withColumn("text", counted("text"))
+    assert len(suffix_tree.score(docs).collect()) == 30
+    assert read.value <= 4 * 30

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.phrases import count_phrases, one_before, uses_of_phrases, with_ends, word_keys
 from tidewater.llm.vocabulary import WhitespaceWords
 from tidewater.llm.words import block_words, gathered, join_by_place, word_values
+from tidewater.session import job_dir
 
 # White space never occurs inside a word, so these bytes are free for its edges.
 WORD_START, WORD_END, TEXT_END = 10, 32, 11
@@ -58,12 +59,20 @@ def _ended(words: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 
 def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The uses of each byte after each context, from the longest contexts to none."""
     for batch in gathered(batches):
         grams, word = _windows(_ended(batch["word"]))
-        gram, at = np.unique(grams, return_inverse=True)
-        # whole numbers up to 2^53 add up exactly
-        uses = np.bincount(at, weights=batch["uses"].to_numpy()[word])
-        yield pa.RecordBatch.from_pydict({"gram": gram, "uses": uses.astype(np.int64)})
+        uses = batch["uses"].to_numpy()[word]
+        for depth in range(MAX_DEPTH, -1, -1):
+            grams, at = np.unique(grams & (1 << 8 * (depth + 1)) - 1, return_inverse=True)
+            # whole numbers up to 2^53 add up exactly
+            uses = np.bincount(at, weights=uses)
+            yield _followed(depth, grams, uses.astype(np.int64))
+
+
+def _followed(depth: int, grams: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+    depths = np.full(len(grams), depth, np.int32)
+    return pa.RecordBatch.from_pydict({"depth": depths, "context": grams >> 8, "next": grams & 255, "uses": uses})
 
 
 class SuffixTree:
@@ -123,29 +132,21 @@ class SuffixTree:
 
 def fit(words: DataFrame, n_texts: int) -> SuffixTree:
     """A tree from ``words (word, uses)`` and the number of texts they end in."""
-    ends = words.sparkSession.createDataFrame(
-        [(int.from_bytes(bytes([WORD_START] * MAX_DEPTH + [TEXT_END])), n_texts)], "gram long, uses long"
-    )
-    windows = (
-        words.mapInArrow(_count_windows, "gram long, uses long")
-        .unionByName(ends)
-        .groupBy("gram")
-        .agg(F.sum("uses").alias("uses"))
-        .where("uses > 0")
-        .checkpoint()
-    )
-    total = windows.agg(F.sum("uses")).first()[0] or 0
-    # the context of each depth, with its next byte
-    suffixes = F.array(*[F.col("gram").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)) for d in range(MAX_DEPTH + 1)])
+    end = int.from_bytes(bytes([WORD_START] * MAX_DEPTH + [TEXT_END]))
+    ends = [
+        _followed(depth, np.array([end & (1 << 8 * (depth + 1)) - 1]), np.array([n_texts])) for depth in range(MAX_DEPTH + 1)
+    ]
+    # each word has its bytes and an end
+    total = n_texts + (words.agg(F.sum(F.col("uses") * (F.octet_length("word") + 1))).first()[0] or 0)
     contexts = (
-        windows.select("uses", F.posexplode(suffixes).alias("depth", "suffix"))
-        .groupBy("depth", "suffix")
+        words.mapInArrow(_count_windows, "depth int, context long, next long, uses long")
+        .unionByName(words.sparkSession.createDataFrame(pa.Table.from_batches(ends)))
+        .where("uses > 0")
+        .repartition("depth", "context")  # serves both groupings
+        .groupBy("depth", "context", "next")
         .agg(F.sum("uses").alias("uses"))
-        .groupBy("depth", F.shiftright("suffix", 8).alias("context"))
-        .agg(
-            F.sum("uses").alias("total"),
-            F.collect_list(F.struct(F.col("suffix").bitwiseAND(F.lit(255)).alias("next"), "uses")).alias("seen"),
-        )
+        .groupBy("depth", "context")
+        .agg(F.sum("uses").alias("total"), F.collect_list(F.struct("next", "uses")).alias("seen"))
         .where((F.col("depth") == 0) | (F.col("total") >= total * MIN_SHARE))
         .select("depth", "context", F.col("seen.next").alias("next"), F.col("seen.uses").alias("uses"))
     )
@@ -176,6 +177,17 @@ def _weights(sums: DataFrame) -> list[float]:
     return [(once_2 + 1) / (2 * twice_2 + 1), (once_3 + 1) / (2 * twice_3 + 1)]
 
 
+def _stored_words(blocks: DataFrame) -> DataFrame:
+    """The words of all blocks, sorted, with their uses in all of them. One row
+    of each word is its ``first``. They are stored, as several steps read them."""
+    rows = Window.partitionBy("word").orderBy("block")
+    everywhere = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    found = blocks.withColumns({"uses": F.sum("uses").over(everywhere), "first": F.row_number().over(rows) == 1})
+    path = f"{job_dir(blocks.sparkSession, 'scores')}/words"
+    found.write.parquet(path)
+    return blocks.sparkSession.read.schema(found.schema).parquet(path)
+
+
 def score(docs: DataFrame, learn: str = "learn", doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score all texts with models learned from the rows where ``learn`` is true.
 
@@ -189,8 +201,8 @@ def score(docs: DataFrame, learn: str = "learn", doc_id: str = "doc_id", text: s
     own = docs.select(
         F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("counted")
     )
-    blocks = block_words(own, WhitespaceWords)
-    words = blocks.where("uses > 0").groupBy("word").agg(F.sum("uses").alias("uses")).checkpoint()
+    everywhere = _stored_words(block_words(own, WhitespaceWords))
+    words = everywhere.where("first AND uses > 0").select("word", "uses")
     n_texts, n_bytes = own.agg(F.count_if("counted"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     used, distinct = words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("word")).first()
     n, vocabulary = used + n_texts, distinct + (n_texts > 0)
@@ -249,7 +261,6 @@ def score(docs: DataFrame, learn: str = "learn", doc_id: str = "doc_id", text: s
 
         return of_documents
 
-    everywhere = blocks.withColumn("uses", F.sum("uses").over(Window.partitionBy("word")))
     values = word_values(everywhere, scored, "uses array<long>, score array<double>, key array<long>")
     values = values.unionByName(sums.select("block", "run", "range", "sums"), allowMissingColumns=True)
     schema = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
