@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tidewater.llm import bpe, line_dedup, queries, suffix_tree, token_counts, token_files, top_k
+from tidewater.llm import bpe, line_dedup, packing, queries, suffix_tree, token_counts, token_files, top_k
 from tidewater.llm.vocabulary import ByteLevelVocabulary
 
 PARTS = ["a", "the", " ", "  ", "\n", "'s", "'", "12", "²", "é", "中", "😀", "<|endoftext|>", ".", "\xa0", "Word"]
@@ -58,6 +58,20 @@ def test_batches_hold_the_tokens_that_are_encoded(spark, docs, texts, file, tmp_
         assert packed.to_dict() == sizes
 
 
+def test_lengths_read_each_text_once(spark, file):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    docs = spark.createDataFrame([(i, f"word{i} and more") for i in range(30)], "doc_id long, text string")
+    found = packing.pack(bpe.lengths(docs.withColumn("text", counted("text")), file), F.col("n_tokens"))
+    assert found.count() == 30
+    assert read.value == 30
+
+
 def test_token_files(spark, docs, texts, file, tmp_path):
     token_files.write(docs, str(tmp_path / "ids"), file, end_id=0)
     found = sorted(token_files.read(spark, str(tmp_path / "ids")).collect(), key=lambda r: r.start)

@@ -12,10 +12,11 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tidewater.llm.vocabulary import ByteLevelVocabulary, concatenated_ranges, joined_pieces
-from tidewater.llm.words import block_words, count_tokens, join_by_place, word_values
+from tidewater.llm.token_files import CHUNK_BYTES, WordMemory
+from tidewater.llm.vocabulary import ByteLevelVocabulary, concatenated_ranges, joined_pieces, text_slices
+from tidewater.llm.words import block_words, join_by_place, word_values
 
 # Texts that are decoded at once.
 TEXTS_AT_ONCE = 500
@@ -67,9 +68,32 @@ def encode(
 
 def lengths(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_words`` and ``n_tokens``: the number of ids that :func:`encode`
-    gives each text, without the ids. Repeated rows stay repeated."""
-    load = partial(ByteLevelVocabulary.load, Path(tokenizer_file).read_text(encoding="utf-8"))
-    return count_tokens(docs, load, lambda words: load().encode_words(words)[1], doc_id, text)
+    gives each text, without the ids. Repeated rows stay repeated.
+
+    Each text is split once, and its words are encoded where it is read: a number
+    for each word is less work than moving all words through a shuffle and back.
+    """
+    load = partial(WordMemory.load, Path(tokenizer_file).read_text(encoding="utf-8"))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, row = batch.column("doc_id"), 0
+            for part in text_slices(batch.column("text").cast(pa.string()).fill_null(""), CHUNK_BYTES):
+                words, n_words = load().vocabulary.split(part)
+                coded = words.dictionary_encode()
+                codes = coded.indices.to_numpy()
+                _, sizes, place = load().encode(coded.dictionary, np.bincount(codes, minlength=len(coded.dictionary)))
+                total = np.concatenate(([0], np.cumsum(sizes[place][codes])))
+                ends = np.cumsum(n_words)
+                yield pa.RecordBatch.from_arrays(
+                    [ids.slice(row, len(part)), pa.array(n_words), pa.array(total[ends] - total[ends - n_words])],
+                    ["doc_id", "n_words", "n_tokens"],
+                )
+                row += len(part)
+
+    own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    numbers = [StructField(name, LongType()) for name in ("n_words", "n_tokens")]
+    return own.mapInArrow(counted, StructType([own.schema["doc_id"], *numbers]))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
