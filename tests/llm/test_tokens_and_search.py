@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tidewater.llm import bpe, line_dedup, packing, queries, suffix_tree, token_counts, token_files, top_k
-from tidewater.llm.vocabulary import ByteLevelVocabulary
+from tidewater.llm import bpe, line_dedup, packing, queries, suffix_tree, token_counts, token_files, top_k, words
+from tidewater.llm.vocabulary import ByteLevelVocabulary, WhitespaceWords
 
 PARTS = ["a", "the", " ", "  ", "\n", "'s", "'", "12", "²", "é", "中", "😀", "<|endoftext|>", ".", "\xa0", "Word"]
 
@@ -181,6 +181,16 @@ def test_top_k_with_ties_and_odd_vectors(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_values_of_words_take_few_bytes(spark):
+    """Places and small numbers take less than a byte for each word on their way back."""
+    docs = spark.createDataFrame([(1, " ".join(f"w{i * 7919 % 5000}" for i in range(5000)), True)], "doc_id long, text string, counted boolean")
+    by_word = words.block_words(docs, WhitespaceWords).coalesce(1).sortWithinPartitions("word")
+    row = words.word_values(by_word, lambda _, uses: {"uses": uses}, "uses binary").first()
+    assert isinstance(row.place, (bytes, bytearray)) and len(row.place) + len(row.uses) < 5000
+    assert words.unpack_numbers([row.place], np.int32).cumsum().tolist() == list(range(5000))
+    assert words.unpack_numbers([row.uses, row.uses], np.int64).tolist() == [1] * 10_000
+
+
 def test_scores_split_texts_three_times(spark):
     """For the words, the phrases and the scores; a fourth reading takes sizes only."""
     read = spark.sparkContext.accumulator(0)

@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidewater.llm.token_files import CHUNK_BYTES, WordMemory
 from tidewater.llm.vocabulary import ByteLevelVocabulary, concatenated_ranges, joined_pieces, text_slices
-from tidewater.llm.words import block_words, join_by_place, word_values
+from tidewater.llm.words import block_words, join_by_place, unpack_numbers, word_values
 
 # Texts that are decoded at once.
 TEXTS_AT_ONCE = 500
@@ -44,7 +44,7 @@ def encode(
     def spell(found: pd.DataFrame, at: np.ndarray) -> Callable[[np.ndarray, np.ndarray], pd.DataFrame]:
         unpack = zstandard.ZstdDecompressor().decompress
         ids = np.frombuffer(b"".join(map(unpack, found["ids"])), "<u4")
-        sizes = np.concatenate([[], *found["sizes"]]).astype(np.int64)
+        sizes = unpack_numbers(found["sizes"], np.int32).astype(np.int64)
         starts, sizes = (np.cumsum(sizes) - sizes)[at], sizes[at]
 
         def of_documents(codes: np.ndarray, n_words: np.ndarray) -> pd.DataFrame:
@@ -62,7 +62,7 @@ def encode(
 
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(True).alias("counted"))
     by_word = block_words(own, load).drop("uses").repartition("word").sortWithinPartitions("word")
-    values = word_values(by_word.withColumn("uses", F.lit(1)), ids_of, "sizes array<int>, ids binary")
+    values = word_values(by_word.withColumn("uses", F.lit(1)), ids_of, "sizes binary, ids binary")
     return join_by_place(own, load, values, spell, "ids binary, text string" if decoded else "ids binary")
 
 

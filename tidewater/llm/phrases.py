@@ -14,11 +14,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 
 from tidewater.llm.vocabulary import returning_memory
-from tidewater.llm.words import Splitter, block_runs, read_alike
+from tidewater.llm.words import Splitter, block_runs, pack_numbers, read_alike, unpack_numbers
 
 # Bytes of text for each range of hashes.
 RANGE_BYTES = 1 << 24
@@ -60,15 +59,6 @@ def phrase_keys(keys: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     return np.array([two >> rest & ~np.uint64(1), three >> rest | np.uint64(1)])
 
 
-def _pack(values: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes())
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").ravel()
-
-
 def count_phrases(docs: DataFrame, splitter: Splitter, n_bytes: int) -> DataFrame:
     """The sums for each run of documents; ``docs`` as in :func:`words.block_words`,
     with ``n_bytes`` of text. ``once`` and ``twice`` are the numbers of phrases of
@@ -83,21 +73,21 @@ def count_phrases(docs: DataFrame, splitter: Splitter, n_bytes: int) -> DataFram
             if words is not block:
                 block, keys = words, word_keys(words)
             phrases, at = np.unique(phrase_keys(keys[codes], sizes), return_inverse=True)
-            uses = np.bincount(at.ravel(), weights=np.tile(np.repeat(counted, sizes + 1), 2), minlength=len(phrases))
+            uses = np.bincount(at.ravel(), weights=np.tile(np.repeat(counted, sizes + 1), 2), minlength=len(phrases)).astype(np.int64)
             cuts = np.searchsorted(phrases, edges)
-            parts = [(_pack(np.diff(p, prepend=np.uint64(0))), _pack(u)) for p, u in zip(np.split(phrases, cuts), np.split(uses, cuts))]
+            parts = [(pack_numbers(np.diff(p, prepend=np.uint64(0))), pack_numbers(u)) for p, u in zip(np.split(phrases, cuts), np.split(uses, cuts))]
             yield pa.RecordBatch.from_pydict({
                 "block": [name] * ranges, "run": pa.array([run] * ranges, pa.int32()), "range": pa.array(range(ranges), pa.int32()),
                 "phrases": [p for p, _ in parts], "uses": [u for _, u in parts],
             })
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        phrases = [_unpack(p) for p in rows["phrases"]]
+        phrases = [unpack_numbers([p], np.uint64) for p in rows["phrases"]]
         ends = np.cumsum([len(p) for p in phrases])
         known, at = np.unique(np.concatenate([np.cumsum(p, dtype=np.uint64) for p in phrases]), return_inverse=True)
-        sums = np.bincount(at, weights=np.concatenate([_unpack(u) for u in rows["uses"]]), minlength=len(known))
+        sums = np.bincount(at, weights=unpack_numbers(rows["uses"], np.int64), minlength=len(known)).astype(np.int64)
         three = known & np.uint64(1) == 1
-        found = rows[["block", "run", "range"]].assign(sums=[_pack(s) for s in np.split(sums[at], ends[:-1])])
+        found = rows[["block", "run", "range"]].assign(sums=[pack_numbers(s) for s in np.split(sums[at], ends[:-1])])
         for name, n in (("once", 1), ("twice", 2)):
             numbers = [int((sums[~three] == n).sum()), int((sums[three] == n).sum())]
             found[name] = [numbers] + [None] * (len(found) - 1)
@@ -112,7 +102,7 @@ def uses_of_phrases(sums: pd.DataFrame, keys: np.ndarray, n_words: np.ndarray) -
     in :func:`phrase_keys`; ``sums`` are the run's."""
     phrases, at = np.unique(phrase_keys(keys, n_words), return_inverse=True)
     parts = sums.drop_duplicates("range").sort_values("range")["sums"]  # equal blocks have equal sums
-    found = np.concatenate([_unpack(s) for s in parts])
+    found = unpack_numbers(parts, np.int64)
     if len(found) != len(phrases):
         raise RuntimeError("The documents changed while their phrases were counted.")
     return found[at].reshape(2, -1).astype(np.float64)

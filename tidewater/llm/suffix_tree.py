@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.phrases import count_phrases, one_before, uses_of_phrases, with_ends, word_keys
 from tidewater.llm.vocabulary import WhitespaceWords
-from tidewater.llm.words import block_words, gathered, join_by_place, word_values
+from tidewater.llm.words import block_words, gathered, join_by_place, unpack_numbers, word_values
 from tidewater.session import job_dir
 
 # White space never occurs inside a word, so these bytes are free for its edges.
@@ -226,11 +226,11 @@ def score(docs: DataFrame, learn: str = "learn", doc_id: str = "doc_id", text: s
 
     def scored(words: pa.Array, uses: np.ndarray) -> dict:
         value = smoothed(uses, n, spelling, tree.value.scores(_ended(words)))
-        return {"uses": uses, "score": value, "key": word_keys(words).view(np.int64)}
+        return {"uses": uses, "score": value, "key": word_keys(words)}
 
     def add_up(found: pd.DataFrame, at: np.ndarray) -> Callable[[np.ndarray, np.ndarray], pd.DataFrame]:
-        uses, value = (np.concatenate([[], *found[c].dropna()])[at] for c in ("uses", "score"))
-        keys = np.concatenate([np.zeros(0, np.int64), *found["key"].dropna()])[at].view(np.uint64)
+        columns = (("uses", np.int64), ("score", np.float64), ("key", np.uint64))
+        uses, value, keys = (unpack_numbers(found[c].dropna(), dtype)[at] for c, dtype in columns)
         known, by_uses = uses > 0, base(uses)
         end = smoothed(np.array([n_texts]), n, spelling, tree.value.scores([bytes([TEXT_END])]))[0]
         runs = iter([rows for _, rows in found.dropna(subset="run").groupby("run")])
@@ -261,7 +261,7 @@ def score(docs: DataFrame, learn: str = "learn", doc_id: str = "doc_id", text: s
 
         return of_documents
 
-    values = word_values(everywhere, scored, "uses array<long>, score array<double>, key array<long>")
+    values = word_values(everywhere, scored, "uses binary, score binary, key binary")
     values = values.unionByName(sums.select("block", "run", "range", "sums"), allowMissingColumns=True)
     schema = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return join_by_place(own, WhitespaceWords, values, add_up, schema)

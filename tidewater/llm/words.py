@@ -13,7 +13,7 @@ job fails instead of mixing words up.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,6 +38,19 @@ PLACES_AT_ONCE = 1 << 20
 Splitter = Callable[[], object]
 
 
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte: the lowest of all of them, then the next."""
+    octets = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)
+    return zstandard.ZstdCompressor(level=1).compress(octets.T.tobytes())
+
+
+def unpack_numbers(packed: Iterable[bytes], dtype: type) -> np.ndarray:
+    """The numbers of all parts together, which :func:`pack_numbers` got as ``dtype``."""
+    unpack, size = zstandard.ZstdDecompressor().decompress, np.dtype(dtype).itemsize
+    parts = [np.frombuffer(unpack(p), np.uint8).reshape(size, -1).T.tobytes() for p in packed]
+    return np.frombuffer(b"".join(parts), dtype)
+
+
 def _coded_blocks(batches: Iterator[pa.RecordBatch], splitter: Splitter) -> Iterator[tuple]:
     """Name, first row and rows of each block, its distinct words, the place of
     each word in them, and the number of words in each document."""
@@ -131,8 +144,8 @@ def word_values(words: DataFrame, value_of: Callable[[pa.Array, np.ndarray], dic
     one partition and next to each other. ``value_of`` gets distinct words and
     their uses, and returns columns: an array with a number for each word, or a
     list with bytes for each. What belongs to the same block goes back in one
-    row, as an array of numbers or as joined and compressed bytes; ``schema``
-    says which.
+    row in order of its places, numbers as :func:`pack_numbers` gives them and
+    bytes joined and compressed. ``schema`` names the columns, all binary.
     """
 
     @returning_memory
@@ -145,20 +158,20 @@ def word_values(words: DataFrame, value_of: Callable[[pa.Array, np.ndarray], dic
             word = coded.indices.to_numpy()
             first = np.unique(word, return_index=True)[1]
             found = value_of(coded.dictionary, table["uses"].to_numpy()[first])
-            block = table["block"].to_numpy()
-            order = np.argsort(block, kind="stable")
+            block, place = table["block"].to_numpy(), table["place"].to_numpy()
+            order = np.lexsort((place, block))
             names, starts = np.unique(block[order], return_index=True)
             parts = np.split(order, starts[1:])
-            place = table["place"].to_numpy()
-            columns = {"block": names, "place": [place[rows] for rows in parts]}
+            # steps from place to place are small
+            columns = {"block": names, "place": [pack_numbers(np.diff(place[rows], prepend=np.int32(0))) for rows in parts]}
             for name, values in found.items():
                 if isinstance(values, list):
                     columns[name] = [pack(b"".join([values[w] for w in word[rows].tolist()])) for rows in parts]
                 else:
-                    columns[name] = [values[word[rows]] for rows in parts]
+                    columns[name] = [pack_numbers(values[word[rows]]) for rows in parts]
             yield pa.RecordBatch.from_pydict(columns)
 
-    return words.select("block", "place", "word", "uses").mapInArrow(packed, f"block long, place array<int>, {schema}")
+    return words.select("block", "place", "word", "uses").mapInArrow(packed, f"block long, place binary, {schema}")
 
 
 def join_by_place(
@@ -181,28 +194,25 @@ def join_by_place(
 
     @returning_memory
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1).compress
         for name, part, words, codes, sizes in _coded_blocks(batches, splitter):
-            octets = codes.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4)
-            packed = pa.array([[pack(octets[a:b].T.tobytes()) for _, _, a, b in _runs(sizes)]], pa.list_(pa.binary()))
+            packed = pa.array([[pack_numbers(codes[a:b]) for _, _, a, b in _runs(sizes)]], pa.list_(pa.binary()))
             ids = part.column("doc_id").to_pylist()
             yield pa.RecordBatch.from_pydict(
                 {"block": [name], "ids": [ids], "sizes": [sizes], "words": [len(words)], "codes": packed}
             )
 
     def joined(key: tuple, blocks: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        out, unpack = [], zstandard.ZstdDecompressor().decompress
+        out = []
         for ids, sizes, n_words, packed in zip(blocks["ids"], blocks["sizes"], blocks["words"], blocks["codes"]):
             # equal blocks have the same name and the same words
-            places = np.concatenate([[], *found["place"].dropna()]).astype(np.int64)
+            steps = [np.cumsum(unpack_numbers([p], np.int32)) for p in found["place"].dropna()]
+            places = np.concatenate([np.zeros(0, np.int64), *steps])
             known, at = np.unique(places, return_index=True)
             if len(known) != n_words:
                 raise RuntimeError("The documents changed while their words were looked up.")
             results = combine(found, at)
             for (first, end, _, _), run in zip(_runs(sizes), packed):
-                planes = np.frombuffer(unpack(run), np.uint8).reshape(4, -1)
-                codes = np.ascontiguousarray(planes.T).view("<i4").ravel()
-                out.append(results(codes, np.asarray(sizes[first:end])))
+                out.append(results(unpack_numbers([run], np.int32), np.asarray(sizes[first:end])))
                 out[-1].insert(0, "doc_id", ids[first:end])
         return pd.concat(out) if out else pd.DataFrame(columns=["doc_id", *columns])
 
@@ -232,10 +242,10 @@ def count_tokens(
         return {"tokens": tokens_of(words).astype(np.int32)}
 
     def add_up(found: pd.DataFrame, at: np.ndarray) -> Callable[[np.ndarray, np.ndarray], pd.DataFrame]:
-        tokens = np.concatenate([[], *found["tokens"]]).astype(np.int64)[at]
+        tokens = unpack_numbers(found["tokens"], np.int32)[at]
 
         def of_documents(codes: np.ndarray, n_words: np.ndarray) -> pd.DataFrame:
-            total = np.concatenate(([0], np.cumsum(tokens[codes])))
+            total = np.concatenate(([0], np.cumsum(tokens[codes], dtype=np.int64)))
             ends = np.cumsum(n_words)
             return pd.DataFrame({"n_words": n_words, "n_tokens": total[ends] - total[ends - n_words]})
 
@@ -243,5 +253,5 @@ def count_tokens(
 
     own = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.lit(True).alias("counted"))
     by_word = block_words(own, splitter).drop("uses").repartition("word").sortWithinPartitions("word")
-    found = word_values(by_word.withColumn("uses", F.lit(1)), values, "tokens array<int>")
+    found = word_values(by_word.withColumn("uses", F.lit(1)), values, "tokens binary")
     return join_by_place(own, splitter, found, add_up, "n_words long, n_tokens long")
